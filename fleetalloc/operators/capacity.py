@@ -16,14 +16,16 @@ SERVER_COLUMNS = ["pool_id", "server_seq", "server_id", "cpu_capacity", "memory_
 HEADROOM_COLUMNS = SERVER_COLUMNS + ["n_tasks", "cpu_used", "memory_used", "cpu_free", "memory_free"]
 LEDGER_COLUMNS = ["pool_id", "server_id", "slot", "task_id", "cpu_required", "memory_required"]
 
-_ZERO = F.lit(0).cast("bigint")
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _array_sum(field: str):
     """Sum of the non-null ``field`` of the running tasks; 0 for none."""
     return F.coalesce(
-        F.aggregate(F.col("tasks"), _ZERO, lambda acc, t: acc + F.coalesce(t[field], _ZERO)),
-        _ZERO,
+        F.aggregate(F.col("tasks"), _zero(), lambda acc, t: acc + F.coalesce(t[field], _zero())),
+        _zero(),
     )
 
 
@@ -39,7 +41,7 @@ def server_usage(inventory: DataFrame) -> DataFrame:
     """
     per_row = inventory.select(
         *SERVER_COLUMNS,
-        F.coalesce(F.size("tasks"), _ZERO).cast("bigint").alias("n_tasks"),
+        F.coalesce(F.size("tasks"), _zero()).cast("bigint").alias("n_tasks"),
         _array_sum("cpu_required").alias("cpu_used"),
         _array_sum("memory_required").alias("memory_used"),
     )
@@ -70,15 +72,15 @@ def headroom_from_ledger(servers: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     totals = ledger.groupBy("pool_id", "server_id").agg(
         F.count(F.lit(1)).alias("n_tasks"),
-        F.coalesce(F.sum("cpu_required"), _ZERO).alias("cpu_used"),
-        F.coalesce(F.sum("memory_required"), _ZERO).alias("memory_used"),
+        F.coalesce(F.sum("cpu_required"), _zero()).alias("cpu_used"),
+        F.coalesce(F.sum("memory_required"), _zero()).alias("memory_used"),
     )
     joined = servers.select(*SERVER_COLUMNS).join(totals, on=["pool_id", "server_id"], how="left")
     return joined.select(
         *SERVER_COLUMNS,
-        F.coalesce("n_tasks", _ZERO).alias("n_tasks"),
-        F.coalesce("cpu_used", _ZERO).alias("cpu_used"),
-        F.coalesce("memory_used", _ZERO).alias("memory_used"),
+        F.coalesce("n_tasks", _zero()).alias("n_tasks"),
+        F.coalesce("cpu_used", _zero()).alias("cpu_used"),
+        F.coalesce("memory_used", _zero()).alias("memory_used"),
     ).select(
         *HEADROOM_COLUMNS[:-2],
         (F.col("cpu_capacity") - F.col("cpu_used")).alias("cpu_free"),
@@ -105,7 +107,7 @@ def unnest_servers(inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def idle_servers(inventory: DataFrame) -> DataFrame:
     """Servers whose task list is null or empty."""
-    return unique_servers(inventory).where(F.coalesce(F.size("tasks"), _ZERO) == 0).select(*SERVER_COLUMNS)
+    return unique_servers(inventory).where(F.coalesce(F.size("tasks"), _zero()) == 0).select(*SERVER_COLUMNS)
 
 
 def overcommitted_servers(room: DataFrame) -> DataFrame:
@@ -152,4 +154,4 @@ def pool_balance(backlog: DataFrame, room: DataFrame) -> DataFrame:
     out = demand.join(fleet, on="pool_id", how="full_outer")
     cols = ["n_tasks", "cpu_demand", "memory_demand", "n_servers", "cpu_capacity", "memory_capacity",
             "cpu_used", "memory_used", "cpu_free", "memory_free", "n_overcommitted"]
-    return out.select("pool_id", *[F.coalesce(F.col(c), _ZERO).cast("bigint").alias(c) for c in cols])
+    return out.select("pool_id", *[F.coalesce(F.col(c), _zero()).cast("bigint").alias(c) for c in cols])

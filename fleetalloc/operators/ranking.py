@@ -98,9 +98,12 @@ def rank_within(
     # Rows of the same key value before each tie-break range.
     w_tb = Window.partitionBy(*group, *kcols).orderBy(tb_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_rk_before_tb", F.coalesce(F.sum("_rk_n").over(w_tb), F.lit(0)))
-    offsets = offsets.join(per_key.drop("_rk_nk"), on=group + kcols, how="inner").select(
-        *bucket, (F.col("_rk_before_key") + F.col("_rk_before_tb")).alias("_rk_before")
-    )
+    if group + kcols:
+        offsets = offsets.join(per_key.drop("_rk_nk"), on=group + kcols, how="inner")
+    else:
+        # One order over the whole table with no keys: every row shares one key value.
+        offsets = offsets.withColumn("_rk_before_key", F.lit(0).cast("bigint"))
+    offsets = offsets.select(*bucket, (F.col("_rk_before_key") + F.col("_rk_before_tb")).alias("_rk_before"))
 
     w_row = Window.partitionBy(*bucket).orderBy(
         F.col(tiebreak).desc() if tiebreak_desc else F.col(tiebreak).asc()

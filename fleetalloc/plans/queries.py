@@ -26,6 +26,7 @@ from fleetalloc.operators import matching as mt
 from fleetalloc.operators import submissions as sub
 from fleetalloc.operators.allocation import allocate, allocate_policies, audit_messages, result_pairs
 from fleetalloc.sources import envelopes as env
+from fleetalloc.session import new_work_dir
 from fleetalloc.sources.tables import read_input
 
 
@@ -348,3 +349,42 @@ def policy_comparison(spark, data_dir):
         F.coalesce(F.sum(F.when(F.col("ll").isNotNull(), F.col("cpu_required"))), z).alias("cpu_placed_least_loaded"),
         F.count(F.when(~F.col("bf").eqNullSafe(F.col("ll")), 1)).alias("n_differ"),
     )
+
+
+def incremental(spark: SparkSession, data_dir: str, policy: str, work_dir: str | None = None) -> DataFrame:
+    """Place the backlog, commit it to the ledger, then place the arrivals against what is left.
+
+    Each round's allocations and the ledger after it are written as tables
+    below ``work_dir`` (default: a fresh folder in the shared checkpoint
+    folder), which also cuts the lineage between rounds.  Arrivals are
+    numbered as ``tasks_append`` numbers them.  Splitting the work this way
+    gives the same rows as one run over the appended backlog.
+    """
+    out = new_work_dir(spark, f"incremental-{policy}", base=work_dir)
+    inv = inventory(spark, data_dir)
+    servers, ledger = cap.unnest_servers(inv)
+    b = backlog(spark, data_dir)
+
+    round1 = allocate(b, cap.headroom(inv), policy).withColumn("arrival_seq", F.lit(None).cast("bigint"))
+    round1.write.mode("overwrite").parquet(f"{out}/round1/allocations")
+    round1 = spark.read.parquet(f"{out}/round1/allocations")
+    led.assign_tasks(ledger, led.placed_as_decisions(round1)).write.mode("overwrite").parquet(f"{out}/round1/ledger")
+    ledger1 = spark.read.parquet(f"{out}/round1/ledger")
+
+    numbered = bl.append_tasks(b, arrivals(spark, data_dir)).where(F.col("arrival_seq").isNotNull())
+    room1 = cap.headroom_from_ledger(servers, ledger1)
+    round2 = allocate(numbered, room1, policy, keep=["arrival_seq"])
+    round2.write.mode("overwrite").parquet(f"{out}/round2/allocations")
+    round2 = spark.read.parquet(f"{out}/round2/allocations")
+    led.assign_tasks(ledger1, led.placed_as_decisions(round2)).write.mode("overwrite").parquet(f"{out}/round2/ledger")
+
+    cols = ["pool_id", "seq", "arrival_seq", "task_id", "cpu_required", "memory_required", "server_id"]
+    return round1.select(*cols).unionByName(round2.select(*cols))
+
+
+def incremental_best_fit(spark, data_dir):
+    return incremental(spark, data_dir, "best_fit")
+
+
+def incremental_least_loaded(spark, data_dir):
+    return incremental(spark, data_dir, "least_loaded")
