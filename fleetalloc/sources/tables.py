@@ -21,13 +21,22 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, n) for n in names]
 
 
-def stream_input(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder (or file) of Parquet rows of table ``name``.
+def stream_input(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """Streaming read of the Parquet files of table ``name`` arriving in ``folder``.
 
-    The schema is declared, as a file stream requires; ``max_files_per_trigger``
-    bounds how much one micro-batch takes in.
+    The schema is declared, as a file stream requires.  ``file_glob`` picks
+    the table's files when the folder holds other tables too;
+    ``max_files_per_trigger`` bounds how much one micro-batch takes in.
     """
     reader = spark.readStream.schema(BY_TABLE[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of table ``name`` stored as ``<name>.parquet`` in ``data_dir``."""
+    return stream_input(spark, data_dir, name, max_files_per_trigger, file_glob=f"{name}.parquet")

@@ -1,0 +1,114 @@
+"""Placement of tasks as they arrive on a stream.
+
+The state of one pool is its fleet: server ids in ``server_seq`` order with
+free CPU, free memory and CPU in use.  It is seeded from the headroom table
+when the stream starts (the initial state), lives in the state store between
+micro-batches and is restored from the checkpoint after a restart, so
+capacity used in one micro-batch is gone for all later ones.  State is
+O(servers) per pool and never expires: a server never releases a task.
+
+Within a micro-batch a pool's new tasks are placed in ascending
+``(arrived_at, seq)``; decisions once made stand, so a late task is placed
+against whatever capacity is left when it comes.  The kernel is the same one
+the batch jobs use.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from fleetalloc.operators import placement
+from fleetalloc.operators.placement import Fleet
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(placement)
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+FLEET_STATE = "ids array<string>, cpu_free array<bigint>, memory_free array<bigint>, cpu_used array<bigint>"
+
+OUTPUT = (
+    "pool_id bigint, seq bigint, task_id string, cpu_required bigint, memory_required bigint, "
+    "arrived_at timestamp_ntz, server_id string"
+)
+
+
+class FleetPlacement(StatefulProcessor):
+    """Per pool: place each arriving task on the fleet kept in state."""
+
+    def __init__(self, policy: str):
+        self.policy = policy
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.fleet = handle.getValueState("fleet", FLEET_STATE)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        s = initialState.sort_values("server_seq")
+        s = s[s["_cf_ok"] & s["_mf_ok"]]
+        self.fleet.update((
+            s["server_id"].tolist(), [int(x) for x in s["_cf"]], [int(x) for x in s["_mf"]],
+            [int(x) for x in s["_cu"]],
+        ))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrived_at", "seq"], kind="stable")
+        if self.fleet.exists():
+            ids, cf, mf, cu = self.fleet.get()
+        else:
+            ids, cf, mf, cu = [], [], [], []
+        fleet = Fleet(self.policy, ids, cf, mf, cu)
+        chosen = []
+        for c, m, c_ok, m_ok in zip(batch["_c"].tolist(), batch["_m"].tolist(),
+                                    batch["_c_ok"].tolist(), batch["_m_ok"].tolist()):
+            j = fleet.place(int(c), int(m)) if (c_ok and m_ok) else -1
+            chosen.append(fleet.ids[j] if j >= 0 else None)
+        self.fleet.update(fleet.state())
+        yield pd.DataFrame({
+            "pool_id": batch["pool_id"].astype("int64"),
+            "seq": batch["seq"].astype("int64"),
+            "task_id": batch["task_id"],
+            "cpu_required": batch["_c"].where(batch["_c_ok"]).astype("Int64"),
+            "memory_required": batch["_m"].where(batch["_m_ok"]).astype("Int64"),
+            "arrived_at": batch["arrived_at"],
+            "server_id": pd.Series(chosen, dtype="object"),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def placement_stream(tasks: DataFrame, room: DataFrame, policy: str) -> DataFrame:
+    """A streaming DataFrame of placement decisions.
+
+    ``tasks`` is a streaming DataFrame of raw task records; records without a
+    pool are dropped and a ``seq`` seen again is ignored.  ``room`` is the
+    static headroom table that seeds each pool's fleet.  Nullable integers are
+    split into a value and a flag before they reach pandas, so every
+    comparison stays exact.
+    """
+    if room.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        room.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    clean = tasks.where(F.col("pool_id").isNotNull()).dropDuplicates(["seq"]).select(
+        "pool_id", "seq", "task_id", "arrived_at",
+        F.coalesce("cpu_required", F.lit(0).cast("bigint")).alias("_c"),
+        F.col("cpu_required").isNotNull().alias("_c_ok"),
+        F.coalesce("memory_required", F.lit(0).cast("bigint")).alias("_m"),
+        F.col("memory_required").isNotNull().alias("_m_ok"),
+    )
+    seed = room.select(
+        "pool_id", "server_seq", "server_id",
+        F.coalesce("cpu_free", F.lit(0).cast("bigint")).alias("_cf"), F.col("cpu_free").isNotNull().alias("_cf_ok"),
+        F.coalesce("memory_free", F.lit(0).cast("bigint")).alias("_mf"),
+        F.col("memory_free").isNotNull().alias("_mf_ok"),
+        F.col("cpu_used").alias("_cu"),
+    )
+    return clean.groupBy("pool_id").transformWithStateInPandas(
+        FleetPlacement(policy), OUTPUT, "Append", "None", initialState=seed.groupBy("pool_id"),
+    )
