@@ -72,15 +72,15 @@ def _number_arrivals(key, pdfs, state):
     """Per pool: continue the pool's seq from what earlier micro-batches used."""
     import pandas as pd
 
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("arrival_seq")
+    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("arrival_seq").reset_index(drop=True)
     if state.exists:
         (last,) = state.get
     else:
-        base = batch["_last_seq"].iloc[0]
+        base = batch["last_backlog_seq"].iloc[0]
         last = -1 if pd.isna(base) else int(base)
     seqs = [last + i for i in range(1, len(batch) + 1)]
     state.update((seqs[-1],))
-    out = batch.drop(columns=["_last_seq"]).assign(seq=seqs, status="pending")
+    out = batch.drop(columns=["last_backlog_seq"]).assign(seq=seqs, status="pending")
     yield out[["pool_id", "seq", "arrival_seq", "task_id", "cpu_required", "memory_required",
                "priority", "deadline", "status"]]
 
@@ -94,7 +94,7 @@ def tasks_append_stream(spark: SparkSession, backlog: DataFrame, stream: DataFra
     ignored.  The backlog is written once as the base of the table; the
     stream appends next to it.
     """
-    last = backlog.groupBy("pool_id").agg(F.max("seq").alias("_last_seq"))
+    last = backlog.groupBy("pool_id").agg(F.max("seq").alias("last_backlog_seq"))
     clean = stream.where(F.col("pool_id").isNotNull()).dropDuplicates(["arrival_seq"]).drop("arrived_at")
     numbered = clean.join(last, on="pool_id", how="left").groupBy("pool_id").applyInPandasWithState(
         _number_arrivals, APPENDED, "last_seq bigint", "append", GroupStateTimeout.NoTimeout,

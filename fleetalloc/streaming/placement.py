@@ -34,6 +34,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 FLEET_STATE = "ids array<string>, cpu_free array<bigint>, memory_free array<bigint>, cpu_used array<bigint>"
 
+INPUT_COLUMNS = ["pool_id", "seq", "task_id", "arrived_at", "cpu_value", "cpu_known", "memory_value", "memory_known"]
+SEED_COLUMNS = ["pool_id", "server_seq", "server_id", "cpu_free", "cpu_known", "memory_free", "memory_known", "cpu_used"]
+
 OUTPUT = (
     "pool_id bigint, seq bigint, task_id string, cpu_required bigint, memory_required bigint, "
     "arrived_at timestamp_ntz, server_id string"
@@ -50,23 +53,29 @@ class FleetPlacement(StatefulProcessor):
         self.fleet = handle.getValueState("fleet", FLEET_STATE)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        s = initialState.sort_values("server_seq")
-        s = s[s["_cf_ok"] & s["_mf_ok"]]
+        s = initialState.set_axis(SEED_COLUMNS, axis=1).sort_values("server_seq")
+        s = s[s["cpu_known"] & s["memory_known"]]
         self.fleet.update((
-            s["server_id"].tolist(), [int(x) for x in s["_cf"]], [int(x) for x in s["_mf"]],
-            [int(x) for x in s["_cu"]],
+            s["server_id"].tolist(), [int(x) for x in s["cpu_free"]], [int(x) for x in s["memory_free"]],
+            [int(x) for x in s["cpu_used"]],
         ))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrived_at", "seq"], kind="stable")
+        # Columns are taken by position: after a restart from a checkpoint the
+        # frames may carry positional names for computed columns.
+        frames = [f.set_axis(INPUT_COLUMNS, axis=1) for f in rows if len(f)]
+        if not frames:
+            return
+        batch = pd.concat(frames, ignore_index=True).sort_values(["arrived_at", "seq"], kind="stable")
+        batch = batch.reset_index(drop=True)
         if self.fleet.exists():
             ids, cf, mf, cu = self.fleet.get()
         else:
             ids, cf, mf, cu = [], [], [], []
         fleet = Fleet(self.policy, ids, cf, mf, cu)
         chosen = []
-        for c, m, c_ok, m_ok in zip(batch["_c"].tolist(), batch["_m"].tolist(),
-                                    batch["_c_ok"].tolist(), batch["_m_ok"].tolist()):
+        for c, m, c_ok, m_ok in zip(batch["cpu_value"].tolist(), batch["memory_value"].tolist(),
+                                    batch["cpu_known"].tolist(), batch["memory_known"].tolist()):
             j = fleet.place(int(c), int(m)) if (c_ok and m_ok) else -1
             chosen.append(fleet.ids[j] if j >= 0 else None)
         self.fleet.update(fleet.state())
@@ -74,8 +83,8 @@ class FleetPlacement(StatefulProcessor):
             "pool_id": batch["pool_id"].astype("int64"),
             "seq": batch["seq"].astype("int64"),
             "task_id": batch["task_id"],
-            "cpu_required": batch["_c"].where(batch["_c_ok"]).astype("Int64"),
-            "memory_required": batch["_m"].where(batch["_m_ok"]).astype("Int64"),
+            "cpu_required": batch["cpu_value"].where(batch["cpu_known"]).astype("Int64"),
+            "memory_required": batch["memory_value"].where(batch["memory_known"]).astype("Int64"),
             "arrived_at": batch["arrived_at"],
             "server_id": pd.Series(chosen, dtype="object"),
         })
@@ -97,17 +106,18 @@ def placement_stream(tasks: DataFrame, room: DataFrame, policy: str) -> DataFram
         room.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     clean = tasks.where(F.col("pool_id").isNotNull()).dropDuplicates(["seq"]).select(
         "pool_id", "seq", "task_id", "arrived_at",
-        F.coalesce("cpu_required", F.lit(0).cast("bigint")).alias("_c"),
-        F.col("cpu_required").isNotNull().alias("_c_ok"),
-        F.coalesce("memory_required", F.lit(0).cast("bigint")).alias("_m"),
-        F.col("memory_required").isNotNull().alias("_m_ok"),
+        F.coalesce("cpu_required", F.lit(0).cast("bigint")).alias("cpu_value"),
+        F.col("cpu_required").isNotNull().alias("cpu_known"),
+        F.coalesce("memory_required", F.lit(0).cast("bigint")).alias("memory_value"),
+        F.col("memory_required").isNotNull().alias("memory_known"),
     )
     seed = room.select(
         "pool_id", "server_seq", "server_id",
-        F.coalesce("cpu_free", F.lit(0).cast("bigint")).alias("_cf"), F.col("cpu_free").isNotNull().alias("_cf_ok"),
-        F.coalesce("memory_free", F.lit(0).cast("bigint")).alias("_mf"),
-        F.col("memory_free").isNotNull().alias("_mf_ok"),
-        F.col("cpu_used").alias("_cu"),
+        F.coalesce("cpu_free", F.lit(0).cast("bigint")).alias("cpu_free"),
+        F.col("cpu_free").isNotNull().alias("cpu_known"),
+        F.coalesce("memory_free", F.lit(0).cast("bigint")).alias("memory_free"),
+        F.col("memory_free").isNotNull().alias("memory_known"),
+        "cpu_used",
     )
     return clean.groupBy("pool_id").transformWithStateInPandas(
         FleetPlacement(policy), OUTPUT, "Append", "None", initialState=seed.groupBy("pool_id"),
