@@ -79,13 +79,15 @@ def demand_candidates(backlog: DataFrame, room: DataFrame) -> DataFrame:
     )
 
 
-def with_candidates(backlog: DataFrame, room: DataFrame) -> DataFrame:
-    """The backlog with its demand's candidate columns; null/0 when nothing fits.
+def with_candidates(tasks: DataFrame, room: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
+    """``tasks`` with its demand's candidate columns; null/0 when nothing fits.
 
-    The join key includes the demand columns, so a task with a null demand
-    matches nothing, as it fits nothing.
+    Distinct demands are taken from ``backlog`` (default: ``tasks`` itself),
+    so a ranked view of the backlog can be decorated without recomputing the
+    ranking for the demand side.  The join key includes the demand columns,
+    so a task with a null demand matches nothing, as it fits nothing.
     """
-    return backlog.join(demand_candidates(backlog, room), on=DEMAND, how="left")
+    return tasks.join(demand_candidates(tasks if backlog is None else backlog, room), on=DEMAND, how="left")
 
 
 def best_fit_candidate(backlog: DataFrame, room: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from fleetalloc.operators import matching as mt
 from fleetalloc.operators import submissions as sub
 from fleetalloc.operators.allocation import allocate, allocate_policies, audit_messages, result_pairs
 from fleetalloc.sources import envelopes as env
-from fleetalloc.session import new_work_dir
+from fleetalloc.session import new_work_dir, stage
 from fleetalloc.sources.tables import read_input
 
 
@@ -52,6 +52,22 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.clean_arrivals(read_input(spark, data_dir, "task_arrivals"))
 
 
+# Jobs that read a derived table in more than one branch read it as a table
+# written once below the shared folder, so the scan and the de-duplicating
+# shuffle behind it run once per job instead of once per branch.
+
+def backlog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(backlog(spark, data_dir), "backlog")
+
+
+def room_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(room(spark, data_dir), "headroom")
+
+
+def arrivals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(arrivals(spark, data_dir), "arrivals")
+
+
 # ---------------------------------------------------------------- sources and sinks
 
 def tasks_ingest(spark, data_dir):
@@ -99,7 +115,7 @@ def submission_priority_listing(spark, data_dir):
 
 
 def task_listing(spark, data_dir):
-    return bl.task_listing(backlog(spark, data_dir))
+    return bl.task_listing(backlog_table(spark, data_dir))
 
 
 def allocation_report(spark, data_dir):
@@ -143,33 +159,33 @@ def available_servers(spark, data_dir):
 
 
 def unplaceable_tasks(spark, data_dir):
-    return mt.unplaceable_tasks(backlog(spark, data_dir), room(spark, data_dir))
+    return mt.unplaceable_tasks(backlog_table(spark, data_dir), room(spark, data_dir))
 
 
 def best_fit_candidate(spark, data_dir):
-    return mt.best_fit_candidate(backlog(spark, data_dir), room(spark, data_dir))
+    return mt.best_fit_candidate(backlog_table(spark, data_dir), room(spark, data_dir))
 
 
 def least_loaded_candidate(spark, data_dir):
-    return mt.least_loaded_candidate(backlog(spark, data_dir), room(spark, data_dir))
+    return mt.least_loaded_candidate(backlog_table(spark, data_dir), room(spark, data_dir))
 
 
 def feasible_server_counts(spark, data_dir):
-    return mt.feasible_server_counts(backlog(spark, data_dir), room(spark, data_dir))
+    return mt.feasible_server_counts(backlog_table(spark, data_dir), room_table(spark, data_dir))
 
 
 def priority_best_fit_recommendations(spark, data_dir):
     """For each pending task, in priority order per pool, the tightest server that fits now."""
-    ranked = bl.sort_by_priority(backlog(spark, data_dir))
-    c = mt.with_candidates(ranked, room(spark, data_dir))
+    b = backlog_table(spark, data_dir)
+    c = mt.with_candidates(bl.sort_by_priority(b), room(spark, data_dir), backlog=b)
     return c.select("pool_id", "seq", "position", "task_id", "priority", "cpu_required", "memory_required",
                     F.col("bf_server_id").alias("server_id"), F.col("bf_cpu_left").alias("cpu_left"))
 
 
 def deadline_best_fit_recommendations(spark, data_dir):
     """Each pending task in deadline order per pool with the tightest server that fits now."""
-    ranked = bl.sort_by_deadline(backlog(spark, data_dir))
-    c = mt.with_candidates(ranked, room(spark, data_dir))
+    b = backlog_table(spark, data_dir)
+    c = mt.with_candidates(bl.sort_by_deadline(b), room(spark, data_dir), backlog=b)
     return c.select("pool_id", "seq", "position", "task_id", "deadline", "cpu_required", "memory_required",
                     F.col("bf_server_id").alias("server_id"), F.col("bf_cpu_left").alias("cpu_left"))
 
@@ -177,31 +193,33 @@ def deadline_best_fit_recommendations(spark, data_dir):
 # ---------------------------------------------------------------- ordering
 
 def sort_by_priority(spark, data_dir):
-    return bl.sort_by_priority(backlog(spark, data_dir)).select("pool_id", "seq", "task_id", "priority", "position")
+    return bl.sort_by_priority(backlog_table(spark, data_dir)).select(
+        "pool_id", "seq", "task_id", "priority", "position")
 
 
 def sort_by_deadline(spark, data_dir):
-    return bl.sort_by_deadline(backlog(spark, data_dir)).select("pool_id", "seq", "task_id", "deadline", "position")
+    return bl.sort_by_deadline(backlog_table(spark, data_dir)).select(
+        "pool_id", "seq", "task_id", "deadline", "position")
 
 
 def deadline_then_priority_order(spark, data_dir):
-    return bl.deadline_then_priority(backlog(spark, data_dir)).select(
+    return bl.deadline_then_priority(backlog_table(spark, data_dir)).select(
         "pool_id", "seq", "task_id", "priority", "deadline", "position")
 
 
 def global_priority_rank(spark, data_dir):
-    return bl.sort_by_priority(backlog(spark, data_dir), group=()).select(
+    return bl.sort_by_priority(backlog_table(spark, data_dir), group=()).select(
         "pool_id", "seq", "task_id", "priority", "position")
 
 
 def global_deadline_rank(spark, data_dir):
-    return bl.sort_by_deadline(backlog(spark, data_dir), group=()).select(
+    return bl.sort_by_deadline(backlog_table(spark, data_dir), group=()).select(
         "pool_id", "seq", "task_id", "deadline", "position")
 
 
 def _merge(spark, data_dir, key, direction):
-    left = backlog(spark, data_dir).select("pool_id", F.col("seq").alias("id"), "task_id", key)
-    right = arrivals(spark, data_dir).select("pool_id", F.col("arrival_seq").alias("id"), "task_id", key)
+    left = backlog_table(spark, data_dir).select("pool_id", F.col("seq").alias("id"), "task_id", key)
+    right = arrivals_table(spark, data_dir).select("pool_id", F.col("arrival_seq").alias("id"), "task_id", key)
     return bl.merge_ranked(left, right, key, direction)
 
 
@@ -214,7 +232,7 @@ def merge_by_deadline(spark, data_dir):
 
 
 def tasks_append(spark, data_dir):
-    return bl.append_tasks(backlog(spark, data_dir), arrivals(spark, data_dir))
+    return bl.append_tasks(backlog_table(spark, data_dir), arrivals_table(spark, data_dir))
 
 
 def repeated_task_ids(spark, data_dir):
@@ -224,12 +242,13 @@ def repeated_task_ids(spark, data_dir):
 # ---------------------------------------------------------------- ledger and decision log
 
 def assign_tasks(spark, data_dir):
-    ledger = cap.unnest_servers(inventory(spark, data_dir))[1]
+    ledger = stage(cap.unnest_servers(inventory(spark, data_dir))[1], "ledger")
     return led.assign_tasks(ledger, decisions(spark, data_dir))
 
 
 def inventory_update(spark, data_dir):
-    return led.inventory_update(inventory(spark, data_dir), decisions(spark, data_dir))
+    unique = stage(cap.unique_servers(inventory(spark, data_dir)), "inventory")
+    return led.inventory_update(unique, decisions(spark, data_dir))
 
 
 def allocation_map(spark, data_dir):
@@ -247,7 +266,7 @@ def allocate_least_loaded(spark, data_dir):
 
 
 def _ranked_first(spark, data_dir, sort, policy, extra):
-    ranked = sort(backlog(spark, data_dir))
+    ranked = sort(backlog_table(spark, data_dir))
     out = allocate(ranked, room(spark, data_dir), policy, order="position", keep=["position", extra])
     return out.select("pool_id", "seq", "position", "task_id", "cpu_required", "memory_required", extra,
                       "server_id")
@@ -270,13 +289,21 @@ def deadline_first_least_loaded(spark, data_dir):
 
 
 def best_fit_audit(spark, data_dir):
-    out = audit_messages(allocate(backlog(spark, data_dir), room(spark, data_dir), "best_fit"))
-    return bl.backlog_order(out).select("pool_id", "seq", "position", "task_id", "message")
+    """The best-fit run's console line per decision, numbered in run order per pool.
+
+    The run order is the backlog order, so the position is computed on the
+    backlog and carried through placement.
+    """
+    ordered = bl.backlog_order(backlog_table(spark, data_dir))
+    out = audit_messages(allocate(ordered, room(spark, data_dir), "best_fit", keep=["position"]))
+    return out.select("pool_id", "seq", "position", "task_id", "message")
 
 
 def least_loaded_results(spark, data_dir):
-    out = result_pairs(allocate(backlog(spark, data_dir), room(spark, data_dir), "least_loaded"))
-    return bl.backlog_order(out).select("pool_id", "seq", "position", "task_id", "result")
+    """The least-loaded run's result pair per task, numbered in run order per pool."""
+    ordered = bl.backlog_order(backlog_table(spark, data_dir))
+    out = result_pairs(allocate(ordered, room(spark, data_dir), "least_loaded", keep=["position"]))
+    return out.select("pool_id", "seq", "position", "task_id", "result")
 
 
 def best_fit_allocation_map(spark, data_dir):
@@ -294,7 +321,7 @@ def leftover_backlog(spark, data_dir):
     """Tasks the best-fit run rejected, ranked by priority per pool for the next run."""
     b = backlog(spark, data_dir)
     out = allocate(b, room(spark, data_dir), "best_fit", keep=["priority", "deadline"])
-    rejected = out.where(F.col("server_id").isNull())
+    rejected = stage(out.where(F.col("server_id").isNull()), "rejected")
     return bl.sort_by_priority(rejected).select(
         "pool_id", "seq", "position", "task_id", "cpu_required", "memory_required", "priority", "deadline")
 
@@ -324,12 +351,12 @@ def headroom_after(r: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def headroom_after_best_fit(spark, data_dir):
-    r = room(spark, data_dir)
+    r = room_table(spark, data_dir)
     return headroom_after(r, allocate(backlog(spark, data_dir), r, "best_fit"))
 
 
 def headroom_after_least_loaded(spark, data_dir):
-    r = room(spark, data_dir)
+    r = room_table(spark, data_dir)
     return headroom_after(r, allocate(backlog(spark, data_dir), r, "least_loaded"))
 
 

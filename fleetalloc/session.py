@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is written for.  Adaptive execution
 # re-plans joins from measured sizes (it turns a join into a broadcast only when
@@ -44,3 +44,18 @@ def new_work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of ``job``, below ``base`` or the shared folder."""
     root = (base or shared_dir(spark)).rstrip("/")
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str, base: str | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh work folder and read it back.
+
+    A job that reads one derived table in several branches (a ranking counts
+    rows and then numbers them; candidates join distinct demands back to the
+    tasks) would otherwise recompute it, scan and shuffle included, once per
+    branch.  The written table also cuts the lineage, so a lost executor
+    re-reads it instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name, base)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
