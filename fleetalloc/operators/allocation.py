@@ -47,8 +47,10 @@ _SERVER_STATE = ["server_id", "cpu_free", "memory_free", "cpu_used"]
 
 
 def _ints(batch: pa.RecordBatch, name: str) -> tuple[list, list]:
+    """Values (nulls as 0) and validity of an integer column, as Python lists."""
     col = batch.column(name)
-    return pc.fill_null(col, 0).to_pylist(), col.is_valid().to_pylist()
+    values = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).tolist()
+    return values, col.is_valid().to_numpy(zero_copy_only=False).tolist()
 
 
 def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa.Schema):
@@ -66,8 +68,8 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
             n = batch.num_rows
             if n == 0:
                 continue
-            pools = batch.column("pool_id").to_pylist()
-            kinds = batch.column("_kind").to_pylist()
+            pools = batch.column("pool_id").to_numpy(zero_copy_only=False).tolist()
+            kinds = batch.column("_kind").to_numpy(zero_copy_only=False).tolist()
             s_ids = batch.column("server_id").to_pylist()
             cf, cf_ok = _ints(batch, "cpu_free")
             mf, mf_ok = _ints(batch, "memory_free")

@@ -20,38 +20,97 @@ capacity back.  Integer arithmetic keeps fits and ties exact.
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 
 POLICIES = ("best_fit", "least_loaded")
 
 
+# Fleets up to this many servers are scanned with a plain loop; larger ones
+# keep a sorted index (below).
+SMALL_FLEET = 32
+
+
 class Fleet:
     """Servers of one pool with their current free capacity and load."""
 
-    __slots__ = ("ids", "cpu_free", "mem_free", "cpu_used", "policy")
+    __slots__ = ("ids", "cpu_free", "mem_free", "cpu_used", "policy", "_small", "_order")
 
     def __init__(self, policy: str, ids, cpu_free, mem_free, cpu_used):
         if policy not in POLICIES:
             raise ValueError(f"unknown policy {policy!r}")
         self.policy = policy
         self.ids = list(ids)
-        self.cpu_free = np.asarray(cpu_free, dtype=np.int64)
-        self.mem_free = np.asarray(mem_free, dtype=np.int64)
-        self.cpu_used = np.asarray(cpu_used, dtype=np.int64)
+        self._small = len(self.ids) <= SMALL_FLEET
+        if self._small:
+            self.cpu_free = [int(x) for x in cpu_free]
+            self.mem_free = [int(x) for x in mem_free]
+            self.cpu_used = [int(x) for x in cpu_used]
+        else:
+            self.cpu_free = np.asarray(cpu_free, dtype=np.int64)
+            self.mem_free = np.asarray(mem_free, dtype=np.int64)
+            self.cpu_used = np.asarray(cpu_used, dtype=np.int64)
+        # A large fleet keeps (score, position) sorted, the score being free
+        # CPU for best fit and CPU in use for least loaded.  For best fit the
+        # first entry at or above the demand that also fits on memory is the
+        # tightest fit; for least loaded the first entry that fits at all is
+        # the least loaded one.  Ties go to the lowest position either way.
+        self._order = None
+        if not self._small:
+            score = self.cpu_free if policy == "best_fit" else self.cpu_used
+            self._order = sorted((int(v), i) for i, v in enumerate(score.tolist()))
 
     def place(self, cpu: int, mem: int) -> int:
         """Index of the chosen server, or -1 when the task fits none; commits the choice."""
-        if not self.ids:
-            return -1
-        ok = np.flatnonzero((self.cpu_free >= cpu) & (self.mem_free >= mem))
-        if ok.size == 0:
-            return -1
-        score = self.cpu_free if self.policy == "best_fit" else self.cpu_used
-        j = int(ok[np.argmin(score[ok])])
-        self.cpu_free[j] -= cpu
-        self.mem_free[j] -= mem
-        self.cpu_used[j] += cpu
+        j = self._choose_small(cpu, mem) if self._small else self._choose_sorted(cpu, mem)
+        if j >= 0:
+            if self._order is not None:
+                score = self.cpu_free if self.policy == "best_fit" else self.cpu_used
+                old = int(score[j])
+                new = old - cpu if self.policy == "best_fit" else old + cpu
+                del self._order[bisect.bisect_left(self._order, (old, j))]
+                bisect.insort(self._order, (new, j))
+            self.cpu_free[j] -= cpu
+            self.mem_free[j] -= mem
+            self.cpu_used[j] += cpu
         return j
 
+    def _choose_sorted(self, cpu: int, mem: int) -> int:
+        keys = self._order
+        cf, mf = self.cpu_free, self.mem_free
+        best_fit = self.policy == "best_fit"
+        # Best fit starts at the first server with enough CPU; least loaded
+        # starts at the least loaded server and tests both resources.
+        k = bisect.bisect_left(keys, (cpu, -1)) if best_fit else 0
+        n = len(keys)
+        # A short scan finds the answer in the common case; a long one hands
+        # over to a vectorised test of the rest, which gives the same first fit.
+        stop = min(n, k + 64)
+        while k < stop:
+            i = keys[k][1]
+            if mf[i] >= mem and (best_fit or cf[i] >= cpu):
+                return i
+            k += 1
+        if k >= n:
+            return -1
+        rest = np.fromiter((i for _, i in keys[k:]), dtype=np.int64, count=n - k)
+        ok = mf[rest] >= mem
+        if not best_fit:
+            ok &= cf[rest] >= cpu
+        hit = np.flatnonzero(ok)
+        return int(rest[hit[0]]) if hit.size else -1
+
+    def _choose_small(self, cpu: int, mem: int) -> int:
+        cf, mf = self.cpu_free, self.mem_free
+        score = cf if self.policy == "best_fit" else self.cpu_used
+        best, best_score = -1, None
+        for i in range(len(cf)):
+            if cf[i] >= cpu and mf[i] >= mem and (best < 0 or score[i] < best_score):
+                best, best_score = i, score[i]
+        return best
+
     def state(self) -> tuple[list, list, list, list]:
-        return (list(self.ids), self.cpu_free.tolist(), self.mem_free.tolist(), self.cpu_used.tolist())
+        as_list = (lambda a: list(a)) if self._small else (lambda a: a.tolist())
+        return (list(self.ids), as_list(self.cpu_free), as_list(self.mem_free), as_list(self.cpu_used))
+

@@ -8,13 +8,19 @@ third of all rows.
 Rows are cut into buckets that follow the order: the leading sort keys plus a
 range of the tie-break column (``tiebreak div bucket_width``).  Then
 
-* a partial aggregate counts rows per bucket (a small table),
-* two running sums over that small table give how many rows of the group sort
-  before each bucket: one over the distinct key values of the group, one over
-  the tie-break ranges of each key value,
+* a partial aggregate counts rows per bucket (a small table: one row per
+  bucket, not per input row),
+* a running sum over that small table, in bucket order within each group,
+  gives how many rows of the group sort before each bucket,
 * ``row_number()`` runs inside each bucket, which holds at most
-  ``bucket_width`` rows because the tie-break is unique within a group,
-* position = rows before the bucket + row number inside it.
+  ``bucket_width`` rows of a group because the tie-break is unique within a
+  group,
+* position = rows before the bucket + row number inside it; the offset
+  reaches the bucket as a marker row in the same shuffle, so there is no join.
+
+A group with a third of all rows becomes many buckets spread over all tasks;
+only its row of the counts table per bucket meets in one window, and with the
+default width that is about one row per four million input rows per key value.
 
 Every step is a built-in DataFrame operation, so the plan stays in the JVM.
 """
@@ -27,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+DEFAULT_BUCKET_WIDTH = 1 << 22
 
 # Direction names accepted for sort keys.
 DIRECTIONS = ("asc_nulls_last", "asc_nulls_first", "desc_nulls_last", "desc_nulls_first")
@@ -88,29 +94,26 @@ def rank_within(
     tb_order = F.col("_rk_tb").desc() if tiebreak_desc else F.col("_rk_tb").asc()
     bucket = group + kcols + ["_rk_tb"]
 
+    # Rows per bucket: a partial aggregate, so a small table leaves the map side.
     counts = prepared.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_rk_n"))
 
-    # Rows of the group before each key value.
-    per_key = counts.groupBy(*group, *kcols).agg(F.sum("_rk_n").alias("_rk_nk"))
-    w_key = Window.partitionBy(*group).orderBy(*korder).rowsBetween(Window.unboundedPreceding, -1)
-    per_key = per_key.withColumn("_rk_before_key", F.coalesce(F.sum("_rk_nk").over(w_key), F.lit(0)))
-
-    # Rows of the same key value before each tie-break range.
-    w_tb = Window.partitionBy(*group, *kcols).orderBy(tb_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_rk_before_tb", F.coalesce(F.sum("_rk_n").over(w_tb), F.lit(0)))
-    if group + kcols:
-        offsets = offsets.join(per_key.drop("_rk_nk"), on=group + kcols, how="inner")
-    else:
-        # One order over the whole table with no keys: every row shares one key value.
-        offsets = offsets.withColumn("_rk_before_key", F.lit(0).cast("bigint"))
-    offsets = offsets.select(*bucket, (F.col("_rk_before_key") + F.col("_rk_before_tb")).alias("_rk_before"))
+    # Rows of the group in earlier buckets: a running sum over the small table.
+    w_before = Window.partitionBy(*group).orderBy(*korder, tb_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bucket, F.coalesce(F.sum("_rk_n").over(w_before), F.lit(0)).alias("_rk_before"))
 
+    # Each bucket's offset travels as one marker row in the same shuffle that
+    # numbers the bucket's rows, sorted first, instead of a join.
+    markers = offsets.withColumn("_rk_m", F.lit(0))
+    rows = prepared.withColumn("_rk_m", F.lit(1))
+    both = rows.unionByName(markers, allowMissingColumns=True)
     w_row = Window.partitionBy(*bucket).orderBy(
-        F.col(tiebreak).desc() if tiebreak_desc else F.col(tiebreak).asc()
-    )
-    numbered = prepared.join(offsets, on=bucket, how="inner").withColumn(
-        name, (F.col("_rk_before") + F.row_number().over(w_row)).cast("bigint")
+        F.col("_rk_m").asc(), F.col(tiebreak).desc() if tiebreak_desc else F.col(tiebreak).asc()
     )
+    running = w_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = both.withColumn(
+        name,
+        (F.first("_rk_before", ignorenulls=True).over(running) + F.row_number().over(w_row) - 1).cast("bigint"),
+    ).where(F.col("_rk_m") == 1)
     return numbered.select(*cols, name)
 
 
