@@ -53,13 +53,14 @@ def _ints(batch: pa.RecordBatch, name: str) -> tuple[list, list]:
     return values, col.is_valid().to_numpy(zero_copy_only=False).tolist()
 
 
-def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa.Schema):
+def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa.Schema, skip_copies: bool = False):
     task_columns = list(task_columns)
     policies = list(policies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool = None
         fleets = None
+        last_ord = None
         ids: list = []
         cpu_free: list = []
         mem_free: list = []
@@ -76,13 +77,17 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
             cu, _ = _ints(batch, "cpu_used")
             tc, tc_ok = _ints(batch, "cpu_required")
             tm, tm_ok = _ints(batch, "memory_required")
+            ords = batch.column("_ord").to_numpy(zero_copy_only=False).tolist() if skip_copies else None
             chosen: list = [[] for _ in policies]
+            emit: list = []
             for i in range(n):
                 if pools[i] != pool:
                     pool = pools[i]
                     fleets = None
+                    last_ord = None
                     ids, cpu_free, mem_free, cpu_used = [], [], [], []
                 if kinds[i] == 0:
+                    emit.append(False)
                     # A server with unknown free capacity never fits: leave it out.
                     if cf_ok[i] and mf_ok[i]:
                         ids.append(s_ids[i])
@@ -91,6 +96,14 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
                         cpu_used.append(cu[i])
                     fleets = None
                     continue
+                if skip_copies:
+                    # Copies of one record share pool and seq, so they arrive
+                    # next to each other: place the first, drop the rest.
+                    if ords[i] == last_ord:
+                        emit.append(False)
+                        continue
+                    last_ord = ords[i]
+                emit.append(True)
                 if fleets is None:
                     fleets = [Fleet(p, ids, cpu_free, mem_free, cpu_used) for p in policies]
                 ok = tc_ok[i] and tm_ok[i]
@@ -99,7 +112,7 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
                     chosen[k].append(fleet.ids[j] if j >= 0 else None)
             if not chosen[0]:
                 continue
-            tasks = batch.filter(pc.equal(batch.column("_kind"), 1))
+            tasks = batch.filter(pa.array(emit, type=pa.bool_()))
             arrays = [tasks.column(c) for c in task_columns] + [pa.array(c, type=pa.string()) for c in chosen]
             yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
@@ -112,12 +125,13 @@ def allocate(
     policy: str,
     order: str = "seq",
     keep: Sequence[str] = (),
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Place every task of ``tasks`` on a server of ``room`` under one policy.
 
     See ``allocate_policies``; the chosen server is in ``server_id``.
     """
-    return allocate_policies(tasks, room, {"server_id": policy}, order, keep)
+    return allocate_policies(tasks, room, {"server_id": policy}, order, keep, skip_copies)
 
 
 def allocate_policies(
@@ -126,6 +140,7 @@ def allocate_policies(
     outputs: dict[str, str],
     order: str = "seq",
     keep: Sequence[str] = (),
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Place every task of ``tasks`` on a server of ``room`` (the headroom table).
 
@@ -136,6 +151,11 @@ def allocate_policies(
     ``keep`` columns, then one server column per policy (null when rejected).
     Tasks of pools without servers and tasks with a null demand are
     rejected; a null ``pool_id`` must be removed before.
+
+    With ``skip_copies`` the input may still hold exact copies of a record
+    (same pool and ``order`` value): only the first is placed and output.
+    That lets a job place raw records without a separate de-duplicating
+    shuffle, since the placement shuffle already brings copies together.
     """
     for p in outputs.values():
         if p not in POLICIES:
@@ -150,7 +170,7 @@ def allocate_policies(
     out_struct = T.StructType(task_fields + [T.StructField(c, T.StringType(), True) for c in outputs])
     out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType), True) for f in out_struct.fields])
     staged = both.repartition("pool_id").sortWithinPartitions("pool_id", "_kind", "_ord")
-    return staged.mapInArrow(_placer(list(outputs.values()), task_columns, out_arrow), out_struct)
+    return staged.mapInArrow(_placer(list(outputs.values()), task_columns, out_arrow, skip_copies), out_struct)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

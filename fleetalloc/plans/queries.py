@@ -257,12 +257,26 @@ def allocation_map(spark, data_dir):
 
 # ---------------------------------------------------------------- placement
 
+def pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task records with a pool, copies not yet removed, for placement in ``seq`` order.
+
+    Placement drops the copies itself (``skip_copies``) after its own
+    shuffle, which saves the separate de-duplicating shuffle of the backlog.
+    """
+    return read_input(spark, data_dir, "task_records").where(F.col("pool_id").isNotNull())
+
+
+def _placed(spark, data_dir, policy, r=None, keep=()):
+    return allocate(pending_records(spark, data_dir), r if r is not None else room(spark, data_dir), policy,
+                    keep=keep, skip_copies=True)
+
+
 def allocate_best_fit(spark, data_dir):
-    return allocate(backlog(spark, data_dir), room(spark, data_dir), "best_fit")
+    return _placed(spark, data_dir, "best_fit")
 
 
 def allocate_least_loaded(spark, data_dir):
-    return allocate(backlog(spark, data_dir), room(spark, data_dir), "least_loaded")
+    return _placed(spark, data_dir, "least_loaded")
 
 
 def _ranked_first(spark, data_dir, sort, policy, extra):
@@ -307,20 +321,19 @@ def least_loaded_results(spark, data_dir):
 
 
 def best_fit_allocation_map(spark, data_dir):
-    out = allocate(backlog(spark, data_dir), room(spark, data_dir), "best_fit")
+    out = _placed(spark, data_dir, "best_fit")
     return led.latest_outcome(out).select("pool_id", "task_id", "server_id")
 
 
 def allocation_map_upsert(spark, data_dir):
     old = led.allocation_map(decisions(spark, data_dir))
-    run = led.latest_outcome(allocate(backlog(spark, data_dir), room(spark, data_dir), "best_fit"))
+    run = led.latest_outcome(_placed(spark, data_dir, "best_fit"))
     return led.allocation_map_upsert(old, run)
 
 
 def leftover_backlog(spark, data_dir):
     """Tasks the best-fit run rejected, ranked by priority per pool for the next run."""
-    b = backlog(spark, data_dir)
-    out = allocate(b, room(spark, data_dir), "best_fit", keep=["priority", "deadline"])
+    out = _placed(spark, data_dir, "best_fit", keep=["priority", "deadline"])
     rejected = stage(out.where(F.col("server_id").isNull()), "rejected")
     return bl.sort_by_priority(rejected).select(
         "pool_id", "seq", "position", "task_id", "cpu_required", "memory_required", "priority", "deadline")
@@ -352,12 +365,12 @@ def headroom_after(r: DataFrame, allocations: DataFrame) -> DataFrame:
 
 def headroom_after_best_fit(spark, data_dir):
     r = room_table(spark, data_dir)
-    return headroom_after(r, allocate(backlog(spark, data_dir), r, "best_fit"))
+    return headroom_after(r, _placed(spark, data_dir, "best_fit", r))
 
 
 def headroom_after_least_loaded(spark, data_dir):
     r = room_table(spark, data_dir)
-    return headroom_after(r, allocate(backlog(spark, data_dir), r, "least_loaded"))
+    return headroom_after(r, _placed(spark, data_dir, "least_loaded", r))
 
 
 def policy_comparison(spark, data_dir):
@@ -365,8 +378,8 @@ def policy_comparison(spark, data_dir):
 
     Both policies run side by side in one pass over the sorted backlog.
     """
-    both = allocate_policies(backlog(spark, data_dir), room(spark, data_dir),
-                             {"bf": "best_fit", "ll": "least_loaded"})
+    both = allocate_policies(pending_records(spark, data_dir), room(spark, data_dir),
+                             {"bf": "best_fit", "ll": "least_loaded"}, skip_copies=True)
     z = F.lit(0).cast("bigint")
     return both.groupBy("pool_id").agg(
         F.count(F.lit(1)).alias("n_tasks"),
@@ -390,7 +403,7 @@ def incremental(spark: SparkSession, data_dir: str, policy: str, work_dir: str |
     out = new_work_dir(spark, f"incremental-{policy}", base=work_dir)
     inv = inventory(spark, data_dir)
     servers, ledger = cap.unnest_servers(inv)
-    b = backlog(spark, data_dir)
+    b = backlog_table(spark, data_dir)
 
     round1 = allocate(b, cap.headroom(inv), policy).withColumn("arrival_seq", F.lit(None).cast("bigint"))
     round1.write.mode("overwrite").parquet(f"{out}/round1/allocations")
@@ -398,7 +411,7 @@ def incremental(spark: SparkSession, data_dir: str, policy: str, work_dir: str |
     led.assign_tasks(ledger, led.placed_as_decisions(round1)).write.mode("overwrite").parquet(f"{out}/round1/ledger")
     ledger1 = spark.read.parquet(f"{out}/round1/ledger")
 
-    numbered = bl.append_tasks(b, arrivals(spark, data_dir)).where(F.col("arrival_seq").isNotNull())
+    numbered = bl.append_tasks(b, arrivals_table(spark, data_dir)).where(F.col("arrival_seq").isNotNull())
     room1 = cap.headroom_from_ledger(servers, ledger1)
     round2 = allocate(numbered, room1, policy, keep=["arrival_seq"])
     round2.write.mode("overwrite").parquet(f"{out}/round2/allocations")

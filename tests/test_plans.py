@@ -22,6 +22,7 @@ JOBS = sorted(
     n for n in dir(queries)
     if not n.startswith("_") and n not in {
         "backlog", "inventory", "room", "decisions", "arrivals", "backlog_table", "room_table", "arrivals_table",
+        "pending_records",
         "headroom_after", "incremental", "read_input", "allocate", "allocate_policies", "audit_messages",
         "result_pairs", "new_work_dir", "stage",
     } and callable(getattr(queries, n)) and getattr(getattr(queries, n), "__module__", "") == queries.__name__
