@@ -1,10 +1,10 @@
 """The task backlog: typing raw records, ranking, appending arrivals.
 
 A backlog row is one pending task of one pool.  ``seq`` is its position in the
-backlog and is the only order placement follows; the two sorts below rank by
-priority or deadline the way the original merge sort does, which puts equal
-keys in *reverse* backlog order (its merge takes the left item only on a strict
-comparison, and the right half always holds the later items).
+backlog and is the only order placement follows.  The priority and deadline
+orders put equal keys in *reverse* backlog order, latest first: that is the
+order a top-down merge sort gives when its merge takes the left item only on a
+strict comparison, and it is the order these rankings promise.
 """
 
 from __future__ import annotations

@@ -81,7 +81,7 @@ def sort_envelopes(envelopes: DataFrame) -> DataFrame:
     """Each valid envelope rewritten with its items by priority, highest first.
 
     Null priorities go last; equal priorities put the later array position
-    first, as the original merge sort reverses ties.  Sorting happens inside
+    first, the same tie order as the backlog rankings.  Sorting happens inside
     each row with ``array_sort``, so no item row is shuffled.
     """
     parsed = parse_envelopes(envelopes).where(F.col("items").isNotNull())
