@@ -402,17 +402,20 @@ def incremental(spark: SparkSession, data_dir: str, policy: str, work_dir: str |
     """
     out = new_work_dir(spark, f"incremental-{policy}", base=work_dir)
     inv = inventory(spark, data_dir)
-    servers, ledger = cap.unnest_servers(inv)
+    ledger = cap.unnest_servers(inv)[1]
     b = backlog_table(spark, data_dir)
+    r = room_table(spark, data_dir)
 
-    round1 = allocate(b, cap.headroom(inv), policy).withColumn("arrival_seq", F.lit(None).cast("bigint"))
+    round1 = allocate(b, r, policy).withColumn("arrival_seq", F.lit(None).cast("bigint"))
     round1.write.mode("overwrite").parquet(f"{out}/round1/allocations")
     round1 = spark.read.parquet(f"{out}/round1/allocations")
     led.assign_tasks(ledger, led.placed_as_decisions(round1)).write.mode("overwrite").parquet(f"{out}/round1/ledger")
     ledger1 = spark.read.parquet(f"{out}/round1/ledger")
 
     numbered = bl.append_tasks(b, arrivals_table(spark, data_dir)).where(F.col("arrival_seq").isNotNull())
-    room1 = cap.headroom_from_ledger(servers, ledger1)
+    # The headroom of the ledger after round 1: the snapshot plus round 1's
+    # placed tasks, summed per server, which equals re-aggregating the ledger.
+    room1 = headroom_after(r, round1)
     round2 = allocate(numbered, room1, policy, keep=["arrival_seq"])
     round2.write.mode("overwrite").parquet(f"{out}/round2/allocations")
     round2 = spark.read.parquet(f"{out}/round2/allocations")
