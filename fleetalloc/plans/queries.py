@@ -431,3 +431,39 @@ def incremental_best_fit(spark, data_dir):
 
 def incremental_least_loaded(spark, data_dir):
     return incremental(spark, data_dir, "least_loaded")
+
+
+def capacity_shortfall(spark, data_dir):
+    """Per pool, what a best-fit run could not place against what its fleet still has free.
+
+    One row per pool of the backlog: tasks placed and rejected, the summed
+    non-null demand of the rejected tasks, and the free CPU and memory left on
+    the pool's servers after the run (negative headroom counts as 0; a server
+    with an unknown CPU or memory capacity can take nothing and is skipped).  Rejected demand above the free
+    capacity is capacity the pool lacks; rejected demand below it was stopped
+    by fragmentation (no single server had room).
+    """
+    r = room_table(spark, data_dir)
+    placed = stage(_placed(spark, data_dir, "best_fit", r), "best-fit-run")
+    after = headroom_after(r, placed)
+    z = F.lit(0).cast("bigint")
+    rejected = F.col("server_id").isNull()
+    demand = placed.groupBy("pool_id").agg(
+        F.count(F.when(~rejected, 1)).alias("n_placed"),
+        F.count(F.when(rejected, 1)).alias("n_rejected"),
+        F.coalesce(F.sum(F.when(rejected, F.col("cpu_required"))), z).alias("cpu_rejected"),
+        F.coalesce(F.sum(F.when(rejected, F.col("memory_required"))), z).alias("memory_rejected"),
+    )
+    usable = after.where(F.col("cpu_free").isNotNull() & F.col("memory_free").isNotNull())
+    free = usable.groupBy("pool_id").agg(
+        F.coalesce(F.sum(F.greatest(F.col("cpu_free"), z)), z).alias("cpu_free_after"),
+        F.coalesce(F.sum(F.greatest(F.col("memory_free"), z)), z).alias("memory_free_after"),
+    )
+    out = demand.join(free, on="pool_id", how="left")
+    return out.select(
+        "pool_id", "n_placed", "n_rejected", "cpu_rejected", "memory_rejected",
+        F.coalesce("cpu_free_after", z).alias("cpu_free_after"),
+        F.coalesce("memory_free_after", z).alias("memory_free_after"),
+        F.greatest(F.col("cpu_rejected") - F.coalesce("cpu_free_after", z), z).alias("cpu_short"),
+        F.greatest(F.col("memory_rejected") - F.coalesce("memory_free_after", z), z).alias("memory_short"),
+    )

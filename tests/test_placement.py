@@ -164,3 +164,36 @@ def test_policy_comparison_counts(spark, data_root):
         assert cmp[pool]["placed_best_fit"] == sum(r["server_id"] is not None for r in mine)
         assert cmp[pool]["placed_least_loaded"] == sum(ll[r["seq"]] is not None for r in mine)
         assert cmp[pool]["n_differ"] == sum(ll[r["seq"]] != r["server_id"] for r in mine)
+
+
+def test_capacity_shortfall_matches_simulation(spark, data_root):
+    d = f"{data_root}/odd"
+    tasks, servers = brute.backlog_rows(d), brute.room_rows(d)
+    chosen = brute.place(tasks, servers, "best_fit", lambda t: t["seq"])
+    free = {}
+    for s in servers:
+        if s["cpu_free"] is None or s["memory_free"] is None:
+            continue
+        placed = [t for t in tasks if chosen[t["seq"]] == s["server_id"]]
+        cpu = s["cpu_free"] - sum(t["cpu_required"] for t in placed)
+        mem = s["memory_free"] - sum(t["memory_required"] for t in placed)
+        c, m = free.get(s["pool_id"], (0, 0))
+        free[s["pool_id"]] = (c + max(cpu, 0), m + max(mem, 0))
+    expected = {}
+    for t in tasks:
+        e = expected.setdefault(t["pool_id"], [0, 0, 0, 0])
+        if chosen[t["seq"]] is None:
+            e[1] += 1
+            e[2] += t["cpu_required"] or 0
+            e[3] += t["memory_required"] or 0
+        else:
+            e[0] += 1
+    got = {r["pool_id"]: r for r in queries.capacity_shortfall(spark, d).collect()}
+    assert set(got) == set(expected)
+    for pool, (n_placed, n_rej, cpu_rej, mem_rej) in expected.items():
+        r = got[pool]
+        c, m = free.get(pool, (0, 0))
+        assert (r["n_placed"], r["n_rejected"], r["cpu_rejected"], r["memory_rejected"]) == (
+            n_placed, n_rej, cpu_rej, mem_rej)
+        assert (r["cpu_free_after"], r["memory_free_after"]) == (c, m)
+        assert r["cpu_short"] == max(cpu_rej - c, 0) and r["memory_short"] == max(mem_rej - m, 0)

@@ -15,7 +15,7 @@ PLACEMENT = {
     "deadline_first_best_fit", "deadline_first_least_loaded", "headroom_after_best_fit",
     "headroom_after_least_loaded", "policy_comparison", "best_fit_allocation_map", "least_loaded_results",
     "best_fit_audit", "leftover_backlog", "allocation_map_upsert", "incremental_best_fit",
-    "incremental_least_loaded",
+    "incremental_least_loaded", "capacity_shortfall",
 }
 WHOLE_TABLE = {"global_priority_rank", "global_deadline_rank"}
 JOBS = sorted(
