@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fleetalloc.operators import backlog as bl
 from fleetalloc.operators import capacity as cap
 from fleetalloc.operators.submissions import stream_intake
-from fleetalloc.session import new_work_dir
+from fleetalloc.session import new_work_dir, stage
 from fleetalloc.sources.tables import read_input, stream_table
 from fleetalloc.streaming.placement import placement_stream
 
@@ -94,7 +94,9 @@ def tasks_append_stream(spark: SparkSession, backlog: DataFrame, stream: DataFra
     ignored.  The backlog is written once as the base of the table; the
     stream appends next to it.
     """
-    last = backlog.groupBy("pool_id").agg(F.max("seq").alias("last_backlog_seq"))
+    # The per-pool last seq is written once when the stream starts, so micro-
+    # batches join a small table instead of re-aggregating the backlog.
+    last = stage(backlog.groupBy("pool_id").agg(F.max("seq").alias("last_backlog_seq")), "last-seq", work)
     clean = stream.where(F.col("pool_id").isNotNull()).dropDuplicates(["arrival_seq"]).drop("arrived_at")
     numbered = clean.join(last, on="pool_id", how="left").groupBy("pool_id").applyInPandasWithState(
         _number_arrivals, APPENDED, "last_seq bigint", "append", GroupStateTimeout.NoTimeout,
@@ -118,8 +120,10 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
     replay overwrites rather than double counts, and then rewrites the
     current headroom table: the inventory snapshot plus the latest totals.
     """
-    servers = cap.unique_servers(inventory).select("pool_id", "server_id")
-    snapshot = cap.headroom(inventory)
+    # The fleet's keys and snapshot are written once when the stream starts;
+    # every micro-batch reads these small tables instead of the inventory.
+    snapshot = stage(cap.headroom(inventory), "snapshot", work)
+    servers = snapshot.select("pool_id", "server_id")
     totals = (
         stream.where(F.col("server_id").isNotNull())
         .join(servers, on=["pool_id", "server_id"], how="inner")
