@@ -28,14 +28,14 @@ POLICIES = ("best_fit", "least_loaded")
 
 
 # Fleets up to this many servers are scanned with a plain loop; larger ones
-# keep a sorted index (below).
+# keep a sorted index (below).  The scalar paths work on Python integers.
 SMALL_FLEET = 32
 
 
 class Fleet:
     """Servers of one pool with their current free capacity and load."""
 
-    __slots__ = ("ids", "cpu_free", "mem_free", "cpu_used", "policy", "_small", "_order")
+    __slots__ = ("ids", "cpu_free", "mem_free", "cpu_used", "policy", "_small", "_order", "_arrays")
 
     def __init__(self, policy: str, ids, cpu_free, mem_free, cpu_used):
         if policy not in POLICIES:
@@ -43,23 +43,21 @@ class Fleet:
         self.policy = policy
         self.ids = list(ids)
         self._small = len(self.ids) <= SMALL_FLEET
-        if self._small:
-            self.cpu_free = [int(x) for x in cpu_free]
-            self.mem_free = [int(x) for x in mem_free]
-            self.cpu_used = [int(x) for x in cpu_used]
-        else:
-            self.cpu_free = np.asarray(cpu_free, dtype=np.int64)
-            self.mem_free = np.asarray(mem_free, dtype=np.int64)
-            self.cpu_used = np.asarray(cpu_used, dtype=np.int64)
+        self.cpu_free = [int(x) for x in cpu_free]
+        self.mem_free = [int(x) for x in mem_free]
+        self.cpu_used = [int(x) for x in cpu_used]
         # A large fleet keeps (score, position) sorted, the score being free
         # CPU for best fit and CPU in use for least loaded.  For best fit the
         # first entry at or above the demand that also fits on memory is the
         # tightest fit; for least loaded the first entry that fits at all is
         # the least loaded one.  Ties go to the lowest position either way.
+        # NumPy copies of the three columns serve the vectorised fallback.
         self._order = None
+        self._arrays = None
         if not self._small:
             score = self.cpu_free if policy == "best_fit" else self.cpu_used
-            self._order = sorted((int(v), i) for i, v in enumerate(score.tolist()))
+            self._order = sorted((v, i) for i, v in enumerate(score))
+            self._arrays = tuple(np.asarray(a, dtype=np.int64) for a in (self.cpu_free, self.mem_free, self.cpu_used))
 
     def place(self, cpu: int, mem: int) -> int:
         """Index of the chosen server, or -1 when the task fits none; commits the choice."""
@@ -67,13 +65,18 @@ class Fleet:
         if j >= 0:
             if self._order is not None:
                 score = self.cpu_free if self.policy == "best_fit" else self.cpu_used
-                old = int(score[j])
+                old = score[j]
                 new = old - cpu if self.policy == "best_fit" else old + cpu
                 del self._order[bisect.bisect_left(self._order, (old, j))]
                 bisect.insort(self._order, (new, j))
             self.cpu_free[j] -= cpu
             self.mem_free[j] -= mem
             self.cpu_used[j] += cpu
+            if self._arrays is not None:
+                a_cf, a_mf, a_cu = self._arrays
+                a_cf[j] -= cpu
+                a_mf[j] -= mem
+                a_cu[j] += cpu
         return j
 
     def _choose_sorted(self, cpu: int, mem: int) -> int:
@@ -83,23 +86,28 @@ class Fleet:
         # Best fit starts at the first server with enough CPU; least loaded
         # starts at the least loaded server and tests both resources.
         k = bisect.bisect_left(keys, (cpu, -1)) if best_fit else 0
-        n = len(keys)
-        # A short scan finds the answer in the common case; a long one hands
-        # over to a vectorised test of the rest, which gives the same first fit.
-        stop = min(n, k + 64)
+        stop = min(len(keys), k + 16)
         while k < stop:
             i = keys[k][1]
             if mf[i] >= mem and (best_fit or cf[i] >= cpu):
                 return i
             k += 1
-        if k >= n:
+        if k >= len(keys):
             return -1
-        rest = np.fromiter((i for _, i in keys[k:]), dtype=np.int64, count=n - k)
-        ok = mf[rest] >= mem
-        if not best_fit:
-            ok &= cf[rest] >= cpu
-        hit = np.flatnonzero(ok)
-        return int(rest[hit[0]]) if hit.size else -1
+        # A short scan finds the answer in the common case.  Otherwise (a
+        # nearly full fleet) one vectorised pass finds the same server: the
+        # least score among all fitting servers, ties to the lowest position.
+        a_cf, a_mf, a_cu = self._arrays
+        ok = (a_cf >= cpu) & (a_mf >= mem)
+        if not ok.any():
+            return -1
+        score = a_cf if best_fit else a_cu
+        j = int(np.where(ok, score, _MAX).argmin())
+        if not ok[j]:
+            # Only when a fitting server's score equals the sentinel itself.
+            idx = np.flatnonzero(ok)
+            j = int(idx[np.argmin(score[idx])])
+        return j
 
     def _choose_small(self, cpu: int, mem: int) -> int:
         cf, mf = self.cpu_free, self.mem_free
@@ -111,6 +119,7 @@ class Fleet:
         return best
 
     def state(self) -> tuple[list, list, list, list]:
-        as_list = (lambda a: list(a)) if self._small else (lambda a: a.tolist())
-        return (list(self.ids), as_list(self.cpu_free), as_list(self.mem_free), as_list(self.cpu_used))
+        return (list(self.ids), list(self.cpu_free), list(self.mem_free), list(self.cpu_used))
+
 
+_MAX = np.iinfo(np.int64).max
