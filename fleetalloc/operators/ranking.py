@@ -116,7 +116,3 @@ def rank_within(
     ).where(F.col("_rk_m") == 1)
     return numbered.select(*cols, name)
 
-
-def rank_by(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Plain window ranking, for groups known to be small (for example one envelope)."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))

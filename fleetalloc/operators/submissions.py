@@ -8,7 +8,6 @@ is free text that the form reads with an integer parse; its list shows
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetalloc.functions.text import parse_priority, priority_label
 from fleetalloc.operators.ranking import DEFAULT_BUCKET_WIDTH, rank_within

@@ -2,8 +2,9 @@
 
 Each ``run_<job>(spark, data_dir, out_dir)`` reads the input tables from
 ``data_dir``, computes the job and writes every table the job produces below
-``out_dir`` (Parquet unless noted), then returns the paths it wrote.  The
-same computations are available as lazy DataFrames in ``queries``.
+``out_dir`` (Parquet unless noted), then returns the paths it wrote.  Every
+other job of ``queries`` (placement in priority or deadline order, the
+candidate and ranking reports...) is written as one table by ``run_query``.
 
 Run one from the command line::
 
@@ -171,14 +172,32 @@ JOBS = {
 }
 
 
+def run_query(spark: SparkSession, data_dir: str, out_dir: str, job: str) -> dict[str, str]:
+    """Any job of ``queries`` written as one table ``out_dir/<job>``."""
+    return {job: _write(getattr(q, job)(spark, data_dir), f"{out_dir}/{job}")}
+
+
+QUERY_JOBS = sorted(
+    n for n in dir(q)
+    if not n.startswith("_") and callable(getattr(q, n)) and getattr(getattr(q, n), "__module__", "") == q.__name__
+    and n not in {"backlog", "inventory", "room", "decisions", "arrivals", "backlog_table", "room_table",
+                  "arrivals_table", "pending_records", "headroom_after", "incremental"}
+)
+
+
 def main(argv: list[str]) -> None:
-    if len(argv) != 3 or argv[0] not in JOBS:
-        raise SystemExit(f"usage: jobs <{'|'.join(JOBS)}> <data_dir> <out_dir>")
+    names = sorted(set(JOBS) | set(QUERY_JOBS))
+    if len(argv) != 3 or argv[0] not in names:
+        raise SystemExit(f"usage: jobs <{'|'.join(names)}> <data_dir> <out_dir>")
     from fleetalloc.session import apply_recommended_conf
 
     spark = SparkSession.builder.appName(f"fleetalloc-{argv[0]}").getOrCreate()
     apply_recommended_conf(spark)
-    for name, path in JOBS[argv[0]](spark, argv[1], argv[2]).items():
+    if argv[0] in JOBS:
+        written = JOBS[argv[0]](spark, argv[1], argv[2])
+    else:
+        written = run_query(spark, argv[1], argv[2], argv[0])
+    for name, path in written.items():
         print(f"{name}\t{path}")
 
 

@@ -51,3 +51,10 @@ def test_map_upsert_keeps_untouched_keys(spark, data_root, out):
     first, second = rows_of_spark(spark.read.parquet(stored)), rows_of_spark(spark.read.parquet(again))
     # A second merge of the same run changes only the marks of keys it had already set.
     assert {r[:3] for r in first} == {r[:3] for r in second}
+
+
+def test_any_job_can_be_written(spark, data_root, out):
+    d = f"{data_root}/odd"
+    assert "priority_first_best_fit" in jobs.QUERY_JOBS and "deadline_first_least_loaded" in jobs.QUERY_JOBS
+    path = jobs.run_query(spark, d, out, "deadline_first_best_fit")["deadline_first_best_fit"]
+    assert rows_of_spark(spark.read.parquet(path)) == rows_of_spark(queries.deadline_first_best_fit(spark, d))

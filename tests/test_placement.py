@@ -6,8 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetalloc.operators.allocation import allocate, allocate_policies
-from fleetalloc.operators.backlog import sort_by_deadline, sort_by_priority
-from fleetalloc.operators.capacity import headroom
 from fleetalloc.plans import queries
 from tests import brute
 
