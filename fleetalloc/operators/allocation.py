@@ -53,14 +53,16 @@ def _ints(batch: pa.RecordBatch, name: str) -> tuple[list, list]:
     return values, col.is_valid().to_numpy(zero_copy_only=False).tolist()
 
 
-def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa.Schema, skip_copies: bool = False):
+def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa.Schema, skip_copies: bool = False,
+            with_position: bool = False):
     task_columns = list(task_columns)
     policies = list(policies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool = None
         fleets = None
-        last_ord = None
+        last_seq = None
+        placed_in_pool = 0
         ids: list = []
         cpu_free: list = []
         mem_free: list = []
@@ -77,14 +79,16 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
             cu, _ = _ints(batch, "cpu_used")
             tc, tc_ok = _ints(batch, "cpu_required")
             tm, tm_ok = _ints(batch, "memory_required")
-            ords = batch.column("_ord").to_numpy(zero_copy_only=False).tolist() if skip_copies else None
+            seqs = batch.column("seq").to_numpy(zero_copy_only=False).tolist() if skip_copies else None
             chosen: list = [[] for _ in policies]
             emit: list = []
+            positions: list = []
             for i in range(n):
                 if pools[i] != pool:
                     pool = pools[i]
                     fleets = None
-                    last_ord = None
+                    last_seq = None
+                    placed_in_pool = 0
                     ids, cpu_free, mem_free, cpu_used = [], [], [], []
                 if kinds[i] == 0:
                     emit.append(False)
@@ -99,11 +103,13 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
                 if skip_copies:
                     # Copies of one record share pool and seq, so they arrive
                     # next to each other: place the first, drop the rest.
-                    if ords[i] == last_ord:
+                    if seqs[i] == last_seq:
                         emit.append(False)
                         continue
-                    last_ord = ords[i]
+                    last_seq = seqs[i]
                 emit.append(True)
+                placed_in_pool += 1
+                positions.append(placed_in_pool)
                 if fleets is None:
                     fleets = [Fleet(p, ids, cpu_free, mem_free, cpu_used) for p in policies]
                 ok = tc_ok[i] and tm_ok[i]
@@ -113,7 +119,10 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
             if not chosen[0]:
                 continue
             tasks = batch.filter(pa.array(emit, type=pa.bool_()))
-            arrays = [tasks.column(c) for c in task_columns] + [pa.array(c, type=pa.string()) for c in chosen]
+            arrays = [tasks.column(c) for c in task_columns]
+            if with_position:
+                arrays.append(pa.array(positions, type=pa.int64()))
+            arrays += [pa.array(c, type=pa.string()) for c in chosen]
             yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
     return run
@@ -126,12 +135,14 @@ def allocate(
     order: str = "seq",
     keep: Sequence[str] = (),
     skip_copies: bool = False,
+    sort: Sequence[tuple[str, str]] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Place every task of ``tasks`` on a server of ``room`` under one policy.
 
     See ``allocate_policies``; the chosen server is in ``server_id``.
     """
-    return allocate_policies(tasks, room, {"server_id": policy}, order, keep, skip_copies)
+    return allocate_policies(tasks, room, {"server_id": policy}, order, keep, skip_copies, sort, position)
 
 
 def allocate_policies(
@@ -141,36 +152,54 @@ def allocate_policies(
     order: str = "seq",
     keep: Sequence[str] = (),
     skip_copies: bool = False,
+    sort: Sequence[tuple[str, str]] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Place every task of ``tasks`` on a server of ``room`` (the headroom table).
 
     ``outputs`` maps an output column to a policy; several policies run side
     by side on their own copy of the fleet in the same pass.  Within a pool
-    tasks are taken by ascending ``order`` (unique per pool).  Returns one row
-    per task: ``pool_id, seq, task_id, cpu_required, memory_required`` and
-    ``keep`` columns, then one server column per policy (null when rejected).
-    Tasks of pools without servers and tasks with a null demand are
-    rejected; a null ``pool_id`` must be removed before.
+    tasks are taken by ascending ``order`` (unique per pool), or by ``sort``:
+    ``(column, direction)`` pairs as in ``ranking.DIRECTIONS`` whose last
+    column is unique within a pool, e.g. ``[("priority", "desc_nulls_last"),
+    ("seq", "desc_nulls_last")]``.  The placement's own sort then does the
+    ranking, so no separate ranking pass is needed.
+
+    Returns one row per task: ``pool_id, seq, task_id, cpu_required,
+    memory_required`` and ``keep`` columns, then ``position`` when named (the
+    1-based place of the task in its pool's run order), then one server
+    column per policy (null when rejected).  Tasks of pools without servers
+    and tasks with a null demand are rejected; a null ``pool_id`` must be
+    removed before.
 
     With ``skip_copies`` the input may still hold exact copies of a record
-    (same pool and ``order`` value): only the first is placed and output.
-    That lets a job place raw records without a separate de-duplicating
-    shuffle, since the placement shuffle already brings copies together.
+    (same pool and ``seq``, hence the same sort position): only the first is
+    placed and output.  That lets a job place raw records without a separate
+    de-duplicating shuffle, since the placement shuffle already brings copies
+    together.
     """
     for p in outputs.values():
         if p not in POLICIES:
             raise ValueError(f"unknown policy {p!r}")
+    sort = list(sort) if sort else [(order, "asc_nulls_last")]
     task_columns = list(dict.fromkeys(["pool_id", "seq", "task_id", "cpu_required", "memory_required", *keep]))
-    tsel = tasks.select(*task_columns, F.lit(1).alias("_kind"), F.col(order).cast("bigint").alias("_ord"))
+    keys = [F.col(c).alias(f"_k{i}") for i, (c, _) in enumerate(sort)]
+    tsel = tasks.select(*task_columns, F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_sord"), *keys)
     ssel = room.select(
-        "pool_id", F.lit(0).alias("_kind"), F.col("server_seq").cast("bigint").alias("_ord"), *_SERVER_STATE
+        "pool_id", F.lit(0).alias("_kind"), F.col("server_seq").cast("bigint").alias("_sord"), *_SERVER_STATE
     )
     both = tsel.unionByName(ssel, allowMissingColumns=True)
     task_fields = [tasks.schema[c] for c in task_columns]
-    out_struct = T.StructType(task_fields + [T.StructField(c, T.StringType(), True) for c in outputs])
+    pos_field = [T.StructField(position, T.LongType(), True)] if position else []
+    out_struct = T.StructType(task_fields + pos_field + [T.StructField(c, T.StringType(), True) for c in outputs])
     out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType), True) for f in out_struct.fields])
-    staged = both.repartition("pool_id").sortWithinPartitions("pool_id", "_kind", "_ord")
-    return staged.mapInArrow(_placer(list(outputs.values()), task_columns, out_arrow, skip_copies), out_struct)
+    # Servers (kind 0) come first in server_seq order, then tasks in run order.
+    order_by = [F.col("pool_id"), F.col("_kind"), F.col("_sord")] + [
+        getattr(F.col(f"_k{i}"), d)() for i, (_, d) in enumerate(sort)
+    ]
+    staged = both.repartition("pool_id").sortWithinPartitions(*order_by)
+    placer = _placer(list(outputs.values()), task_columns, out_arrow, skip_copies, position is not None)
+    return staged.mapInArrow(placer, out_struct)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

@@ -57,8 +57,8 @@ def run_capacity_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> d
 
 
 def _run_allocation(spark, data_dir, out_dir, policy):
-    ordered = bl.backlog_order(q.backlog_table(spark, data_dir))
-    placed = allocate(ordered, q.room(spark, data_dir), policy, keep=["position"])
+    placed = allocate(q.pending_records(spark, data_dir), q.room(spark, data_dir), policy,
+                      skip_copies=True, position="position")
     path = _write(placed, f"{out_dir}/allocations_{policy}")
     placed = spark.read.parquet(path)
     out = {"allocations": path}

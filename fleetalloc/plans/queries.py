@@ -279,44 +279,50 @@ def allocate_least_loaded(spark, data_dir):
     return _placed(spark, data_dir, "least_loaded")
 
 
+PRIORITY_ORDER = [("priority", "desc_nulls_last"), ("seq", "desc_nulls_last")]
+DEADLINE_ORDER = [("deadline", "asc_nulls_last"), ("seq", "desc_nulls_last")]
+
+
 def _ranked_first(spark, data_dir, sort, policy, extra):
-    ranked = sort(backlog_table(spark, data_dir))
-    out = allocate(ranked, room(spark, data_dir), policy, order="position", keep=["position", extra])
+    """Placement in a ranked order: the placement's own per-pool sort does the
+    ranking and numbers the tasks, so the backlog is shuffled once."""
+    out = allocate(pending_records(spark, data_dir), room(spark, data_dir), policy, sort=sort,
+                   keep=[extra], skip_copies=True, position="position")
     return out.select("pool_id", "seq", "position", "task_id", "cpu_required", "memory_required", extra,
                       "server_id")
 
 
 def priority_first_best_fit(spark, data_dir):
-    return _ranked_first(spark, data_dir, bl.sort_by_priority, "best_fit", "priority")
+    return _ranked_first(spark, data_dir, PRIORITY_ORDER, "best_fit", "priority")
 
 
 def priority_first_least_loaded(spark, data_dir):
-    return _ranked_first(spark, data_dir, bl.sort_by_priority, "least_loaded", "priority")
+    return _ranked_first(spark, data_dir, PRIORITY_ORDER, "least_loaded", "priority")
 
 
 def deadline_first_best_fit(spark, data_dir):
-    return _ranked_first(spark, data_dir, bl.sort_by_deadline, "best_fit", "deadline")
+    return _ranked_first(spark, data_dir, DEADLINE_ORDER, "best_fit", "deadline")
 
 
 def deadline_first_least_loaded(spark, data_dir):
-    return _ranked_first(spark, data_dir, bl.sort_by_deadline, "least_loaded", "deadline")
+    return _ranked_first(spark, data_dir, DEADLINE_ORDER, "least_loaded", "deadline")
 
 
 def best_fit_audit(spark, data_dir):
     """The best-fit run's console line per decision, numbered in run order per pool.
 
-    The run order is the backlog order, so the position is computed on the
-    backlog and carried through placement.
+    The placement pass numbers the tasks as it takes them, so no ranking pass
+    is needed.
     """
-    ordered = bl.backlog_order(backlog_table(spark, data_dir))
-    out = audit_messages(allocate(ordered, room(spark, data_dir), "best_fit", keep=["position"]))
+    out = audit_messages(allocate(pending_records(spark, data_dir), room(spark, data_dir), "best_fit",
+                                  skip_copies=True, position="position"))
     return out.select("pool_id", "seq", "position", "task_id", "message")
 
 
 def least_loaded_results(spark, data_dir):
     """The least-loaded run's result pair per task, numbered in run order per pool."""
-    ordered = bl.backlog_order(backlog_table(spark, data_dir))
-    out = result_pairs(allocate(ordered, room(spark, data_dir), "least_loaded", keep=["position"]))
+    out = result_pairs(allocate(pending_records(spark, data_dir), room(spark, data_dir), "least_loaded",
+                                skip_copies=True, position="position"))
     return out.select("pool_id", "seq", "position", "task_id", "result")
 
 

@@ -195,3 +195,13 @@ def test_capacity_shortfall_matches_simulation(spark, data_root):
             n_placed, n_rej, cpu_rej, mem_rej)
         assert (r["cpu_free_after"], r["memory_free_after"]) == (c, m)
         assert r["cpu_short"] == max(cpu_rej - c, 0) and r["memory_short"] == max(mem_rej - m, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_positions_from_the_placement_pass_equal_the_rankings(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    pos = lambda df: {(r["pool_id"], r["seq"]): r["position"] for r in df.select("pool_id", "seq", "position").collect()}
+    assert pos(queries.priority_first_best_fit(spark, d)) == pos(queries.sort_by_priority(spark, d))
+    assert pos(queries.deadline_first_least_loaded(spark, d)) == pos(queries.sort_by_deadline(spark, d))
+    assert pos(queries.best_fit_audit(spark, d)) == pos(queries.task_listing(spark, d))
+    assert pos(queries.least_loaded_results(spark, d)) == pos(queries.task_listing(spark, d))
