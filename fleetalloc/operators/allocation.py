@@ -25,6 +25,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -46,11 +47,11 @@ ALLOCATION_COLUMNS = ["pool_id", "seq", "task_id", "cpu_required", "memory_requi
 _SERVER_STATE = ["server_id", "cpu_free", "memory_free", "cpu_used"]
 
 
-def _ints(batch: pa.RecordBatch, name: str) -> tuple[list, list]:
-    """Values (nulls as 0) and validity of an integer column, as Python lists."""
+def _np(batch: pa.RecordBatch, name: str) -> tuple:
+    """Values (nulls as 0) and validity of an integer column, as NumPy arrays."""
     col = batch.column(name)
-    values = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).tolist()
-    return values, col.is_valid().to_numpy(zero_copy_only=False).tolist()
+    values = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    return values, col.is_valid().to_numpy(zero_copy_only=False)
 
 
 def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa.Schema, skip_copies: bool = False,
@@ -71,54 +72,57 @@ def _placer(policies: Sequence[str], task_columns: Sequence[str], out_schema: pa
             n = batch.num_rows
             if n == 0:
                 continue
-            pools = batch.column("pool_id").to_numpy(zero_copy_only=False).tolist()
-            kinds = batch.column("_kind").to_numpy(zero_copy_only=False).tolist()
-            s_ids = batch.column("server_id").to_pylist()
-            cf, cf_ok = _ints(batch, "cpu_free")
-            mf, mf_ok = _ints(batch, "memory_free")
-            cu, _ = _ints(batch, "cpu_used")
-            tc, tc_ok = _ints(batch, "cpu_required")
-            tm, tm_ok = _ints(batch, "memory_required")
-            seqs = batch.column("seq").to_numpy(zero_copy_only=False).tolist() if skip_copies else None
+            pools = batch.column("pool_id").to_numpy(zero_copy_only=False)
+            kinds = batch.column("_kind").to_numpy(zero_copy_only=False)
+            seqs = batch.column("seq").to_numpy(zero_copy_only=False) if skip_copies else None
+            tc, tc_ok = _np(batch, "cpu_required")
+            tm, tm_ok = _np(batch, "memory_required")
+            # Runs of rows of one pool and one kind, in batch order.
+            cuts = np.flatnonzero((pools[1:] != pools[:-1]) | (kinds[1:] != kinds[:-1])) + 1
+            bounds = [0, *cuts.tolist(), n]
+            emit = np.zeros(n, dtype=bool)
             chosen: list = [[] for _ in policies]
-            emit: list = []
             positions: list = []
-            for i in range(n):
-                if pools[i] != pool:
-                    pool = pools[i]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                if pools[a] != pool:
+                    pool = pools[a]
                     fleets = None
                     last_seq = None
                     placed_in_pool = 0
                     ids, cpu_free, mem_free, cpu_used = [], [], [], []
-                if kinds[i] == 0:
-                    emit.append(False)
-                    # A server with unknown free capacity never fits: leave it out.
-                    if cf_ok[i] and mf_ok[i]:
+                if kinds[a] == 0:
+                    # Servers of the pool; one with unknown free capacity never fits.
+                    s_ids = batch.column("server_id").slice(a, b - a).to_pylist()
+                    cf, cf_ok = _np(batch.slice(a, b - a), "cpu_free")
+                    mf, mf_ok = _np(batch.slice(a, b - a), "memory_free")
+                    cu, _ = _np(batch.slice(a, b - a), "cpu_used")
+                    for i in np.flatnonzero(cf_ok & mf_ok).tolist():
                         ids.append(s_ids[i])
-                        cpu_free.append(cf[i])
-                        mem_free.append(mf[i])
-                        cpu_used.append(cu[i])
+                        cpu_free.append(int(cf[i]))
+                        mem_free.append(int(mf[i]))
+                        cpu_used.append(int(cu[i]))
                     fleets = None
                     continue
+                rows = np.arange(a, b)
                 if skip_copies:
                     # Copies of one record share pool and seq, so they arrive
                     # next to each other: place the first, drop the rest.
-                    if seqs[i] == last_seq:
-                        emit.append(False)
-                        continue
-                    last_seq = seqs[i]
-                emit.append(True)
-                placed_in_pool += 1
-                positions.append(placed_in_pool)
+                    seg = seqs[a:b]
+                    prev = np.concatenate(([last_seq if last_seq is not None else seg[0] - 1], seg[:-1]))
+                    rows = rows[seg != prev]
+                    last_seq = seg[-1]
+                emit[rows] = True
+                positions.extend(range(placed_in_pool + 1, placed_in_pool + 1 + len(rows)))
+                placed_in_pool += len(rows)
                 if fleets is None:
                     fleets = [Fleet(p, ids, cpu_free, mem_free, cpu_used) for p in policies]
-                ok = tc_ok[i] and tm_ok[i]
+                known = tc_ok[rows] & tm_ok[rows]
                 for k, fleet in enumerate(fleets):
-                    j = fleet.place(tc[i], tm[i]) if ok else -1
-                    chosen[k].append(fleet.ids[j] if j >= 0 else None)
+                    picks = fleet.place_run(tc[rows], tm[rows], known)
+                    chosen[k].extend(fleet.ids[j] if j >= 0 else None for j in picks)
             if not chosen[0]:
                 continue
-            tasks = batch.filter(pa.array(emit, type=pa.bool_()))
+            tasks = batch.filter(pa.array(emit))
             arrays = [tasks.column(c) for c in task_columns]
             if with_position:
                 arrays.append(pa.array(positions, type=pa.int64()))

@@ -118,6 +118,43 @@ class Fleet:
                 best, best_score = i, score[i]
         return best
 
+    def place_run(self, cpu, mem, known) -> list:
+        """Place a run of tasks in order; returns each task's server index or -1.
+
+        ``cpu``, ``mem`` are int64 arrays and ``known`` says which demands are
+        non-null.  Tasks go one by one through ``place``.  Rejected tasks leave
+        the fleet unchanged, so after a streak of rejections on a small fleet a
+        vectorised test over a window of tasks finds the next task that fits
+        any server and skips the rejected ones before it in one step.  An
+        oversubscribed pool, where most tasks are rejected, is then walked at
+        array speed, with exactly the result of the task-by-task loop.
+        """
+        n = len(cpu)
+        out = [-1] * n
+        if not self.ids:
+            return out
+        cl, ml, kl = cpu.tolist(), mem.tolist(), known.tolist()
+        k, streak, width = 0, 0, 64
+        while k < n:
+            if not self._small or streak < 32:
+                j = self.place(cl[k], ml[k]) if kl[k] else -1
+                out[k] = j
+                streak = streak + 1 if j < 0 else 0
+                k += 1
+                continue
+            e = min(n, k + width)
+            cf = np.asarray(self.cpu_free, dtype=np.int64)
+            mf = np.asarray(self.mem_free, dtype=np.int64)
+            fits = ((cf[None, :] >= cpu[k:e, None]) & (mf[None, :] >= mem[k:e, None])).any(axis=1) & known[k:e]
+            hit = np.flatnonzero(fits)
+            if hit.size == 0:
+                k, width = e, min(width * 2, 4096)
+                continue
+            t = k + int(hit[0])
+            out[t] = self.place(cl[t], ml[t])
+            k, streak, width = t + 1, 0, 64
+        return out
+
     def state(self) -> tuple[list, list, list, list]:
         return (list(self.ids), list(self.cpu_free), list(self.mem_free), list(self.cpu_used))
 
