@@ -33,22 +33,27 @@ from fleetalloc.sources.tables import read_input
 # ---------------------------------------------------------------- inputs
 
 def backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending backlog, lazily: records with a pool, one row per distinct seq."""
     return bl.ingest_tasks(read_input(spark, data_dir, "task_records"))[0]
 
 
 def inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw server inventory with its declared schema."""
     return read_input(spark, data_dir, "server_inventory")
 
 
 def room(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headroom table, lazily."""
     return cap.headroom(inventory(spark, data_dir))
 
 
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision log with its declared schema."""
     return read_input(spark, data_dir, "decisions")
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving tasks with a pool, one row per distinct arrival_seq."""
     return bl.clean_arrivals(read_input(spark, data_dir, "task_arrivals"))
 
 
@@ -57,14 +62,17 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 # shuffle behind it run once per job instead of once per branch.
 
 def backlog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog written once for this job and read back."""
     return stage(backlog(spark, data_dir), "backlog")
 
 
 def room_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headroom written once for this job and read back."""
     return stage(room(spark, data_dir), "headroom")
 
 
 def arrivals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean arrivals written once for this job and read back."""
     return stage(arrivals(spark, data_dir), "arrivals")
 
 
@@ -103,74 +111,91 @@ def envelope_priority_sort(spark, data_dir):
 # ---------------------------------------------------------------- projections
 
 def submissions_parse(spark, data_dir):
+    """Submissions with the leading integer of the priority text, else null."""
     return sub.parse_submissions(read_input(spark, data_dir, "submissions"))
 
 
 def submission_intake(spark, data_dir):
+    """Parsed and labelled submissions, numbered in entry order per batch."""
     return sub.intake(read_input(spark, data_dir, "submissions"))
 
 
 def submission_priority_listing(spark, data_dir):
+    """Each batch ranked by parsed priority, highest first, ties latest first, labelled."""
     return sub.priority_listing(read_input(spark, data_dir, "submissions"))
 
 
 def task_listing(spark, data_dir):
+    """Backlog rows labelled '<id> - Priority: <p>', numbered in backlog order per pool."""
     return bl.task_listing(backlog_table(spark, data_dir))
 
 
 def allocation_report(spark, data_dir):
+    """One audit row per logged decision with its result and message texts."""
     return led.allocation_report(decisions(spark, data_dir))
 
 
 # ---------------------------------------------------------------- usage and headroom
 
 def server_cpu_usage(spark, data_dir):
+    """Per server: running task count and CPU in use, idle servers at 0."""
     return cap.server_usage(inventory(spark, data_dir)).select("pool_id", "server_id", "n_tasks", "cpu_used")
 
 
 def server_memory_usage(spark, data_dir):
+    """Per server: running task count and memory in use, idle servers at 0."""
     return cap.server_usage(inventory(spark, data_dir)).select("pool_id", "server_id", "n_tasks", "memory_used")
 
 
 def idle_servers(spark, data_dir):
+    """Servers that run no task."""
     return cap.idle_servers(inventory(spark, data_dir))
 
 
 def overcommitted_servers(spark, data_dir):
+    """Servers with negative free CPU or memory."""
     return cap.overcommitted_servers(room(spark, data_dir))
 
 
 def least_loaded_server(spark, data_dir):
+    """Per pool the server with the least absolute CPU in use."""
     return cap.least_loaded_server(room(spark, data_dir))
 
 
 def pool_balance(spark, data_dir):
+    """Per pool pending demand against fleet capacity, use and headroom."""
     return cap.pool_balance(backlog(spark, data_dir), room(spark, data_dir))
 
 
 # ---------------------------------------------------------------- matching on the snapshot
 
 def can_allocate(spark, data_dir):
+    """Whether each logged placement still fits its server on the current headroom."""
     return mt.can_allocate(decisions(spark, data_dir), room(spark, data_dir))
 
 
 def available_servers(spark, data_dir):
+    """Every (task, server) pair of one pool where the task fits now."""
     return mt.available_servers(backlog(spark, data_dir), room(spark, data_dir))
 
 
 def unplaceable_tasks(spark, data_dir):
+    """Backlog tasks that fit no server of their pool now."""
     return mt.unplaceable_tasks(backlog_table(spark, data_dir), room(spark, data_dir))
 
 
 def best_fit_candidate(spark, data_dir):
+    """Per task the fitting server left with the least CPU, on the unchanged snapshot."""
     return mt.best_fit_candidate(backlog_table(spark, data_dir), room(spark, data_dir))
 
 
 def least_loaded_candidate(spark, data_dir):
+    """Per task the fitting server with the least CPU in use, on the unchanged snapshot."""
     return mt.least_loaded_candidate(backlog_table(spark, data_dir), room(spark, data_dir))
 
 
 def feasible_server_counts(spark, data_dir):
+    """Per task the number of servers it fits and of servers in its pool."""
     return mt.feasible_server_counts(backlog_table(spark, data_dir), room_table(spark, data_dir))
 
 
@@ -193,65 +218,78 @@ def deadline_best_fit_recommendations(spark, data_dir):
 # ---------------------------------------------------------------- ordering
 
 def sort_by_priority(spark, data_dir):
+    """Position per pool by priority, highest first, ties latest first."""
     return bl.sort_by_priority(backlog_table(spark, data_dir)).select(
         "pool_id", "seq", "task_id", "priority", "position")
 
 
 def sort_by_deadline(spark, data_dir):
+    """Position per pool by deadline, earliest first, ties latest first."""
     return bl.sort_by_deadline(backlog_table(spark, data_dir)).select(
         "pool_id", "seq", "task_id", "deadline", "position")
 
 
 def deadline_then_priority_order(spark, data_dir):
+    """The deadline order followed by the priority order, as chaining the two sorts gives."""
     return bl.deadline_then_priority(backlog_table(spark, data_dir)).select(
         "pool_id", "seq", "task_id", "priority", "deadline", "position")
 
 
 def global_priority_rank(spark, data_dir):
+    """One priority order over the whole backlog."""
     return bl.sort_by_priority(backlog_table(spark, data_dir), group=()).select(
         "pool_id", "seq", "task_id", "priority", "position")
 
 
 def global_deadline_rank(spark, data_dir):
+    """One deadline order over the whole backlog."""
     return bl.sort_by_deadline(backlog_table(spark, data_dir), group=()).select(
         "pool_id", "seq", "task_id", "deadline", "position")
 
 
 def _merge(spark, data_dir, key, direction):
+    """Backlog and arrivals merged into one order of ``key`` per pool."""
     left = backlog_table(spark, data_dir).select("pool_id", F.col("seq").alias("id"), "task_id", key)
     right = arrivals_table(spark, data_dir).select("pool_id", F.col("arrival_seq").alias("id"), "task_id", key)
     return bl.merge_ranked(left, right, key, direction)
 
 
 def merge_by_priority(spark, data_dir):
+    """Backlog and arrivals in one priority order per pool, arrivals first on ties."""
     return _merge(spark, data_dir, "priority", "desc_nulls_last")
 
 
 def merge_by_deadline(spark, data_dir):
+    """Backlog and arrivals in one deadline order per pool, arrivals first on ties."""
     return _merge(spark, data_dir, "deadline", "asc_nulls_last")
 
 
 def tasks_append(spark, data_dir):
+    """The backlog plus arrivals numbered after each pool's last seq."""
     return bl.append_tasks(backlog_table(spark, data_dir), arrivals_table(spark, data_dir))
 
 
 def repeated_task_ids(spark, data_dir):
+    """Task ids found in two or more rows of one pool's backlog."""
     return bl.repeated_task_ids(backlog(spark, data_dir))
 
 
 # ---------------------------------------------------------------- ledger and decision log
 
 def assign_tasks(spark, data_dir):
+    """The running-task ledger plus the accepted logged decisions."""
     ledger = stage(cap.unnest_servers(inventory(spark, data_dir))[1], "ledger")
     return led.assign_tasks(ledger, decisions(spark, data_dir))
 
 
 def inventory_update(spark, data_dir):
+    """The nested inventory with accepted decisions appended to each server's list."""
     unique = stage(cap.unique_servers(inventory(spark, data_dir)), "inventory")
     return led.inventory_update(unique, decisions(spark, data_dir))
 
 
 def allocation_map(spark, data_dir):
+    """The latest logged decision per pool and task id."""
     return led.allocation_map(decisions(spark, data_dir))
 
 
@@ -267,15 +305,18 @@ def pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _placed(spark, data_dir, policy, r=None, keep=()):
+    """One placement run in backlog order over the task records."""
     return allocate(pending_records(spark, data_dir), r if r is not None else room(spark, data_dir), policy,
                     keep=keep, skip_copies=True)
 
 
 def allocate_best_fit(spark, data_dir):
+    """Each pool's backlog packed onto the tightest fitting servers, in backlog order."""
     return _placed(spark, data_dir, "best_fit")
 
 
 def allocate_least_loaded(spark, data_dir):
+    """Each pool's backlog spread onto the least loaded fitting servers, in backlog order."""
     return _placed(spark, data_dir, "least_loaded")
 
 
@@ -293,18 +334,22 @@ def _ranked_first(spark, data_dir, sort, policy, extra):
 
 
 def priority_first_best_fit(spark, data_dir):
+    """Best-fit placement in priority order."""
     return _ranked_first(spark, data_dir, PRIORITY_ORDER, "best_fit", "priority")
 
 
 def priority_first_least_loaded(spark, data_dir):
+    """Least-loaded placement in priority order."""
     return _ranked_first(spark, data_dir, PRIORITY_ORDER, "least_loaded", "priority")
 
 
 def deadline_first_best_fit(spark, data_dir):
+    """Best-fit placement in deadline order."""
     return _ranked_first(spark, data_dir, DEADLINE_ORDER, "best_fit", "deadline")
 
 
 def deadline_first_least_loaded(spark, data_dir):
+    """Least-loaded placement in deadline order."""
     return _ranked_first(spark, data_dir, DEADLINE_ORDER, "least_loaded", "deadline")
 
 
@@ -327,11 +372,13 @@ def least_loaded_results(spark, data_dir):
 
 
 def best_fit_allocation_map(spark, data_dir):
+    """The best-fit run's result map: per pool and task id, the outcome of its last copy."""
     out = _placed(spark, data_dir, "best_fit")
     return led.latest_outcome(out).select("pool_id", "task_id", "server_id")
 
 
 def allocation_map_upsert(spark, data_dir):
+    """The decision log's result map with a new best-fit run merged in by (pool_id, task_id)."""
     old = led.allocation_map(decisions(spark, data_dir))
     run = led.latest_outcome(_placed(spark, data_dir, "best_fit"))
     return led.allocation_map_upsert(old, run)
@@ -370,11 +417,13 @@ def headroom_after(r: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def headroom_after_best_fit(spark, data_dir):
+    """Each server's load and headroom once the best-fit run's placed tasks are added."""
     r = room_table(spark, data_dir)
     return headroom_after(r, _placed(spark, data_dir, "best_fit", r))
 
 
 def headroom_after_least_loaded(spark, data_dir):
+    """Each server's load and headroom once the least-loaded run's placed tasks are added."""
     r = room_table(spark, data_dir)
     return headroom_after(r, _placed(spark, data_dir, "least_loaded", r))
 
@@ -432,10 +481,12 @@ def incremental(spark: SparkSession, data_dir: str, policy: str, work_dir: str |
 
 
 def incremental_best_fit(spark, data_dir):
+    """Best fit for the backlog, committed, then for the arrivals against what is left."""
     return incremental(spark, data_dir, "best_fit")
 
 
 def incremental_least_loaded(spark, data_dir):
+    """Least loaded for the backlog, committed, then for the arrivals against what is left."""
     return incremental(spark, data_dir, "least_loaded")
 
 
