@@ -58,3 +58,20 @@ def test_any_job_can_be_written(spark, data_root, out):
     assert "priority_first_best_fit" in jobs.QUERY_JOBS and "deadline_first_least_loaded" in jobs.QUERY_JOBS
     path = jobs.run_query(spark, d, out, "deadline_first_best_fit")["deadline_first_best_fit"]
     assert rows_of_spark(spark.read.parquet(path)) == rows_of_spark(queries.deadline_first_best_fit(spark, d))
+
+
+def test_command_line_runner(data_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    done = subprocess.run(
+        [sys.executable, "-m", "fleetalloc.plans.jobs", "tasks_ingest", f"{data_root}/odd", str(tmp_path / "out")],
+        env=env, cwd=str(tmp_path), capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    written = dict(line.split("\t") for line in done.stdout.strip().splitlines())
+    assert set(written) == {"tasks", "quarantine"}
+    assert all(os.path.isdir(p) for p in written.values())
