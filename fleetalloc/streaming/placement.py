@@ -73,11 +73,11 @@ class FleetPlacement(StatefulProcessor):
         else:
             ids, cf, mf, cu = [], [], [], []
         fleet = Fleet(self.policy, ids, cf, mf, cu)
-        chosen = []
-        for c, m, c_ok, m_ok in zip(batch["cpu_value"].tolist(), batch["memory_value"].tolist(),
-                                    batch["cpu_known"].tolist(), batch["memory_known"].tolist()):
-            j = fleet.place(int(c), int(m)) if (c_ok and m_ok) else -1
-            chosen.append(fleet.ids[j] if j >= 0 else None)
+        picks = fleet.place_run(
+            batch["cpu_value"].to_numpy(dtype="int64"), batch["memory_value"].to_numpy(dtype="int64"),
+            (batch["cpu_known"] & batch["memory_known"]).to_numpy(dtype=bool),
+        )
+        chosen = [fleet.ids[j] if j >= 0 else None for j in picks]
         self.fleet.update(fleet.state())
         yield pd.DataFrame({
             "pool_id": batch["pool_id"].astype("int64"),
