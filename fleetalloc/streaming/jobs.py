@@ -116,9 +116,9 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
 
     Accepted decisions naming a server of their pool are summed per server in
     a streaming aggregation (checkpointed state, one row per server).  Each
-    micro-batch writes the totals it changed under its own batch id, so a
-    replay overwrites rather than double counts, and then rewrites the
-    current headroom table: the inventory snapshot plus the latest totals.
+    micro-batch writes a new version of the headroom table under its own
+    batch id, so a replay overwrites rather than double counts; the newest
+    complete version is the current headroom.
     """
     # The fleet's keys and snapshot are written once when the stream starts;
     # every micro-batch reads these small tables instead of the inventory.
@@ -132,34 +132,56 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
              F.coalesce(F.sum("cpu_required"), F.lit(0).cast("bigint")).alias("added_cpu"),
              F.coalesce(F.sum("memory_required"), F.lit(0).cast("bigint")).alias("added_memory"))
     )
-    totals_dir = f"{work}/totals"
-    current = f"{work}/headroom"
+    versions = f"{work}/headroom"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
-        _headroom_with(snapshot, spark.read.parquet(totals_dir)).write.mode("overwrite").parquet(current)
+        # Update mode hands over the running totals of the servers this batch
+        # touched.  The new version is the previous one with those servers'
+        # rows recomputed from the snapshot, so a batch costs one fleet-sized
+        # table however long the stream has run, and a replayed batch rewrites
+        # its own version.
+        previous = _latest_version(spark, versions, before=batch_id)
+        base = snapshot if previous is None else spark.read.parquet(previous)
+        updated = _headroom_with(snapshot.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"]),
+                                 batch)
+        kept = base.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"], "left_anti")
+        kept.unionByName(updated).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
 
     q = (
         totals.writeStream.outputMode("update").foreachBatch(write_batch)
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(current)
-    except Exception:
-        # No decision arrived: the headroom is the snapshot.
-        return snapshot
+    current = _latest_version(spark, versions)
+    # No decision arrived: the headroom is the snapshot.
+    return snapshot if current is None else spark.read.parquet(current)
+
+
+def _latest_version(spark: SparkSession, versions: str, before: int | None = None) -> str | None:
+    """Path of the newest ``batch_id=N`` folder below ``versions`` (with N < ``before``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(versions)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if before is None or n < before:
+                ids.append(n)
+    return f"{versions}/batch_id={max(ids)}" if ids else None
 
 
 def _headroom_with(snapshot: DataFrame, totals: DataFrame) -> DataFrame:
-    latest = totals.groupBy("pool_id", "server_id").agg(
-        F.max_by(F.struct("added_tasks", "added_cpu", "added_memory"), "batch_id").alias("t")
-    )
-    j = snapshot.join(latest, on=["pool_id", "server_id"], how="left")
+    """Snapshot rows plus each server's running totals of added tasks."""
+    j = snapshot.join(totals.select("pool_id", "server_id", "added_tasks", "added_cpu", "added_memory"),
+                      on=["pool_id", "server_id"], how="left")
     z = F.lit(0).cast("bigint")
-    n = F.col("n_tasks") + F.coalesce("t.added_tasks", z)
-    cu = F.col("cpu_used") + F.coalesce("t.added_cpu", z)
-    mu = F.col("memory_used") + F.coalesce("t.added_memory", z)
+    n = F.col("n_tasks") + F.coalesce("added_tasks", z)
+    cu = F.col("cpu_used") + F.coalesce("added_cpu", z)
+    mu = F.col("memory_used") + F.coalesce("added_memory", z)
     return j.select(
         *cap.SERVER_COLUMNS, n.alias("n_tasks"), cu.alias("cpu_used"), mu.alias("memory_used"),
         (F.col("cpu_capacity") - cu).alias("cpu_free"), (F.col("memory_capacity") - mu).alias("memory_free"),
