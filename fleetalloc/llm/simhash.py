@@ -9,12 +9,14 @@ distances in it exceed the radius.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from fleetalloc.llm.components import components
 from fleetalloc.llm.text import join_result
 from fleetalloc.session import stage
 
+# The code that runs in tasks ships with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BITS = 64
 LANES = 64
 # Fingerprints of one bucket that one row compares with the whole bucket, so that a hot bucket is shared out.
