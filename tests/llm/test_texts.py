@@ -172,7 +172,8 @@ def test_pages_give_declaration_and_address(spark):
 # Credentials; all of them are made up for the test.
 
 def _made_up_key(seed, head="AKIA"):
-    return head + "".join(random.Random(seed).choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
+    draw = random.Random(seed)
+    return head + "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
 
 
 def _spans(text):
