@@ -123,9 +123,10 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50, ma
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The documents that the rules keep, with their columns unchanged."""
     host = limits.get("host", "source")
-    good = (quality_rules(docs, **limits).filter("kept")
-            .select(F.col("doc_id").alias("id"), F.col("own_digest").alias("digest"), F.col("own_host").alias("host"))
-            .distinct())
+    # Filtering after the grouping keeps Spark from moving the measures into a filter, which would take them once per use.
+    good = (quality_rules(docs, **limits)
+            .groupBy(F.col("doc_id").alias("id"), F.col("own_digest").alias("digest"), F.col("own_host").alias("host"))
+            .agg(F.bool_and("kept").alias("kept")).filter("kept"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_digest"))
     same = (F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("row_digest") == F.col("digest"))
             & F.col(f"row.{host}").eqNullSafe(F.col("host")))
