@@ -29,6 +29,11 @@ def _array_sum(field: str):
     )
 
 
+def _count_tasks():
+    """Length of the task list, 0 for a null one whatever ``size`` makes of null in this session."""
+    return F.when(F.col("tasks").isNull(), 0).otherwise(F.size("tasks")).cast("bigint")
+
+
 def unique_servers(inventory: DataFrame) -> DataFrame:
     """One inventory row per ``server_id``; rows sharing an id are copies."""
     return inventory.dropDuplicates(["server_id"])
@@ -41,7 +46,7 @@ def server_usage(inventory: DataFrame) -> DataFrame:
     """
     per_row = inventory.select(
         *SERVER_COLUMNS,
-        F.coalesce(F.size("tasks"), _zero()).cast("bigint").alias("n_tasks"),
+        _count_tasks().alias("n_tasks"),
         _array_sum("cpu_required").alias("cpu_used"),
         _array_sum("memory_required").alias("memory_used"),
     )
@@ -107,7 +112,7 @@ def unnest_servers(inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def idle_servers(inventory: DataFrame) -> DataFrame:
     """Servers whose task list is null or empty."""
-    return unique_servers(inventory).where(F.coalesce(F.size("tasks"), _zero()) == 0).select(*SERVER_COLUMNS)
+    return inventory.where(_count_tasks() == 0).select(*SERVER_COLUMNS).dropDuplicates(["server_id"])
 
 
 def overcommitted_servers(room: DataFrame) -> DataFrame:

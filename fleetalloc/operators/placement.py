@@ -123,7 +123,7 @@ class Fleet:
 
         ``cpu``, ``mem`` are int64 arrays and ``known`` says which demands are
         non-null.  Tasks go one by one through ``place``.  Rejected tasks leave
-        the fleet unchanged, so after a streak of rejections on a small fleet a
+        the fleet unchanged, so after a streak of rejections a
         vectorised test over a window of tasks finds the next task that fits
         any server and skips the rejected ones before it in one step.  An
         oversubscribed pool, where most tasks are rejected, is then walked at
@@ -134,25 +134,30 @@ class Fleet:
         if not self.ids:
             return out
         cl, ml, kl = cpu.tolist(), mem.tolist(), known.tolist()
-        k, streak, width = 0, 0, 64
+        k, streak, width, indexed = 0, 0, 64, False
         while k < n:
-            if not self._small or streak < 32:
+            if streak < 32:
                 j = self.place(cl[k], ml[k]) if kl[k] else -1
                 out[k] = j
-                streak = streak + 1 if j < 0 else 0
+                streak, indexed = (streak + 1, indexed) if j < 0 else (0, False)
                 k += 1
                 continue
             e = min(n, k + width)
-            cf = np.asarray(self.cpu_free, dtype=np.int64)
-            mf = np.asarray(self.mem_free, dtype=np.int64)
-            fits = ((cf[None, :] >= cpu[k:e, None]) & (mf[None, :] >= mem[k:e, None])).any(axis=1) & known[k:e]
+            if not indexed:
+                # Servers by free CPU, with the most memory free on any server from there on.
+                cf, mf = np.asarray(self.cpu_free, dtype=np.int64), np.asarray(self.mem_free, dtype=np.int64)
+                by_cpu = np.argsort(cf)
+                cf, most = cf[by_cpu], np.maximum.accumulate(mf[by_cpu][::-1])[::-1]
+                indexed = True
+            first = np.searchsorted(cf, cpu[k:e])
+            fits = (first < len(cf)) & (most[np.minimum(first, len(cf) - 1)] >= mem[k:e]) & known[k:e]
             hit = np.flatnonzero(fits)
             if hit.size == 0:
                 k, width = e, min(width * 2, 4096)
                 continue
             t = k + int(hit[0])
             out[t] = self.place(cl[t], ml[t])
-            k, streak, width = t + 1, 0, 64
+            k, streak, width, indexed = t + 1, 0, 64, False
         return out
 
     def state(self) -> tuple[list, list, list, list]:

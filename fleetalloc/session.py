@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Envelope items may repeat a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -59,3 +61,20 @@ def stage(df: DataFrame, name: str, base: str | None = None) -> DataFrame:
     path = new_work_dir(spark, name, base)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables directly below ``folder`` that were written to the end."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = path_of(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in files.listStatus(path) if files.exists(path_of(s.getPath(), "_SUCCESS")))
+
+
+def stage_once(df: DataFrame, name: str, base: str) -> DataFrame:
+    """Like ``stage``, but a job that starts again with the same ``base`` reads what its first start wrote."""
+    spark = df.sparkSession
+    written = complete_tables(spark, f"{base}/{name}")
+    return spark.read.parquet(f"{base}/{name}/{written[0]}") if written else stage(df, "table", f"{base}/{name}")

@@ -30,12 +30,17 @@ def write_batches(submissions: DataFrame) -> DataFrame:
     return items.select("batch_id", envelope_json(F.transform("_i", lambda e: e["j"])).alias("json"))
 
 
-def _items(body: Column) -> tuple[Column, Column]:
-    """(parsed body, tasks array of variants or null when the body is not an envelope)."""
-    v = F.try_parse_json(body)
-    tasks = F.try_variant_get(v, "$.tasks", "array<variant>")
-    is_array = F.schema_of_variant(F.variant_get(v, "$.tasks", "variant")).startswith("ARRAY")
-    return v, F.when(is_array, tasks)
+def _items(body: Column) -> Column:
+    """The tasks array as variants, or null when the body is not an envelope.
+
+    The body becomes a field of a larger object whose last field is read too:
+    text after the body, or a body that is cut short, makes that object invalid.
+    A body that would add fields to that object is no single element of an array.
+    Unlike a variant of the whole body, this has no size limit.
+    """
+    whole = F.from_json(F.concat(F.lit('{"b":'), body, F.lit(',"e":1}')), "b struct<tasks: array<variant>>, e int")
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit(",1]"))) == 2
+    return F.when(single & (whole["e"] == 1), whole["b"]["tasks"])
 
 
 def _item_fields(item: Column) -> tuple[Column, Column]:
@@ -53,7 +58,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     ``tasks`` array.
     """
     unique = envelopes.dropDuplicates(["batch_id"])
-    _, tasks = _items(F.col("body"))
+    tasks = _items(F.col("body"))
 
     def item(x):
         task_id, priority = _item_fields(x)

@@ -38,5 +38,10 @@ def stream_input(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name`` stored as ``<name>.parquet`` in ``data_dir``."""
+    """Streaming read of table ``name`` stored as ``<name>.parquet`` in ``data_dir``, one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return stream_input(spark, path, name, max_files_per_trigger)
     return stream_input(spark, data_dir, name, max_files_per_trigger, file_glob=f"{name}.parquet")

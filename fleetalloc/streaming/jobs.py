@@ -15,23 +15,17 @@ instead.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetalloc.operators import backlog as bl
 from fleetalloc.operators import capacity as cap
+from fleetalloc.operators.ranking import rank_within
 from fleetalloc.operators.submissions import stream_intake
-from fleetalloc.session import new_work_dir, stage
+from fleetalloc.session import complete_tables, new_work_dir, stage_once
 from fleetalloc.sources.tables import read_input, stream_table
 from fleetalloc.streaming.placement import placement_stream
 
-# The per-pool numbering function runs on executors; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def run(query_df: DataFrame, sink: str, checkpoint: str) -> None:
     """Append ``query_df`` to the Parquet table at ``sink`` until the input is drained."""
@@ -62,51 +56,47 @@ def submission_stream(spark: SparkSession, stream: DataFrame, work: str) -> Data
 
 # ---------------------------------------------------------------- appends
 
-APPENDED = (
-    "pool_id bigint, seq bigint, arrival_seq bigint, task_id string, cpu_required bigint, "
-    "memory_required bigint, priority bigint, deadline timestamp_ntz, status string"
-)
-
-
-def _number_arrivals(key, pdfs, state):
-    """Per pool: continue the pool's seq from what earlier micro-batches used."""
-    import pandas as pd
-
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("arrival_seq").reset_index(drop=True)
-    if state.exists:
-        (last,) = state.get
-    else:
-        base = batch["last_backlog_seq"].iloc[0]
-        last = -1 if pd.isna(base) else int(base)
-    seqs = [last + i for i in range(1, len(batch) + 1)]
-    state.update((seqs[-1],))
-    out = batch.drop(columns=["last_backlog_seq"]).assign(seq=seqs, status="pending")
-    yield out[["pool_id", "seq", "arrival_seq", "task_id", "cpu_required", "memory_required",
-               "priority", "deadline", "status"]]
+APPENDED_COLUMNS = ["pool_id", "seq", "arrival_seq", "task_id", "cpu_required", "memory_required",
+                    "priority", "deadline", "status"]
 
 
 def tasks_append_stream(spark: SparkSession, backlog: DataFrame, stream: DataFrame, work: str) -> DataFrame:
     """Append arrivals to the backlog as they stream in.
 
-    Each pool's last used ``seq`` is checkpointed state, seeded from the
-    backlog's largest ``seq`` by a stream-static join with a per-pool table;
-    arrivals without a pool are dropped and an ``arrival_seq`` seen again is
-    ignored.  The backlog is written once as the base of the table; the
-    stream appends next to it.
+    Arrivals without a pool are dropped and an ``arrival_seq`` seen again is
+    ignored.  Each micro-batch numbers its arrivals after the last ``seq`` of
+    their pool and writes them, and the pools' new last ``seq``, under its own
+    batch id, so a replayed batch rewrites its rows.  The backlog and its last
+    ``seq`` are written when the stream first starts; a later start with the
+    same work folder goes on from there, whatever the backlog holds by then.
     """
-    # The per-pool last seq is written once when the stream starts, so micro-
-    # batches join a small table instead of re-aggregating the backlog.
-    last = stage(backlog.groupBy("pool_id").agg(F.max("seq").alias("last_backlog_seq")), "last-seq", work)
+    base = stage_once(backlog.withColumn("arrival_seq", F.lit(None).cast("bigint")).select(APPENDED_COLUMNS), "backlog", work)
+    first = stage_once(base.groupBy("pool_id").agg(F.max("seq").alias("last_seq")), "backlog-seq", work)
     clean = stream.where(F.col("pool_id").isNotNull()).dropDuplicates(["arrival_seq"]).drop("arrived_at")
-    numbered = clean.join(last, on="pool_id", how="left").groupBy("pool_id").applyInPandasWithState(
-        _number_arrivals, APPENDED, "last_seq bigint", "append", GroupStateTimeout.NoTimeout,
+    appended, last_seqs = f"{work}/appended", f"{work}/last-seq"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        previous = _latest_version(spark, last_seqs, before=batch_id)
+        last = first if previous is None else spark.read.parquet(previous)
+        numbered = rank_within(batch, ["pool_id"], [], "arrival_seq").join(last, "pool_id", "left")
+        (numbered.withColumn("seq", F.coalesce("last_seq", F.lit(-1)) + F.col("position")).withColumn("status", F.lit("pending"))
+         .select(APPENDED_COLUMNS).write.mode("overwrite").parquet(f"{appended}/batch_id={batch_id}"))
+        counts = batch.groupBy("pool_id").agg(F.count(F.lit(1)).alias("added"))
+        (last.join(counts, "pool_id", "full_outer")
+         .select("pool_id", (F.coalesce("last_seq", F.lit(-1)) + F.coalesce("added", F.lit(0))).alias("last_seq"))
+         .write.mode("overwrite").parquet(f"{last_seqs}/batch_id={batch_id}"))
+        batch.unpersist()
+
+    q = (
+        clean.writeStream.outputMode("append").foreachBatch(write_batch)
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
-    base = f"{work}/backlog"
-    (backlog.select("pool_id", "seq", F.lit(None).cast("bigint").alias("arrival_seq"), "task_id",
-                    "cpu_required", "memory_required", "priority", "deadline", "status")
-     .write.mode("overwrite").parquet(base))
-    run(numbered, f"{work}/appended", f"{work}/checkpoint")
-    return spark.read.parquet(base).unionByName(spark.read.parquet(f"{work}/appended"))
+    q.awaitTermination()
+    batches = complete_tables(spark, appended)
+    if not batches:
+        return base
+    return base.unionByName(spark.read.parquet(*[f"{appended}/{b}" for b in batches]).select(APPENDED_COLUMNS))
 
 
 # ---------------------------------------------------------------- headroom from decisions
@@ -122,7 +112,7 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
     """
     # The fleet's keys and snapshot are written once when the stream starts;
     # every micro-batch reads these small tables instead of the inventory.
-    snapshot = stage(cap.headroom(inventory), "snapshot", work)
+    snapshot = stage_once(cap.headroom(inventory), "snapshot", work)
     servers = snapshot.select("pool_id", "server_id")
     totals = (
         stream.where(F.col("server_id").isNotNull())
@@ -140,12 +130,15 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
         # rows recomputed from the snapshot, so a batch costs one fleet-sized
         # table however long the stream has run, and a replayed batch rewrites
         # its own version.
+        batch.persist()
         previous = _latest_version(spark, versions, before=batch_id)
         base = snapshot if previous is None else spark.read.parquet(previous)
         updated = _headroom_with(snapshot.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"]),
                                  batch)
         kept = base.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"], "left_anti")
-        kept.unionByName(updated).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+        (kept.unionByName(updated).select(cap.HEADROOM_COLUMNS)
+         .write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}"))
+        batch.unpersist()
 
     q = (
         totals.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -158,19 +151,9 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
 
 
 def _latest_version(spark: SparkSession, versions: str, before: int | None = None) -> str | None:
-    """Path of the newest ``batch_id=N`` folder below ``versions`` (with N < ``before``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(versions)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if before is None or n < before:
-                ids.append(n)
+    """Path of the newest complete ``batch_id=N`` folder below ``versions`` (with N < ``before``)."""
+    ids = [int(name.removeprefix("batch_id=")) for name in complete_tables(spark, versions)]
+    ids = [i for i in ids if before is None or i < before]
     return f"{versions}/batch_id={max(ids)}" if ids else None
 
 

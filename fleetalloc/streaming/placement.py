@@ -83,8 +83,8 @@ class FleetPlacement(StatefulProcessor):
             "pool_id": batch["pool_id"].astype("int64"),
             "seq": batch["seq"].astype("int64"),
             "task_id": batch["task_id"],
-            "cpu_required": batch["cpu_value"].where(batch["cpu_known"]).astype("Int64"),
-            "memory_required": batch["memory_value"].where(batch["memory_known"]).astype("Int64"),
+            "cpu_required": batch["cpu_value"].astype("Int64").where(batch["cpu_known"]),
+            "memory_required": batch["memory_value"].astype("Int64").where(batch["memory_known"]),
             "arrived_at": batch["arrived_at"],
             "server_id": pd.Series(chosen, dtype="object"),
         })
