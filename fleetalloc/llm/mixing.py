@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetalloc.llm.text import WORD, plain
+from fleetalloc.session import stage
 
 SLICES = 4096
 
@@ -74,6 +75,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
         # The exponential key on a scale from 0 to 1, which keeps the order.
         (1 - F.exp(F.log(uniform) / quality_weight(plain("text")))).alias("key"),
     ).withColumn("slice", F.floor(F.col("key") * SLICES))
+    # Read three times below; the texts are read once.
+    sized = stage(sized, "document-sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most_epochs)
     before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
