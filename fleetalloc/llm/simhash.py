@@ -29,8 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITS = 64
 LANES = 64
-# Fingerprints of one bucket that one row compares with the whole bucket, so that a hot bucket is shared out.
-QUERIES = 2048
+# Fingerprints of one bucket that are held together.  Larger buckets are cut into parts of about this size,
+# and every two parts are compared on their own, so that no task holds a hot bucket.
+PART = 8192
 # Pairs of a fingerprint and a block that are compared in one step; bounds the memory of a task.
 STEP = 1 << 16
 
@@ -110,73 +111,89 @@ def planes(buckets: list[np.ndarray], sizes: list[int]) -> np.ndarray:
         for bit in range(BITS)])
 
 
-def bucket_links(buckets: list[np.ndarray], froms: list[int], radius: int) -> tuple[list[int], list[int]]:
-    """Links that connect what lies within the radius in each bucket: at most one per fingerprint.
+def part_links(asked: list[np.ndarray], others: list[np.ndarray], radius: int) -> tuple[list[int], list[int]]:
+    """Links that connect the fingerprints of ``asked[i]`` with those of ``others[i]`` within the radius.
 
-    The fingerprints from ``froms[i]`` on, up to ``QUERIES`` of them, are compared with their whole bucket.
+    Fingerprints that other links connect already get no link of their own, so
+    their number stays below that of the fingerprints.
     """
-    sizes = [-(-len(b) // LANES) for b in buckets]
+    sizes = [-(-len(o) // LANES) for o in others]
     first_block = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    blocks = planes(buckets, sizes)
-    a, b = [], []
-    queries = [bucket[at:at + QUERIES] for bucket, at in zip(buckets, froms, strict=True)]
-    counts = np.array([len(q) * n for q, n in zip(queries, sizes, strict=True)])
-    asked = np.concatenate(queries)
-    first_query = np.concatenate([[0], np.cumsum([len(q) for q in queries])]).astype(np.int64)
-    bucket_of = np.repeat(np.arange(len(buckets)), counts)
-    within_bucket = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    per = np.array(sizes)[bucket_of]
-    query_of = first_query[bucket_of] + within_bucket // per
-    block_of = first_block[bucket_of] + within_bucket % per
-    found = np.concatenate([within(asked, blocks, query_of[i:i + STEP], block_of[i:i + STEP], radius)
+    blocks = planes(others, sizes)
+    counts = np.array([len(q) * n for q, n in zip(asked, sizes, strict=True)])
+    queries = np.concatenate(asked)
+    first_query = np.concatenate([[0], np.cumsum([len(q) for q in asked])]).astype(np.int64)
+    part_of = np.repeat(np.arange(len(asked)), counts)
+    within_part = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    per = np.array(sizes)[part_of]
+    query_of = first_query[part_of] + within_part // per
+    block_of = first_block[part_of] + within_part % per
+    found = np.concatenate([within(queries, blocks, query_of[i:i + STEP], block_of[i:i + STEP], radius)
                             for i in range(0, len(query_of), STEP)])
     end = np.cumsum(counts)
-    for k, bucket in enumerate(buckets):
-        hits = found[end[k] - counts[k]:end[k]].reshape(len(queries[k]), sizes[k])
-        label = np.arange(len(bucket))
-        for i, row in enumerate(hits):
-            near = np.flatnonzero(np.unpackbits(row.view(np.uint8), bitorder="little")[:len(bucket)])
-            groups = label[near]
-            low = groups.min()
-            if (groups != low).any():
-                for group in np.unique(groups)[1:]:
-                    a.append(int(bucket[group]))
-                    b.append(int(bucket[low]))
-                    label[label == group] = low
+    n_found = np.add.reduceat(np.bitwise_count(found), end - counts, dtype=np.int64)
+    a, b = [], []
+    for k, (one, two) in enumerate(zip(asked, others, strict=True)):
+        if n_found[k] == (len(one) if one is two else 0):
+            continue  # Nothing, or each fingerprint only itself.
+        hits = found[end[k] - counts[k]:end[k]].reshape(len(one), sizes[k])
+        prints, label = np.unique(np.concatenate([one, two]), return_inverse=True)
+        own, other = label[:len(one)], label[len(one):]
+        label = np.arange(len(prints))
+        for i in np.flatnonzero(hits.any(axis=1)):
+            near = other[np.flatnonzero(np.unpackbits(hits[i].view(np.uint8), bitorder="little")[:len(two)])]
+            groups = np.unique(label[np.append(near, own[i])])
+            for group in groups[1:]:
+                a.append(int(prints[group]))
+                b.append(int(prints[groups[0]]))
+                label[label == group] = groups[0]
     return a, b
 
 
-def links(prints: DataFrame, radius: int = 3) -> DataFrame:
+def links(prints: DataFrame, radius: int = 3, part: int = PART) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints at most ``radius`` bits apart.
 
     The bits are cut into ``radius + 2`` blocks.  Two such fingerprints agree
     in at least two blocks, so each pair of blocks gives buckets in which to
-    compare; no pair within the radius is missed.
+    compare; no pair within the radius is missed.  A bucket of more than
+    ``part`` fingerprints is cut into parts by hash, and each row compares two
+    of them.
     """
     cuts = [round(i * BITS / (radius + 2)) for i in range(radius + 3)]
     masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:], strict=False)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in (x | y for x, y in combinations(masks, 2))]
     keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("key"))
                      for i, m in enumerate(signed)])
-    buckets = (prints.select("print").distinct().select("print", F.explode(keys).alias("bucket"))
-               .groupBy("bucket").agg(F.collect_list("print").alias("prints")).filter(F.size("prints") > 1)
-               .select("prints", F.explode(F.sequence(F.lit(0), F.size("prints") - 1, F.lit(QUERIES))).alias("at")))
+    rows = prints.select("print").distinct().select("print", F.explode(keys).alias("bucket"))
+    hot = (rows.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > part)
+           .select(F.col("bucket").alias("hot"), F.ceil(F.col("n") / part).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
+    pairs = (rows.join(hot, F.col("bucket") == F.col("hot"), "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .select("print", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .agg(F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("print"))).alias("asked"),
+                  F.collect_list(F.when(F.col("own") > F.col("other"), F.col("print"))).alias("others"))
+             .filter(F.when(F.col("low") == F.col("high"), F.size("asked") > 1).otherwise((F.size("asked") > 0) & (F.size("others") > 0)))
+             .select("asked", "others"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, froms = batch.column("prints"), batch.column("at").to_pylist()
-            sizes = np.diff(lists.offsets.to_numpy())
-            part, weight = [], 0
-            for i, size in enumerate(sizes):
-                part.append(i)
-                weight += min(size, QUERIES) * -(-size // LANES)
-                if weight >= STEP or i == len(sizes) - 1:
-                    a, b = bucket_links([lists[j].values.to_numpy().view(np.uint64) for j in part], [froms[j] for j in part], radius)
+            lists = [(c.values.to_numpy().view(np.uint64), c.offsets.to_numpy()) for c in (batch.column("asked"), batch.column("others"))]
+            asked, others, weight = [], [], 0
+            for i in range(batch.num_rows):
+                one, two = (values[offsets[i]:offsets[i + 1]] for values, offsets in lists)
+                # Without a second part, the first is compared with itself.
+                two = two if len(two) else one
+                asked.append(one)
+                others.append(two)
+                weight += len(one) * -(-len(two) // LANES)
+                if weight >= STEP or i == batch.num_rows - 1:
+                    a, b = part_links(asked, others, radius)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in (a, b)], names=["a", "b"])
-                    part, weight = [], 0
+                    asked, others, weight = [], [], 0
 
-    return buckets.mapInArrow(run, "a bigint, b bigint")
+    return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:

@@ -209,3 +209,24 @@ def test_bit_sliced_distances_equal_counting_bits():
         found = simhash.within(many, blocks, np.repeat(np.arange(200), 4), np.tile(np.arange(4), 200), radius)
         bits = np.unpackbits(found.view(np.uint8), bitorder="little").reshape(200, 256)[:, :200]
         assert (bits == (np.bitwise_count(many[:, None] ^ many[None]) <= radius)).all()
+
+
+def test_links_do_not_depend_on_the_size_of_the_parts(spark):
+    draw = random.Random(3)
+    centres = [draw.getrandbits(64) for _ in range(4)] + [0]
+    # Made-up fingerprints: most lie around few centres, so that their buckets are cut into many parts.
+    prints = sorted({draw.choice(centres) ^ sum(1 << b for b in draw.sample(range(24), draw.randrange(7))) for _ in range(400)})
+    table = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "print long")
+
+    def groups(pairs):
+        group = {p: p for p in prints}
+        for a, b in pairs:
+            one, two = group[a], group[b]
+            group = {p: min(one, two) if g in (one, two) else g for p, g in group.items()}
+        return group
+
+    expected = groups((a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3)
+    assert 1 < len(set(expected.values())) < len(prints)
+    for part in (7, 100, simhash.PART):
+        found = [(r.a % 2**64, r.b % 2**64) for r in simhash.links(table, 3, part).collect()]
+        assert groups(found) == expected
