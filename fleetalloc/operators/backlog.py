@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetalloc.operators.ranking import DEFAULT_BUCKET_WIDTH, rank_within
+from fleetalloc.operators.ranking import rank_within
 
 BACKLOG_COLUMNS = [
     "pool_id", "seq", "task_id", "cpu_required", "memory_required",
@@ -39,24 +39,22 @@ def ingest_tasks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return backlog, quarantine
 
 
-def sort_by_priority(tasks: DataFrame, group=("pool_id",), tiebreak: str = "seq",
-                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def sort_by_priority(tasks: DataFrame, group=("pool_id",), tiebreak: str = "seq") -> DataFrame:
     """Position by priority, highest first, nulls last, equal priorities latest first."""
     return rank_within(tasks, list(group), [("priority", "desc_nulls_last")], tiebreak,
-                       tiebreak_desc=True, bucket_width=bucket_width)
+                       tiebreak_desc=True)
 
 
-def sort_by_deadline(tasks: DataFrame, group=("pool_id",), tiebreak: str = "seq",
-                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def sort_by_deadline(tasks: DataFrame, group=("pool_id",), tiebreak: str = "seq") -> DataFrame:
     """Position by deadline, earliest first, nulls last, equal deadlines latest first.
 
     Deadlines are only compared, never with a clock.
     """
     return rank_within(tasks, list(group), [("deadline", "asc_nulls_last")], tiebreak,
-                       tiebreak_desc=True, bucket_width=bucket_width)
+                       tiebreak_desc=True)
 
 
-def deadline_then_priority(tasks: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def deadline_then_priority(tasks: DataFrame) -> DataFrame:
     """Chaining the deadline sort and then the priority sort.
 
     The second sort reverses the ties of the first, so the earlier key ends up
@@ -66,14 +64,13 @@ def deadline_then_priority(tasks: DataFrame, bucket_width: int = DEFAULT_BUCKET_
     return rank_within(
         tasks, ["pool_id"],
         [("priority", "desc_nulls_last"), ("deadline", "desc_nulls_first")],
-        "seq", tiebreak_desc=False, bucket_width=bucket_width,
+        "seq", tiebreak_desc=False,
     )
 
 
-def backlog_order(tasks: DataFrame, group=("pool_id",), tiebreak: str = "seq",
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def backlog_order(tasks: DataFrame, group=("pool_id",), tiebreak: str = "seq") -> DataFrame:
     """Position in plain backlog order (ascending ``tiebreak``) within each group."""
-    return rank_within(tasks, list(group), [], tiebreak, tiebreak_desc=False, bucket_width=bucket_width)
+    return rank_within(tasks, list(group), [], tiebreak, tiebreak_desc=False)
 
 
 def clean_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -81,8 +78,7 @@ def clean_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col("pool_id").isNotNull()).dropDuplicates(["arrival_seq"])
 
 
-def append_tasks(backlog: DataFrame, arrivals: DataFrame,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def append_tasks(backlog: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add arrivals after each pool's backlog, continuing the pool's ``seq``.
 
     An arrival's ``seq`` is its pool's largest backlog ``seq`` (-1 when the pool
@@ -91,7 +87,7 @@ def append_tasks(backlog: DataFrame, arrivals: DataFrame,
     already be clean (see ``clean_arrivals``).
     """
     last = backlog.groupBy("pool_id").agg(F.max("seq").alias("_last_seq"))
-    ranked = backlog_order(arrivals, tiebreak="arrival_seq", bucket_width=bucket_width)
+    ranked = backlog_order(arrivals, tiebreak="arrival_seq")
     added = (
         ranked.join(last, on="pool_id", how="left")
         .select(
@@ -108,8 +104,7 @@ def append_tasks(backlog: DataFrame, arrivals: DataFrame,
     return base.unionByName(added)
 
 
-def merge_ranked(left: DataFrame, right: DataFrame, key: str, direction: str,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def merge_ranked(left: DataFrame, right: DataFrame, key: str, direction: str) -> DataFrame:
     """Merge two backlogs ranked by ``key`` into one order per pool.
 
     Equal keys put the right side first, and each side keeps its own rank
@@ -122,7 +117,7 @@ def merge_ranked(left: DataFrame, right: DataFrame, key: str, direction: str,
         .withColumn("_side_rank", F.when(F.col("side") == "right", 0).otherwise(1))
     )
     ranked = rank_within(both, ["pool_id"], [(key, direction), ("_side_rank", "asc_nulls_last")],
-                         "id", tiebreak_desc=True, bucket_width=bucket_width)
+                         "id", tiebreak_desc=True)
     return ranked.select("pool_id", "side", "id", "task_id", key, "position")
 
 
@@ -135,10 +130,10 @@ def repeated_task_ids(backlog: DataFrame) -> DataFrame:
     )
 
 
-def task_listing(backlog: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def task_listing(backlog: DataFrame) -> DataFrame:
     """Rows labelled ``'<id> - Priority: <p>'``, numbered in backlog order per pool."""
     from fleetalloc.functions.text import priority_label
 
-    ranked = backlog_order(backlog, bucket_width=bucket_width)
+    ranked = backlog_order(backlog)
     return ranked.select("pool_id", "seq", "position", "task_id", "priority",
                          priority_label("task_id", "priority").alias("label"))

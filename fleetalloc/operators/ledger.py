@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetalloc.operators.capacity import LEDGER_COLUMNS, SERVER_COLUMNS, unique_servers
-from fleetalloc.operators.ranking import DEFAULT_BUCKET_WIDTH, rank_within
+from fleetalloc.operators.ranking import rank_within
 from fleetalloc.schemas import TASK_ELEMENT
 
 
@@ -21,7 +21,7 @@ def accepted(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("server_id").isNotNull())
 
 
-def assign_tasks(ledger: DataFrame, decisions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def assign_tasks(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     """The whole new ledger: every old row, plus one row per accepted decision.
 
     New slots continue per ``(pool_id, server_id)`` from the largest existing
@@ -30,7 +30,7 @@ def assign_tasks(ledger: DataFrame, decisions: DataFrame, bucket_width: int = DE
     ranking, so one busy server does not land whole in one task.
     """
     last = ledger.groupBy("pool_id", "server_id").agg(F.max("slot").alias("_last_slot"))
-    ranked = rank_within(accepted(decisions), ["pool_id", "server_id"], [], "seq", bucket_width=bucket_width)
+    ranked = rank_within(accepted(decisions), ["pool_id", "server_id"], [], "seq")
     added = ranked.join(last, on=["pool_id", "server_id"], how="left").select(
         "pool_id", "server_id",
         (F.coalesce(F.col("_last_slot"), F.lit(-1)) + F.col("position")).alias("slot"),

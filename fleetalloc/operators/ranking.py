@@ -5,53 +5,37 @@ like ``row_number()`` over ``Window.partitionBy(group).orderBy(...)``, but it
 never sends one group to one task.  A plain window would: one pool may hold a
 third of all rows.
 
-Rows are cut into buckets that follow the order: the leading sort keys plus a
-range of the tie-break column (``tiebreak div bucket_width``).  Then
-
-* a partial aggregate counts rows per bucket (a small table: one row per
-  bucket, not per input row),
-* a running sum over that small table, in bucket order within each group,
-  gives how many rows of the group sort before each bucket,
-* ``row_number()`` runs inside each bucket, which holds at most
-  ``bucket_width`` rows of a group because the tie-break is unique within a
-  group,
-* position = rows before the bucket + row number inside it; the offset
-  reaches the bucket as a marker row in the same shuffle, so there is no join.
-
-A group with a third of all rows becomes many buckets spread over all tasks;
-only its row of the counts table per bucket meets in one window, and with the
-default width that is about one row per four million input rows per key value.
-
-Every step is a built-in DataFrame operation, so the plan stays in the JVM.
+The table is range-partitioned by group, keys and tie-break, sorted within its
+partitions and written with a running number.  In that order a group is one run
+of rows in each partition it reaches, so all that has to be summed up over
+partitions is the length of these runs: about one row per partition and group,
+however many distinct keys there are.  A row's position is its place in the run
+plus the length of the group's earlier runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DEFAULT_BUCKET_WIDTH = 1 << 22
+from fleetalloc.session import stage
 
 # Direction names accepted for sort keys.
 DIRECTIONS = ("asc_nulls_last", "asc_nulls_first", "desc_nulls_last", "desc_nulls_first")
 
+# monotonically_increasing_id has the partition in the bits from here on, and the row's place below.
+PARTITION_BITS = 33
 
-def _zero_of(dtype: T.DataType) -> Column:
-    """A non-null literal of ``dtype``, standing in for null inside bucket keys."""
-    if isinstance(dtype, (T.TimestampNTZType,)):
-        return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    if isinstance(dtype, T.TimestampType):
-        return F.lit("1970-01-01 00:00:00").cast(T.TimestampType())
-    if isinstance(dtype, T.DateType):
-        return F.lit("1970-01-01").cast(T.DateType())
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    return F.lit(0).cast(dtype)
+
+def run_offsets(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each partition and group of the sorted table, what to add to ``_place`` to get the position."""
+    runs = placed.groupBy(F.shiftright("_place", PARTITION_BITS).alias("_part"), *[F.col(g).alias(f"_of_{g}") for g in group]).agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*[f"_of_{g}" for g in group]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    return runs.withColumn("_offset", before + 1 - F.col("_first")).drop("_first", "_n")
 
 
 def rank_within(
@@ -61,58 +45,24 @@ def rank_within(
     tiebreak: str,
     tiebreak_desc: bool = False,
     name: str = "position",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``group``.
 
     ``keys`` are ``(column, direction)`` pairs, direction one of
-    ``DIRECTIONS``; ``tiebreak`` is a bigint column unique within a group that
-    orders rows with equal keys (descending when ``tiebreak_desc``).  With an
-    empty ``group`` the position runs over the whole table.
+    ``DIRECTIONS``; ``tiebreak`` is a column unique within a group that orders
+    rows with equal keys (descending when ``tiebreak_desc``).  With an empty
+    ``group`` the position runs over the whole table.
     """
-    group = list(group)
     for _, d in keys:
         if d not in DIRECTIONS:
             raise ValueError(f"unknown direction {d!r}")
-    schema = df.schema
-    cols = df.columns
-
-    # Bucket columns, all non-null so that the join back is a plain equi-join
-    # whose hash partitioning the final window can reuse.
-    kcols: list[str] = []
-    korder: list[Column] = []
-    prepared = df
-    for i, (c, d) in enumerate(keys):
-        nulls_last = d.endswith("nulls_last")
-        flag, val = f"_rk_n{i}", f"_rk_v{i}"
-        prepared = prepared.withColumn(
-            flag, F.col(c).isNull() if nulls_last else F.col(c).isNotNull()
-        ).withColumn(val, F.coalesce(F.col(c), _zero_of(schema[c].dataType)))
-        kcols += [flag, val]
-        korder += [F.col(flag).asc(), F.col(val).desc() if d.startswith("desc") else F.col(val).asc()]
-    prepared = prepared.withColumn("_rk_tb", F.expr(f"`{tiebreak}` div {int(bucket_width)}"))
-    tb_order = F.col("_rk_tb").desc() if tiebreak_desc else F.col("_rk_tb").asc()
-    bucket = group + kcols + ["_rk_tb"]
-
-    # Rows per bucket: a partial aggregate, so a small table leaves the map side.
-    counts = prepared.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_rk_n"))
-
-    # Rows of the group in earlier buckets: a running sum over the small table.
-    w_before = Window.partitionBy(*group).orderBy(*korder, tb_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket, F.coalesce(F.sum("_rk_n").over(w_before), F.lit(0)).alias("_rk_before"))
-
-    # Each bucket's offset travels as one marker row in the same shuffle that
-    # numbers the bucket's rows, sorted first, instead of a join.
-    markers = offsets.withColumn("_rk_m", F.lit(0))
-    rows = prepared.withColumn("_rk_m", F.lit(1))
-    both = rows.unionByName(markers, allowMissingColumns=True)
-    w_row = Window.partitionBy(*bucket).orderBy(
-        F.col("_rk_m").asc(), F.col(tiebreak).desc() if tiebreak_desc else F.col(tiebreak).asc()
-    )
-    running = w_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = both.withColumn(
-        name,
-        (F.first("_rk_before", ignorenulls=True).over(running) + F.row_number().over(w_row) - 1).cast("bigint"),
-    ).where(F.col("_rk_m") == 1)
-    return numbered.select(*cols, name)
-
+    order = [F.col(g).asc() for g in group] + [getattr(F.col(c), d)() for c, d in keys]
+    order.append(F.col(tiebreak).desc() if tiebreak_desc else F.col(tiebreak).asc())
+    placed = stage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("_place", F.monotonically_increasing_id()), "ranking")
+    # Written as well, so that Spark knows the size of this small table and need not shuffle the rows to join it.
+    offsets = stage(run_offsets(placed, group), "ranking-offsets")
+    same = F.shiftright("_place", PARTITION_BITS) == F.col("_part")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return placed.join(offsets, same).select(*df.columns, (F.col("_place") + F.col("_offset")).alias(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetalloc.functions.text import parse_priority, priority_label
-from fleetalloc.operators.ranking import DEFAULT_BUCKET_WIDTH, rank_within
+from fleetalloc.operators.ranking import rank_within
 
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
@@ -24,18 +24,18 @@ def labelled(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("label", priority_label("task_id", "priority"))
 
 
-def intake(submissions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def intake(submissions: DataFrame) -> DataFrame:
     """Parsed and labelled submissions, numbered in entry order per batch."""
     parsed = labelled(parse_submissions(submissions))
-    ranked = rank_within(parsed, ["batch_id"], [], "seq", bucket_width=bucket_width)
+    ranked = rank_within(parsed, ["batch_id"], [], "seq")
     return ranked.select("batch_id", "seq", "position", "task_id", "priority", "label")
 
 
-def priority_listing(submissions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def priority_listing(submissions: DataFrame) -> DataFrame:
     """Each batch ranked by parsed priority, highest first, nulls last, ties latest first."""
     parsed = labelled(parse_submissions(submissions))
     ranked = rank_within(parsed, ["batch_id"], [("priority", "desc_nulls_last")], "seq",
-                         tiebreak_desc=True, bucket_width=bucket_width)
+                         tiebreak_desc=True)
     return ranked.select("batch_id", "seq", "position", "task_id", "priority", "label")
 
 

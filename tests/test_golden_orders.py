@@ -19,11 +19,11 @@ def _order(df):
 
 
 def test_priority_ties_latest_first(spark):
-    assert _order(sort_by_priority(_tasks(spark), bucket_width=2)) == ["D", "B", "F", "C", "A", "E"]
+    assert _order(sort_by_priority(_tasks(spark))) == ["D", "B", "F", "C", "A", "E"]
 
 
 def test_deadline_ties_latest_first(spark):
-    assert _order(sort_by_deadline(_tasks(spark), bucket_width=2)) == ["F", "C", "B", "D", "E", "A"]
+    assert _order(sort_by_deadline(_tasks(spark))) == ["F", "C", "B", "D", "E", "A"]
 
 
 def test_deadline_then_priority(spark):

@@ -2,8 +2,7 @@
 
 No job joins without an equality key (no Cartesian product, no nested-loop
 join), only the placement jobs run Python, and task rows never meet in a
-single partition: the whole-table ranks send only their small per-bucket
-counts table there.
+single partition: the whole-table ranks send only one row per partition there.
 """
 
 import pytest
