@@ -51,15 +51,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 16, min_eq
     tokens, null texts included, are no evidence and match nothing.  Benchmark
     rows with equal text count as one item, the smallest ``item_id``.
     """
-    items = benchmark.groupBy(plain("text").alias("item")).agg(F.min("item_id").alias("item_id"))
-    probes = items.select("item", F.explode(_seeds(F.col("item"))).alias("s")).select(
-        "item", F.col("s.place").alias("item_place"), F.col("s.seed").alias("item_seed"))
+    items = (benchmark.groupBy(plain("text").alias("item")).agg(F.min("item_id").alias("item_id"))
+             .withColumn("key", F.xxhash64("item")))
+    # Windows carry their item's key, not its text: an item has as many windows as tokens.
+    probes = items.select("key", F.explode(_seeds(F.col("item"))).alias("s")).select(
+        "key", F.col("s.place").alias("item_place"), F.col("s.seed").alias("item_seed"))
     n_windows = items.agg(F.sum(F.length("item"))).first()[0] or 0
     seeds = keyed(docs).select("id", "digest", F.explode(_seeds(F.col("text"))).alias("s")).select("id", "digest", "s.*")
     # An item has fewer windows than characters, so this bounds the table that is sent.
     table = F.broadcast(probes) if len(MASKS) * n_windows <= MAX_BROADCAST_WINDOWS else probes
     alignments = (seeds.join(table, F.col("seed") == F.col("item_seed"))
-                  .select("id", "digest", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct())
+                  .groupBy("id", "digest", "key").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("starts")))
 
     def best(equal: Column) -> Column:
         """Most equal tokens in any window of the alignment."""
@@ -68,19 +70,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 16, min_eq
             F.sequence(F.lit(1), F.size(equal) - size + 1),
             lambda at: F.aggregate(F.slice(equal, at, size), F.lit(0), lambda n, e: n + e)))
 
-    per_document = alignments.groupBy("id", "digest").agg(F.collect_set(F.struct("item", "start")).alias("alignments"))
+    def overlap(doc: Column, found: Column) -> Column:
+        """An item's best alignment with the document, the first of equally good ones."""
+        return let(tokens(found["item"]), lambda item: F.struct(
+            found["key"].alias("key"), found["item_id"].alias("item_id"), F.size(item).alias("size"),
+            F.array_max(F.transform(found["starts"], lambda start: F.struct(
+                best(F.transform(item, lambda t, i: F.coalesce(
+                    (t == F.get(doc, i + start)).cast("int"), F.lit(0)))).alias("equal"),
+                (-start).alias("back")))).alias("best")))
+
+    per_document = (alignments.join(items, "key").groupBy("id", "digest")
+                    .agg(F.collect_list(F.struct("key", "item", "item_id", "starts")).alias("found")))
     checked = join_result(docs.select("doc_id", "text"), per_document, "inner").select(
         F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("digest"),
-        F.explode(let(tokens(F.col("row.text")), lambda doc: F.transform(F.col("alignments"), lambda a: let(
-            tokens(a["item"]), lambda item: F.struct(
-                a["item"].alias("item"), a["start"].alias("start"), F.size(item).alias("size"),
-                best(F.transform(item, lambda t, i: F.coalesce(
-                    (t == F.get(doc, i + a["start"])).cast("int"), F.lit(0)))).alias("equal")))))).alias("a"))
-    enough = F.col("a.equal") >= min_equal * F.least(F.col("a.size"), F.lit(window))
-    return (checked.filter(enough).groupBy("id", "digest", F.col("a.item").alias("item"))
-            .agg(F.max(F.struct("a.equal", -F.col("a.start"))).alias("best"))
-            .join(items, "item").select("id", "digest", "item_id", F.col("best.equal").alias("equal_tokens"),
-                                        (-F.col("best.col2")).alias("start")))
+        F.explode(let(tokens(F.col("row.text")), lambda doc: F.transform(
+            F.col("found"), lambda found: overlap(doc, found)))).alias("a"))
+    enough = F.col("a.best.equal") >= min_equal * F.least(F.col("a.size"), F.lit(window))
+    # Repeated rows of a document give the same overlaps.
+    return (checked.filter(enough).dropDuplicates(["id", "digest", "a"])
+            .select("id", "digest", "a.item_id", F.col("a.best.equal").alias("equal_tokens"), (-F.col("a.best.back")).alias("start")))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
