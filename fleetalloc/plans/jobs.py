@@ -24,8 +24,10 @@ from fleetalloc.operators import ledger as led
 from fleetalloc.operators import submissions as sub
 from fleetalloc.operators.allocation import allocate, audit_messages, result_pairs
 from fleetalloc.plans import queries as q
+from fleetalloc.session import apply_recommended_conf, intermediate_tables
 from fleetalloc.sources import envelopes as env
 from fleetalloc.sources.tables import read_input
+from fleetalloc.streaming import jobs as st
 
 
 def _write(df: DataFrame, path: str) -> str:
@@ -177,6 +179,25 @@ def run_query(spark: SparkSession, data_dir: str, out_dir: str, job: str) -> dic
     return {job: _write(getattr(q, job)(spark, data_dir), f"{out_dir}/{job}")}
 
 
+STREAMS = {
+    "allocate_stream_best_fit": st.allocate_stream_best_fit,
+    "allocate_stream_least_loaded": st.allocate_stream_least_loaded,
+    "submission_stream_intake": st.submission_stream_intake,
+    "tasks_append_stream": st.tasks_append_stream_table,
+    "ledger_headroom_stream": st.ledger_headroom_stream_table,
+}
+
+
+def run_stream(spark: SparkSession, data_dir: str, out_dir: str, job: str) -> dict[str, str]:
+    """Work off what a stream's input holds by now.
+
+    Its tables and its checkpoint stay in ``out_dir/<job>``, so the next run
+    goes on where this one stopped.
+    """
+    STREAMS[job](spark, data_dir, f"{out_dir}/{job}")
+    return {job: f"{out_dir}/{job}"}
+
+
 QUERY_JOBS = sorted(
     n for n in dir(q)
     if not n.startswith("_") and callable(getattr(q, n)) and getattr(getattr(q, n), "__module__", "") == q.__name__
@@ -186,17 +207,17 @@ QUERY_JOBS = sorted(
 
 
 def main(argv: list[str]) -> None:
-    names = sorted(set(JOBS) | set(QUERY_JOBS))
+    names = sorted(set(JOBS) | set(QUERY_JOBS) | set(STREAMS))
     if len(argv) != 3 or argv[0] not in names:
         raise SystemExit(f"usage: jobs <{'|'.join(names)}> <data_dir> <out_dir>")
-    from fleetalloc.session import apply_recommended_conf
-
-    spark = SparkSession.builder.appName(f"fleetalloc-{argv[0]}").getOrCreate()
+    job, data_dir, out_dir = argv
+    spark = SparkSession.builder.appName(f"fleetalloc-{job}").getOrCreate()
     apply_recommended_conf(spark)
-    if argv[0] in JOBS:
-        written = JOBS[argv[0]](spark, argv[1], argv[2])
-    else:
-        written = run_query(spark, argv[1], argv[2], argv[0])
+    with intermediate_tables(spark, out_dir):
+        if job in JOBS:
+            written = JOBS[job](spark, data_dir, out_dir)
+        else:
+            written = (run_stream if job in STREAMS else run_query)(spark, data_dir, out_dir, job)
     for name, path in written.items():
         print(f"{name}\t{path}")
 

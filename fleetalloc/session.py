@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Envelope items may repeat a key.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every key they have seen; this store keeps them on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -42,6 +46,25 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession, out_dir: str) -> Iterator[None]:
+    """Where ``spark.checkpoint.dir`` is not set, keep intermediate tables in a new folder below ``out_dir`` for the time being.
+
+    All executors reach the output folder.  The new folder is removed at the end.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        yield
+        return
+    # Spark makes a folder with a random name below the given one.
+    context.setCheckpointDir(out_dir)
+    try:
+        yield
+    finally:
+        made = context._jvm.org.apache.hadoop.fs.Path(context.getCheckpointDir())
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def new_work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of ``job``, below ``base`` or the shared folder."""
     root = (base or shared_dir(spark)).rstrip("/")

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from fleetalloc.operators import backlog as bl
 from fleetalloc.operators import capacity as cap
+from fleetalloc.operators.allocation import allocate
 from fleetalloc.operators.ranking import rank_within
 from fleetalloc.operators.submissions import stream_intake
 from fleetalloc.session import complete_tables, new_work_dir, stage_once
 from fleetalloc.sources.tables import read_input, stream_table
-from fleetalloc.streaming.placement import placement_stream
 
 
 def run(query_df: DataFrame, sink: str, checkpoint: str) -> None:
@@ -39,11 +39,48 @@ def run(query_df: DataFrame, sink: str, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- placement
 
+PLACED = ("pool_id bigint, seq bigint, task_id string, cpu_required bigint, memory_required bigint, "
+          "arrived_at timestamp_ntz, server_id string")
+
+
 def allocate_stream(spark: SparkSession, tasks: DataFrame, room: DataFrame, policy: str, work: str) -> DataFrame:
-    """Place streaming task records; returns the sink table once the input is drained."""
-    stream = tasks
-    run(placement_stream(stream, room, policy), f"{work}/allocations", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/allocations")
+    """Place streaming task records; returns all decisions once the input is drained.
+
+    Records without a pool are dropped and a ``seq`` seen again is ignored.
+    Each micro-batch is placed as a batch job would place it, per pool in
+    ascending ``(arrived_at, seq)``, on the capacity that earlier ones left.
+    Decisions once made stand, so a late task gets what is left when it comes.
+    A micro-batch writes its decisions, and the headroom after them, under its
+    own batch id, so a replayed one rewrites both.  ``room`` is written when
+    the stream first starts; later starts with the same work folder go on from
+    the last headroom.
+    """
+    first = stage_once(room, "room", work)
+    clean = tasks.where(F.col("pool_id").isNotNull()).dropDuplicates(["seq"])
+    decisions, versions = f"{work}/allocations", f"{work}/headroom"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        previous = _latest_version(spark, versions, before=batch_id)
+        free = first if previous is None else spark.read.parquet(previous)
+        path = f"{decisions}/batch_id={batch_id}"
+        order = [("arrived_at", "asc_nulls_last"), ("seq", "asc_nulls_last")]
+        allocate(batch, free, policy, keep=["arrived_at"], sort=order).write.mode("overwrite").parquet(path)
+        added = (
+            spark.read.schema(PLACED).parquet(path).where(F.col("server_id").isNotNull()).groupBy("pool_id", "server_id")
+            .agg(F.count(F.lit(1)).alias("added_tasks"), F.sum("cpu_required").alias("added_cpu"),
+                 F.sum("memory_required").alias("added_memory"))
+        )
+        _headroom_with(free, added).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+
+    q = (
+        clean.writeStream.outputMode("append").foreachBatch(write_batch)
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    batches = complete_tables(spark, decisions)
+    if not batches:
+        return spark.createDataFrame([], PLACED)
+    return spark.read.schema(PLACED).parquet(*[f"{decisions}/{b}" for b in batches])
 
 
 # ---------------------------------------------------------------- submissions
