@@ -75,22 +75,28 @@ def _host_lines(docs: DataFrame, host: str) -> DataFrame:
 def common_lines(docs: DataFrame, host: str, min_documents: int, max_share: float) -> DataFrame:
     """``host`` and ``line`` of the lines above the limits.
 
-    Copies of one document are no evidence of a shared line.  Documents are
-    therefore told apart by their smallest line hash, which copies and most
-    near copies have in common: a line counts as common when at least
-    ``min_documents`` different ones, and over ``max_share`` of the host's,
-    carry it, and when these are at least half of all documents that do.
+    A line counts as common when at least ``min_documents`` different
+    documents, and over ``max_share`` of the host's, carry it.  Copies of one
+    document are no evidence of a shared line, and neither are copies that
+    differ in shared lines only.  So lines on enough distinct texts are found
+    first, and documents are then told apart by the smallest hash among their
+    other lines; those without any count as one.  Near copies with a line of
+    their own each can't be told from pages made up of banners, and count as
+    different documents.
     """
-    sketched = _host_lines(docs, host).select(
-        "host", F.array_distinct("lines.line").alias("lines"), F.array_min("lines.line").alias("sketch"))
-    hosts = (sketched.filter("sketch IS NOT NULL").groupBy("host", "sketch").agg(F.lit(1).alias("one"))
+    texts = _host_lines(docs, host).select("host", "digest", F.explode(F.array_distinct("lines.line")).alias("line"))
+    lines = texts.groupBy("host", "digest", "line").agg(F.lit(1).alias("one"))
+    shared = (lines.groupBy("host", "line").agg(F.count("one").alias("texts")).filter(F.col("texts") >= min_documents)
+              .select(F.col("host").alias("shared_host"), F.col("line").alias("shared")))
+    same = (F.col("line") == F.col("shared")) & F.col("host").eqNullSafe(F.col("shared_host"))
+    different = (lines.join(shared, same, "left").groupBy("host", "digest")
+                 .agg(F.min(F.when(F.col("shared").isNull(), F.col("line"))).alias("sketch"), F.collect_set("shared").alias("shared")))
+    hosts = (different.groupBy("host", "sketch").agg(F.lit(1).alias("one"))
              .groupBy("host").agg(F.count("one").alias("host_documents")))
-    lines = (sketched.select("host", "sketch", F.explode("lines").alias("line"))
-             .groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
-             .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("documents"))
-             .filter((F.col("different") >= min_documents) & (2 * F.col("different") >= F.col("documents"))))
-    return (lines.alias("l").join(hosts.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host")))
-            .filter(F.col("different") > max_share * F.col("host_documents"))
+    carried = (different.select("host", "sketch", F.explode("shared").alias("line")).groupBy("host", "line", "sketch").agg(F.lit(1).alias("one"))
+               .groupBy("host", "line").agg(F.count("one").alias("documents")).filter(F.col("documents") >= min_documents))
+    return (carried.alias("l").join(hosts.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host")))
+            .filter(F.col("documents") > max_share * F.col("host_documents"))
             .select("l.host", "line"))
 
 

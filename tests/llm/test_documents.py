@@ -53,6 +53,20 @@ def test_host_lines_deplete_banners_but_not_copies(spark):
     assert good.columns == documents(spark, rows).columns and {r.doc_id for r in good.collect()} == kept
 
 
+def test_documents_made_up_of_common_lines_are_told_apart(spark):
+    shared = [" ".join(f"Shared {k} w{i}" for i in range(30)) for k in "abcdefghij"]
+    rows = [(i, "\n".join([*shared, f"own {prose(i, 6, line=6)}"]), "a") for i in range(200)]
+    # A banner on different documents, one of which has many copies.
+    rows += [(1000 + i, f"{shared[0]}\n{prose(2000 + i, 80)}", "b") for i in range(100)]
+    rows += [(1200 + i, f"{shared[0]}\n{prose(3000, 80)}", "b") for i in range(200)]
+    # Many copies of one document share all their lines, which are no banners.
+    rows += [(1500 + i, prose(4000, 80), "c") for i in range(60)]
+    df = documents(spark, rows)
+    common = Counter(r.host for r in quality_rules.common_lines(df, "source", 20, 0.05).collect())
+    assert common == {"a": 10, "b": 1}
+    assert {r.doc_id for r in quality_rules.quality_rules(df).filter("kept").collect()} == {i for i, _, s in rows if s != "a"}
+
+
 # Line runs
 
 def _dedup(rows, min_words):
