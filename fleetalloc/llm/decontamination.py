@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetalloc.llm.text import join_result, keyed, let, plain
 
-# Offsets within a window that count; the others are ignored.
-MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 9))
-SPAN = 10
+# Offsets that count; the others are ignored.  Whichever 3 tokens of a 16-token window change, one of these masks
+# fits between them somewhere in it.
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 8, 10, 11), (0, 1, 2, 4, 5, 6))
+# The same for whole items of 10 to 15 tokens, of which a fifth may change.
+SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+LEAST, LONG = 10, 16
 # The benchmark's seed table is sent to all executors only up to this many windows (about 40 bytes each).
 MAX_BROADCAST_WINDOWS = 1_000_000
 
@@ -25,17 +28,16 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(text: Column) -> Column:
-    """Array of ``(place, seed)``: a value for each mask at each window of the text."""
+def _seeds(text: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    """Array of ``(place, seed)``: a value for each mask at each place of the text where it fits."""
 
     def windows(ids: Column) -> Column:
-        starts = F.slice(ids, 1, F.greatest(F.size(ids) - SPAN + 1, F.lit(0)))
+        def masked(mask: tuple[int, ...]) -> Column:
+            fits = F.when(F.size(ids) >= LEAST, F.size(ids) - mask[-1]).otherwise(0)
+            return F.transform(F.slice(ids, 1, F.greatest(fits, F.lit(0))), lambda first, i: F.struct(i.alias("place"), F.xxhash64(
+                F.lit((MASKS + SHORT_MASKS).index(mask)), first, *[F.get(ids, i + at) for at in mask[1:]]).alias("seed")))
 
-        def masked(k: int) -> Column:
-            return F.transform(starts, lambda first, i: F.struct(i.alias("place"), F.xxhash64(
-                F.lit(k), first, *[F.get(ids, i + at) for at in MASKS[k][1:]]).alias("seed")))
-
-        return F.concat(*[masked(k) for k in range(len(MASKS))])
+        return F.concat(*[masked(mask) for mask in masks])
 
     return let(F.transform(tokens(text), lambda t: F.xxhash64(t)), windows)
 
@@ -47,19 +49,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 16, min_eq
     consecutive tokens agree (of the whole item if it is shorter).  Columns:
     ``id`` and ``digest`` of the document, ``item_id``, ``equal_tokens`` of the
     best alignment and ``start``, the token at which the item begins in the
-    document (negative if its beginning is missing).  Texts of under ten
+    document (negative if its beginning is missing).  With the default limits
+    no overlap is missed; looser ones find only those that share a seed.  Texts of under ten
     tokens, null texts included, are no evidence and match nothing.  Benchmark
     rows with equal text count as one item, the smallest ``item_id``.
     """
     items = (benchmark.groupBy(plain("text").alias("item")).agg(F.min("item_id").alias("item_id"))
              .withColumn("key", F.xxhash64("item")))
     # Windows carry their item's key, not its text: an item has as many windows as tokens.
-    probes = items.select("key", F.explode(_seeds(F.col("item"))).alias("s")).select(
+    short = F.size(tokens(F.col("item"))) < LONG
+    probes = items.select("key", F.explode(F.when(short, _seeds(F.col("item"), SHORT_MASKS)).otherwise(_seeds(F.col("item"), MASKS))).alias("s")).select(
         "key", F.col("s.place").alias("item_place"), F.col("s.seed").alias("item_seed"))
-    n_windows = items.agg(F.sum(F.length("item"))).first()[0] or 0
-    seeds = keyed(docs).select("id", "digest", F.explode(_seeds(F.col("text"))).alias("s")).select("id", "digest", "s.*")
+    n_windows, any_short = items.agg(F.sum(F.length("item")), F.bool_or(short & (F.size(tokens(F.col("item"))) >= LEAST))).first()
+    masks = MASKS + SHORT_MASKS if any_short else MASKS
+    seeds = keyed(docs).select("id", "digest", F.explode(_seeds(F.col("text"), masks)).alias("s")).select("id", "digest", "s.*")
     # An item has fewer windows than characters, so this bounds the table that is sent.
-    table = F.broadcast(probes) if len(MASKS) * n_windows <= MAX_BROADCAST_WINDOWS else probes
+    table = F.broadcast(probes) if len(MASKS) * (n_windows or 0) <= MAX_BROADCAST_WINDOWS else probes
     alignments = (seeds.join(table, F.col("seed") == F.col("item_seed"))
                   .groupBy("id", "digest", "key").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("starts")))
 

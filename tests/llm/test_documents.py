@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -177,6 +178,25 @@ def test_changed_benchmark_passages_are_found(spark):
     assert decontamination.contaminated(df, bench.limit(0)).count() == 0
 
 
+def test_no_overlap_within_the_limit_is_missed(spark):
+    """Every way to change as many tokens as the limit allows, in items of 10 to 16 tokens."""
+    rows, items, expected = [], [], set()
+    for size in range(10, 17):
+        words = prose(6000 + size, size, vocabulary=2700).split()
+        items.append((size, " ".join(words)))
+        for changed in combinations(range(size), size // 5):
+            rows.append((len(rows), " ".join("changed" if i in changed else w for i, w in enumerate(words)), "a"))
+            expected.add((len(rows) - 1, size))
+    long = prose(7000, 60).split()
+    items.append((60, " ".join(long)))
+    for first in range(5):
+        rows.append((len(rows), " ".join("changed" if i % 5 == first else w for i, w in enumerate(long)), "a"))
+        expected.add((len(rows) - 1, 60))
+    for bench in (items, items[-2:]):
+        got = decontamination.contaminated(documents(spark, rows), spark.createDataFrame(bench, "item_id long, text string")).collect()
+        assert {(r.id, r.item_id) for r in got} == {(i, item) for i, item in expected if item in dict(bench)}
+
+
 # SimHash
 
 def _fingerprint(text):
