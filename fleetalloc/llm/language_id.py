@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bytes that stand for themselves: small letters and all parts of non-ASCII characters; the rest count as a space.
 FOLD = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+# The byte pairs that UTF-8 allows after folding; only these take room in a profile.
+_SINGLE, _NEXT, _LEAD = [32, *range(97, 123)], [*range(0x80, 0xC0)], [*range(0xC2, 0xF5)]
+PAIRS = np.array(sorted([a << 8 | b for a in _SINGLE + _NEXT for b in _SINGLE + _LEAD] + [a << 8 | b for a in _NEXT + _LEAD for b in _NEXT]))
+# Languages whose counts a task holds at a time.
+HELD = 100
 MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;", re.DOTALL | re.IGNORECASE)
 HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 PATH_CODE = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*/([a-zA-Z]{2})(?:[/?#]|$)"
@@ -39,7 +44,7 @@ PATH_CODE = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*/([a-zA-Z]{2})(?:[/?#]|$)"
 
 class Profiles(NamedTuple):
     languages: list[str]
-    pairs: np.ndarray  # log-probability of each byte pair, a row per language
+    pairs: np.ndarray  # log-probability of each of PAIRS, a column per language
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -62,30 +67,34 @@ def pair_counts(text: str | None) -> np.ndarray:
     return counts
 
 
-def learn_profiles(texts: DataFrame, max_languages: int = 100) -> Profiles:
-    """Byte-pair profiles of the ``max_languages`` most declared languages, counted over all texts that declare one."""
+def learn_profiles(texts: DataFrame, codes: Collection[str] | None = None) -> Profiles:
+    """Byte-pair profiles of all declared languages (of those in ``codes``, if given), counted over all texts that declare one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, language in zip(batch.column("text"), batch.column("declared").to_pylist(), strict=True):
                 if language not in totals:
-                    if len(totals) >= max_languages:
+                    if len(totals) >= HELD:
                         yield _sums(totals)
                         totals = {}
                     totals[language] = np.zeros(1 << 16, np.int64)
                 totals[language] += pair_counts(text.as_py())
         yield _sums(totals)
 
-    used = (texts.filter("declared <> ''").groupBy("declared").count().orderBy(F.desc("count"), "declared")
-            .limit(max_languages).select(F.col("declared").alias("language")))
-    languages = sorted(r.language for r in used.collect())
+    used = texts.filter("declared <> ''")
+    if codes is not None:
+        used = used.filter(F.length("declared") <= max(map(len, codes), default=0))
+    languages = sorted(r.declared for r in used.select("declared").distinct().collect() if codes is None or r.declared in codes)
     counted = texts.filter(F.col("declared").isin(languages)).select("text", "declared").mapInArrow(run, "language string, pair int, n long")
-    pairs = np.full((len(languages), 1 << 16), 0.5)
+    place = {language: i for i, language in enumerate(languages)}
+    profiles = np.full((len(PAIRS), len(languages)), -np.log(1 << 16), dtype=np.float32)
     for row in counted.groupBy("language").agg(F.collect_list(F.struct("pair", "n")).alias("pairs")).toLocalIterator():
+        pairs = np.full(1 << 16, 0.5)
         for pair, n in row.pairs:
-            pairs[languages.index(row.language), pair] += n
-    return Profiles(languages, np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32))
+            pairs[pair] += n
+        profiles[:, place[row.language]] = np.log(pairs[PAIRS] / pairs.sum())
+    return Profiles(languages, profiles)
 
 
 def _sums(totals: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -104,9 +113,9 @@ def _text_evidence(texts: DataFrame, profiles: Profiles, weight: float) -> DataF
         for batch in batches:
             found = []
             for text in batch.column("text"):
-                counts = pair_counts(text.as_py())
+                counts = pair_counts(text.as_py())[PAIRS]
                 pairs = np.flatnonzero(counts)
-                found.append((weight * (profiles.pairs[:, pairs] @ counts[pairs])).tolist())
+                found.append((weight * (counts[pairs] @ profiles.pairs[pairs])).tolist())
             yield pa.RecordBatch.from_arrays([*batch.select(["id", "host", "declared", "mark"]).columns, pa.array(found, pa.list_(pa.float64()))],
                                              names=["id", "host", "declared", "mark", "text_evidence"])
 
@@ -117,15 +126,16 @@ def _zeros(n: int) -> Column:
     return F.array_repeat(F.lit(0.0), n)
 
 
-def identify(texts: DataFrame, smoothing: float = 5.0, weight: float = 0.25) -> DataFrame:
+def identify(texts: DataFrame, smoothing: float = 5.0, weight: float = 0.25, codes: Collection[str] | None = None) -> DataFrame:
     """``id``, ``language`` and its ``probability`` for each row of ``id``, ``host``, ``declared``, ``mark``, ``text``.
 
     Any of them may be null or empty; evidence that is missing speaks for no
     language, and a text without letters gets its language from the rest.  If
-    no text declares a language, all languages are null.
+    no text declares a language, all languages are null.  With ``codes``, other
+    declared values name no language, but still are evidence.
     """
     texts = texts.select("id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("host", "declared", "mark")], "text")
-    profiles = learn_profiles(texts)
+    profiles = learn_profiles(texts, codes)
     names, n = F.array(*[F.lit(x) for x in profiles.languages]).cast("array<string>"), len(profiles.languages)
     if not n:
         return texts.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"))
@@ -137,8 +147,9 @@ def identify(texts: DataFrame, smoothing: float = 5.0, weight: float = 0.25) ->
     def shares(column: str) -> DataFrame:
         """For each value of the column, how many texts are in each language."""
         counts = guesses.filter(F.col(column) != "").groupBy(F.col(column).alias("of"), "guess").count()
-        return counts.groupBy("of").agg(*[F.sum(F.when(F.col("guess") == i, F.col("count")).otherwise(0)).cast("double").alias(f"n{i}") for i in range(n)]).select(
-            F.col("of").alias(f"{column}_of"), F.array(*[f"n{i}" for i in range(n)]).alias(f"{column}_counts"))
+        by_guess = counts.groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("guess", "count"))).alias("by_guess"))
+        return by_guess.select(F.col("of").alias(f"{column}_of"), F.transform(
+            F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.element_at("by_guess", i), F.lit(0)).cast("double")).alias(f"{column}_counts"))
 
     corpus = guesses.groupBy("guess").count().collect()
     total = sum(r["count"] for r in corpus)

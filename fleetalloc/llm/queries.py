@@ -10,6 +10,7 @@ from fleetalloc.llm.chat import fold, read_trained, read_turns, render
 from fleetalloc.llm.credentials import learn_formats, scan
 from fleetalloc.llm.decontamination import contaminated
 from fleetalloc.llm.extraction import main_text
+from fleetalloc.llm.language_codes import CODES
 from fleetalloc.llm.line_dedup import dedup_lines
 from fleetalloc.llm.mixing import mix
 from fleetalloc.llm.quality_model import classify, fit
@@ -95,7 +96,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.col("doc_id"), F.lit(None).cast("long").alias("page_id")).alias("id"),
         F.concat(F.lit("source "), "source").alias("host"), F.lower("lang").alias("declared"), F.lit("").alias("mark"), "text")
     pages = language_id.page_texts(_table(spark, data_dir, "pages")).withColumn("id", F.struct(F.lit(None).cast("long").alias("doc_id"), F.col("id").alias("page_id")))
-    return language_id.identify(docs.unionByName(pages)).select("id.doc_id", "id.page_id", "language", "probability")
+    return language_id.identify(docs.unionByName(pages), codes=CODES).select("id.doc_id", "id.page_id", "language", "probability")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,19 @@ def test_evidence_outvotes_wrong_declarations_and_settles_short_texts(spark):
     assert language_id.identify(texts.limit(0)).count() == 0
 
 
+def test_rare_languages_are_found_among_many(spark):
+    draw, rows = random.Random(5), []
+    names = [a + b for a in "abcdefghijkl" for b in "abcdefghijkl"]
+    for k, name in enumerate(names):
+        letters = draw.sample("abcdefghijklmnopqrstuvwxyz", 7)
+        for _ in range(2 if name == "ll" else 4):
+            text = " ".join("".join(draw.choices(letters, k=5)) for _ in range(60))
+            rows.append((len(rows), f"{k}.example", name, "", text))
+    texts = spark.createDataFrame(rows, "id long, host string, declared string, mark string, text string")
+    assert {r.id: r.language for r in language_id.identify(texts).collect()} == {r[0]: r[2] for r in rows}
+    assert {r.language for r in language_id.identify(texts, codes={"ab", "ll", "zz"}).collect()} == {"ab", "ll"}
+
+
 def test_pages_give_declaration_and_address(spark):
     pages = spark.createDataFrame([(1, "https://Www.Example.de/fr/x", "<html lang='fr-CA'>"), (2, "http://u@e.org:80", "<HTML class=a lang=EN>"), (3, None, None)],
                                   "page_id long, url string, html string")
