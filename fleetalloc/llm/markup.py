@@ -20,6 +20,8 @@ CHROME_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget complementary contentinfo alert".split())
 ARTICLE_NAMES = frozenset({"articlebody"})
+# Elements whose id can mark page furniture inside an article; headings, sections and anchors have ids made from their heading.
+GROUPS = frozenset("div ul ol".split())
 
 
 class Block(NamedTuple):
@@ -33,7 +35,13 @@ def _zone(tag: str, attributes: str, inside: str) -> str:
         return "chrome"
     if attributes:
         values = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(attributes)}
-        names = re.split(r"[\s_-]+", " ".join(values.get(k, "") for k in ("class", "id", "role")))
+        if inside == "article":
+            # Only whole names count here: "related-work" is a part of the text.
+            names = f"{values.get('class', '')} {values.get('role', '')}".split()
+            if tag in GROUPS and "section" not in names:
+                names.append(values.get("id", ""))
+        else:
+            names = re.split(r"[\s_-]+", " ".join(values.get(k, "") for k in ("class", "id", "role")))
         if not CHROME_NAMES.isdisjoint(names) or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""):
             return "chrome"
         if values.get("itemprop") in ARTICLE_NAMES or values.get("role") in ("main", "article"):

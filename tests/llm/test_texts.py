@@ -43,6 +43,14 @@ def test_articles_stay_also_when_pages_share_them(spark):
     assert {r.text for r in extraction.main_text(pages).collect()} == {expected}
 
 
+def test_names_made_from_headings_keep_their_text():
+    html = ("<article><h2 id=search-results>Results</h2><section id='related-work'><h2 id=share>Work</h2><p>Text</p></section>"
+            "<div class=section id=notice><p class='social-history'>More</p></div><div class='box share'>Share</div><div id=comments>First!</div></article>"
+            "<div class='related-links'>Links</div>")
+    assert [b.text for b in markup.blocks(html) if b.zone == "article"] == ["Results", "Work", "Text", "More"]
+    assert [b.text for b in markup.blocks(html) if b.zone == "chrome"] == ["Share", "First!", "Links"]
+
+
 def test_equal_runs_have_equal_names():
     draw = random.Random(0)
     words = [draw.choice("ab") for _ in range(3000)]
