@@ -98,7 +98,7 @@ def _runs(pages: DataFrame) -> DataFrame:
 
 
 def main_text(pages: DataFrame, min_pages: int = 3, min_covered: float = 0.5) -> DataFrame:
-    """``page_id``, ``url`` and ``text``: the blocks of the article, joined by an empty line.
+    """``page_id``, ``url`` and ``text``: the blocks of the main text, joined by an empty line.
 
     Runs count as boilerplate on ``min_pages`` pages of a host or more; pages
     with the same words outside of articles count once.  An open block goes
@@ -117,13 +117,12 @@ def main_text(pages: DataFrame, min_pages: int = 3, min_covered: float = 0.5) ->
 
 
 def _kept_text(found: DataFrame, min_covered: float) -> DataFrame:
-    """Join the blocks that stay: those of the article, or the open ones that are not covered where there is no article."""
+    """Join the blocks that stay: those of articles, and the open ones that are not covered."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, covered in zip(batch.column("blocks").to_pylist(), batch.column("covered").to_pylist(), strict=True):
-                has_article = any(b["zone"] == "article" for b in page)
                 repeated, at, kept = set(covered or ()), 0, []
                 for block in page:
                     if block["zone"] == "article":
@@ -132,7 +131,7 @@ def _kept_text(found: DataFrame, min_covered: float) -> DataFrame:
                     words = len(block["text"].split())
                     known = sum(i in repeated for i in range(at, at + words)) if repeated else 0
                     at += words
-                    if block["zone"] == "open" and not has_article and known < min_covered * words:
+                    if block["zone"] == "open" and known < min_covered * words:
                         kept.append(block["text"])
                 texts.append("\n\n".join(kept))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])

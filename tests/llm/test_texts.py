@@ -43,6 +43,13 @@ def test_articles_stay_also_when_pages_share_them(spark):
     assert {r.text for r in extraction.main_text(pages).collect()} == {expected}
 
 
+def test_text_beside_teasers_stays(spark):
+    texts = {i: prose(i, 40).split("\n") for i in range(6)}
+    rows = [(i, f"https://h.example/{i}", _page(i, "".join(f"<div>{x}</div>" for x in texts[i]) + f"<article>Teaser {i}</article>")) for i in texts]
+    got = extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "\n\n".join([*texts[i], f"Teaser {i}"]) for i in texts}
+
+
 def test_names_made_from_headings_keep_their_text():
     html = ("<article><h2 id=search-results>Results</h2><section id='related-work'><h2 id=share>Work</h2><p>Text</p></section>"
             "<div class=section id=notice><p class='social-history'>More</p></div><div class='box share'>Share</div><div id=comments>First!</div></article>"
