@@ -2,8 +2,8 @@
 
 The base patterns label credentials.  From a bounded sample of each kind a
 probabilistic automaton is inferred: the strings form a prefix tree, and states
-whose continuations don't differ significantly are merged.  Every other long
-token with a digit is then scored by how much likelier the automata make it
+whose continuations don't differ significantly are merged.  Every other
+token of at least twelve characters is then scored by how much likelier the automata make it
 than an automaton learned from ordinary long tokens does.
 """
 
@@ -31,8 +31,7 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+LONG = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -223,7 +222,7 @@ def scan(docs: DataFrame, formats: Formats) -> DataFrame:
             base, every = [], []
             for text in batch.column("text").to_pylist():
                 spans = base_spans(text or "")
-                more = [(m.start(), 3, m.end(), "") for m in other_tokens(text or "", spans) if DIGIT.search(m[0]) and formats.matches(m[0])]
+                more = [(m.start(), 3, m.end(), "") for m in other_tokens(text or "", spans) if formats.matches(m[0])]
                 for out, found in ((base, spans), (every, sorted(spans + more))):
                     out.append([f"{KINDS[kind]}:{start}:{end}" for start, kind, end, _ in found])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.list_(pa.string())) for x in (base, every))],

@@ -225,6 +225,20 @@ def test_learned_formats_find_what_the_patterns_miss(spark):
     assert credentials.scan(df.limit(0), credentials.learn_formats(df.limit(0))).count() == 0
 
 
+def test_short_credentials_and_those_without_digits_are_scored(spark):
+    draw = random.Random(8)
+
+    def key(n, chars="ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"):
+        return "".join(draw.choices(chars, k=n))
+
+    # Made-up keys and joined words; the words are what is ordinary here.
+    rows = [(i, f"token={key(12 + i % 8)} {' '.join(''.join(prose(i * 9 + k, 3).split()) for k in range(5))}", "a") for i in range(200)]
+    rows += [(1000, "key Zq7RkX2mWv9T here", "a"), (1001, "key QzRkXwmWvGTjHbYp here", "a"), (1002, f"word {''.join(prose(77777, 3).split())} here", "a")]
+    df = documents(spark, rows)
+    got = {r.doc_id: r.spans for r in credentials.scan(df, credentials.learn_formats(df)).collect()}
+    assert (got[1000], got[1001], got[1002]) == (["learned:4:16"], ["learned:4:20"], [])
+
+
 def test_automaton_merges_states_and_keeps_probabilities():
     draw = random.Random(0)
     # After each pair of digit and letter, half of the strings end.
