@@ -196,6 +196,17 @@ def links(prints: DataFrame, radius: int = 3, part: int = PART) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``id``, ``digest``, ``print``, ``component`` (a fingerprint that names the group) and ``component_id``, one row per row."""
+    prints = stage(fingerprints(docs, shingle), "fingerprints")
+    groups = components(links(prints, radius))
+    least = prints.groupBy("print").agg(F.min("id").alias("least"))
+    joined = least.join(groups, F.col("print") == F.col("node"), "left").withColumn("component", F.coalesce("component", "print"))
+    smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = joined.join(smallest, "component").select(F.col("print").alias("of"), "component", "component_id")
+    return prints.join(named, F.col("print") == F.col("of")).drop("of")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``id``, ``digest``, ``fingerprint`` (16 hex digits) and ``component_id``, one row per row of ``docs``.
 
@@ -205,20 +216,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     are compared.  Texts without words have fingerprint 0 and are linked like
     any other.
     """
-    prints = stage(fingerprints(docs, shingle), "fingerprints")
-    groups = components(links(prints, radius))
-    least = prints.groupBy("print").agg(F.min("id").alias("least"))
-    joined = least.join(groups, F.col("print") == F.col("node"), "left").withColumn("component", F.coalesce("component", "print"))
-    smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = joined.join(smallest, "component").select(F.col("print").alias("of"), "component_id")
-    return prints.join(named, F.col("print") == F.col("of")).select(
+    return _grouped(docs, shingle, radius).select(
         "id", "digest", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; columns unchanged.
+    """One row of each group of near duplicates, columns unchanged: that with the smallest id, if any has one.
 
-    Documents without an id are all kept, as nothing tells them apart.
+    Where several versions share this id, the one with the smallest digest
+    stays, and of repeated rows the smallest.
     """
-    first = near_duplicates(docs, shingle, radius).filter("id = component_id OR id IS NULL").select("id", "digest").distinct()
-    return join_result(docs, first, "left_semi").select("row.*")
+    first = (_grouped(docs, shingle, radius).groupBy("component")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "digest")).alias("first")).select("first.id", "first.digest"))
+    rows = join_result(docs, first, "left_semi")
+    return rows.groupBy(F.col("row.doc_id"), F.xxhash64("row.text")).agg(F.min("row").alias("row")).select("row.*")

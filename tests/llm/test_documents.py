@@ -232,6 +232,14 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept if r.doc_id is not None} == {x for x in least.values() if x is not None}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = prose(1, 200)
+    rows = [(5, text, "a"), (5, text, "a"), (5, text, "b"), (5, f"{text}\n", "a"), (7, text, "a"), (None, text, "a"),
+            (None, prose(2, 200), "a"), (None, prose(2, 200), "a"), (None, prose(2, 200) + " ", "b"), (None, prose(3, 200), "a")]
+    kept = simhash.one_of_each(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text.strip()) for r in kept) == {(5, text): 1, (None, prose(2, 200)): 1, (None, prose(3, 200)): 1}
+
+
 def test_bit_sliced_distances_equal_counting_bits():
     import numpy as np
 
