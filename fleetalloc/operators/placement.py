@@ -1,9 +1,8 @@
 """The placement kernel: one pool's fleet, taking tasks one at a time.
 
-This is the only per-row Python in the package.  It holds three integer
-arrays of the pool's servers (free CPU, free memory, CPU in use) in
-``server_seq`` order and answers one task at a time, so its memory is the
-size of the fleet, not of the backlog.
+It holds three integer arrays of the pool's servers (free CPU, free memory, CPU
+in use) in ``server_seq`` order and answers one task at a time, so its memory is
+the size of the fleet, not of the backlog.
 
 Policies:
 
@@ -59,26 +58,45 @@ class Fleet:
             self._order = sorted((v, i) for i, v in enumerate(score))
             self._arrays = tuple(np.asarray(a, dtype=np.int64) for a in (self.cpu_free, self.mem_free, self.cpu_used))
 
+    def choose(self, cpu: int, mem: int) -> int:
+        """Index of the server that the policy gives the task, or -1 when it fits none."""
+        return self._choose_small(cpu, mem) if self._small else self._choose_sorted(cpu, mem)
+
     def place(self, cpu: int, mem: int) -> int:
-        """Index of the chosen server, or -1 when the task fits none; commits the choice."""
-        j = self._choose_small(cpu, mem) if self._small else self._choose_sorted(cpu, mem)
+        """Like ``choose``, and uses up the chosen server's capacity."""
+        j = self.choose(cpu, mem)
         if j >= 0:
-            if self._order is not None:
-                score = self.cpu_free if self.policy == "best_fit" else self.cpu_used
-                old = score[j]
-                new = old - cpu if self.policy == "best_fit" else old + cpu
-                del self._order[bisect.bisect_left(self._order, (old, j))]
-                bisect.insort(self._order, (new, j))
-            self.cpu_free[j] -= cpu
-            self.mem_free[j] -= mem
-            self.cpu_used[j] += cpu
-            if self._arrays is not None:
-                a_cf, a_mf, a_cu = self._arrays
-                a_cf[j] -= cpu
-                a_mf[j] -= mem
-                a_cu[j] += cpu
+            self.take(j, cpu, mem)
         return j
 
+    def take(self, j: int, cpu: int, mem: int) -> None:
+        """Use up capacity of server ``j``; negative amounts give it back."""
+        if self._order is not None:
+            score = self.cpu_free if self.policy == "best_fit" else self.cpu_used
+            old = score[j]
+            new = old - cpu if self.policy == "best_fit" else old + cpu
+            del self._order[bisect.bisect_left(self._order, (old, j))]
+            bisect.insort(self._order, (new, j))
+        self.cpu_free[j] -= cpu
+        self.mem_free[j] -= mem
+        self.cpu_used[j] += cpu
+        if self._arrays is not None:
+            a_cf, a_mf, a_cu = self._arrays
+            a_cf[j] -= cpu
+            a_mf[j] -= mem
+            a_cu[j] += cpu
+
+    def hide(self, j: int) -> int:
+        """Let server ``j`` take no task until ``show`` gets back what this returns."""
+        free = self.mem_free[j]
+        self.show(j, _MIN)
+        return free
+
+    def show(self, j: int, free: int) -> None:
+        self.mem_free[j] = free
+        if self._arrays is not None:
+            self._arrays[1][j] = free
+
     def _choose_sorted(self, cpu: int, mem: int) -> int:
         keys = self._order
         cf, mf = self.cpu_free, self.mem_free
@@ -164,4 +182,4 @@ class Fleet:
         return (list(self.ids), list(self.cpu_free), list(self.mem_free), list(self.cpu_used))
 
 
-_MAX = np.iinfo(np.int64).max
+_MAX, _MIN = np.iinfo(np.int64).max, np.iinfo(np.int64).min

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetalloc.operators import backlog as bl
 from fleetalloc.operators import capacity as cap
+from fleetalloc.operators import fleet_studies as fs
 from fleetalloc.operators import ledger as led
 from fleetalloc.operators import submissions as sub
 from fleetalloc.operators.allocation import allocate, audit_messages, result_pairs
 from fleetalloc.plans import queries as q
-from fleetalloc.session import apply_recommended_conf, intermediate_tables
+from fleetalloc.session import apply_recommended_conf, intermediate_tables, stage
 from fleetalloc.sources import envelopes as env
 from fleetalloc.sources.tables import read_input
 from fleetalloc.streaming import jobs as st
@@ -153,7 +154,31 @@ def run_incremental(spark: SparkSession, data_dir: str, out_dir: str, policy: st
     return {"work": out_dir}
 
 
+def run_placement_what_if(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Each plan's allocations, and the outcome per plan and pool."""
+    room, changes = q.room_table(spark, data_dir), q.fleet_changes(spark, data_dir)
+    placed = stage(fs.placements_by_plan(q.pending_records(spark, data_dir), room, changes), "plan-runs")
+    return {"allocations": _write(placed.filter("plan_id IS NOT NULL"), f"{out_dir}/plan_allocations"),
+            "outcomes": _write(fs.plan_outcomes(placed, room, changes), f"{out_dir}/placement_what_if")}
+
+
+def run_overload_relief(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The moves, and the servers that are still overcommitted after them."""
+    path = _write(q.overload_relief(spark, data_dir), f"{out_dir}/overload_relief")
+    after = fs.room_after_moves(q.room(spark, data_dir), spark.read.parquet(path))
+    return {"moves": path, "overcommitted": _write(cap.overcommitted_servers(after), f"{out_dir}/overcommitted_servers")}
+
+
+def run_fleet_repack(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Every running task's new server, and the servers that this frees."""
+    path = _write(q.fleet_repack(spark, data_dir), f"{out_dir}/fleet_repack")
+    return {"moves": path, "freed_servers": _write(fs.freed_servers(spark.read.parquet(path)), f"{out_dir}/freed_servers")}
+
+
 JOBS = {
+    "placement_what_if": run_placement_what_if,
+    "overload_relief": run_overload_relief,
+    "fleet_repack": run_fleet_repack,
     "tasks_ingest": run_tasks_ingest,
     "servers_unnest": run_servers_unnest,
     "capacity_snapshot": run_capacity_snapshot,
@@ -202,7 +227,7 @@ QUERY_JOBS = sorted(
     n for n in dir(q)
     if not n.startswith("_") and callable(getattr(q, n)) and getattr(getattr(q, n), "__module__", "") == q.__name__
     and n not in {"backlog", "inventory", "room", "decisions", "arrivals", "backlog_table", "room_table",
-                  "arrivals_table", "pending_records", "headroom_after", "incremental"}
+                  "arrivals_table", "pending_records", "headroom_after", "incremental", "fleet_changes"}
 )
 
 

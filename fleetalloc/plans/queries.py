@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetalloc.operators import backlog as bl
 from fleetalloc.operators import capacity as cap
+from fleetalloc.operators import fleet_studies as fs
 from fleetalloc.operators import ledger as led
 from fleetalloc.operators import matching as mt
 from fleetalloc.operators import submissions as sub
@@ -524,3 +525,68 @@ def capacity_shortfall(spark, data_dir):
         F.greatest(F.col("cpu_rejected") - F.coalesce("cpu_free_after", z), z).alias("cpu_short"),
         F.greatest(F.col("memory_rejected") - F.coalesce("memory_free_after", z), z).alias("memory_short"),
     )
+
+
+# ---------------------------------------------------------------- fleet studies
+
+def fleet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned changes of all fleet plans."""
+    return fs.unique_changes(read_input(spark, data_dir, "fleet_changes"))
+
+
+def placement_what_if(spark, data_dir):
+    """For each fleet plan and pool, how many tasks a best-fit run would place with and without it."""
+    r, changes = room_table(spark, data_dir), fleet_changes(spark, data_dir)
+    placed = stage(fs.placements_by_plan(pending_records(spark, data_dir), r, changes), "plan-allocations")
+    return fs.plan_outcomes(placed, r, changes)
+
+
+def server_loss_impact(spark, data_dir):
+    """For each server, what of its running tasks the rest of its pool could not take over."""
+    return fs.server_losses(room_table(spark, data_dir), cap.unnest_servers(inventory(spark, data_dir))[1])
+
+
+def overload_relief(spark, data_dir):
+    """Running tasks to move off overcommitted servers, and the server that each goes to."""
+    return fs.relieve(room_table(spark, data_dir), cap.unnest_servers(inventory(spark, data_dir))[1])
+
+
+def placement_fragmentation(spark, data_dir):
+    """The tasks a best-fit run rejects, and whether their pool had the room in total but on no single server."""
+    return fs.rejections(pending_records(spark, data_dir), room(spark, data_dir))
+
+
+def fleet_repack(spark, data_dir):
+    """Where each running task would run if its pool were emptied and packed anew by best fit."""
+    servers, ledger = cap.unnest_servers(inventory(spark, data_dir))
+    return fs.repack(servers, ledger)
+
+
+def server_utilisation(spark, data_dir):
+    """Per server the share of CPU and memory in use now and after a run of each policy.
+
+    Both policies run side by side in one pass.  A share is null where the
+    capacity is null or 0, and above 1 on an overcommitted server.
+    """
+    r = room_table(spark, data_dir)
+    runs = {"best_fit": "best_fit", "least_loaded": "least_loaded"}
+    placed = stage(allocate_policies(pending_records(spark, data_dir), r, runs, skip_copies=True), "both-runs")
+
+    def shares(headroom: DataFrame, when: str) -> list:
+        return [F.try_divide(headroom[f"{what}_used"], headroom[f"{what}_capacity"]).alias(f"{what}_share_{when}") for what in ("cpu", "memory")]
+
+    out = r.select("pool_id", "server_id", *shares(r, "now"))
+    for run in runs:
+        after = headroom_after(r, placed.withColumn("server_id", F.col(run)))
+        out = out.join(after.select("pool_id", "server_id", *shares(after, run)), ["pool_id", "server_id"])
+    return out
+
+
+def pool_skew_report(spark, data_dir):
+    """Per pool its share of the backlog, its servers, and its share of all fit tests that testing every server for every task takes."""
+    tasks = backlog(spark, data_dir).groupBy("pool_id").agg(F.count(F.lit(1)).alias("n_tasks"))
+    servers = cap.unique_servers(inventory(spark, data_dir)).groupBy("pool_id").agg(F.count(F.lit(1)).alias("n_servers"))
+    pools = stage(tasks.join(servers, "pool_id", "left").na.fill(0).withColumn("pass_length", F.col("n_tasks") * F.col("n_servers")), "pool-sizes")
+    total = pools.agg(F.sum("n_tasks").alias("tasks"), F.sum(F.col("pass_length").cast("double")).alias("tests")).first()
+    return pools.select("pool_id", "n_tasks", (F.col("n_tasks") / F.lit(total.tasks)).alias("backlog_share"), "n_servers", "pass_length",
+                        (F.col("pass_length") / F.lit(total.tests or 1.0)).alias("pass_share"))

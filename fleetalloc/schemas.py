@@ -36,6 +36,11 @@ DECISIONS = (
     "memory_required bigint, server_id string"
 )
 
+FLEET_CHANGES = (
+    "plan_id bigint, change_seq bigint, pool_id bigint, action string, server_id string, "
+    "cpu_capacity bigint, memory_capacity bigint"
+)
+
 BY_TABLE = {
     "task_records": TASK_RECORDS,
     "server_inventory": SERVER_INVENTORY,
@@ -43,4 +48,5 @@ BY_TABLE = {
     "envelopes": ENVELOPES,
     "task_arrivals": TASK_ARRIVALS,
     "decisions": DECISIONS,
+    "fleet_changes": FLEET_CHANGES,
 }

@@ -79,6 +79,130 @@ def place(tasks: list[dict], servers: list[dict], policy: str, order_key) -> dic
     return result
 
 
+# ------------------------------------------------------------------ fleet studies
+
+DEMAND = "cpu_required", "memory_required"
+FREE = "cpu_free", "memory_free"
+
+
+def running_rows(data_dir: str) -> list[dict]:
+    """Running tasks in the order of the inventory and of their slots."""
+    servers = {r["server_id"]: {k: _py(v) for k, v in r.items()} for r in reversed(load(data_dir, "server_inventory").to_dict("records"))}
+    return [
+        dict(pool_id=s["pool_id"], server_id=s["server_id"], slot=slot, **{k: _py(v) for k, v in t.items()})
+        for s in sorted(servers.values(), key=lambda s: (s["server_seq"], s["server_id"])) for slot, t in enumerate(s["tasks"] if s["tasks"] is not None else [])]
+
+
+def fits(task: dict, server: dict) -> bool:
+    pairs = [(task[d], server[f]) for d, f in zip(DEMAND, FREE)]
+    return all(d is not None and f is not None and f >= d for d, f in pairs)
+
+
+def put(task: dict, server: dict, sign: int = 1) -> None:
+    server["cpu_used"] += sign * task["cpu_required"]
+    for d, f in zip(DEMAND, FREE):
+        if server[f] is not None:
+            server[f] -= sign * task[d]
+
+
+def best_fit(task: dict, fleet: list[dict]) -> dict | None:
+    """The fitting server with the least free CPU, the first of equals; it takes the task."""
+    found = min((s for s in fleet if fits(task, s)), key=lambda s: s["cpu_free"], default=None)
+    if found:
+        put(task, found)
+    return found
+
+
+def fleets(data_dir: str) -> dict:
+    """Per pool, copies of its servers in inventory order."""
+    out: dict = {}
+    for s in sorted(room_rows(data_dir), key=lambda s: s["server_seq"]):
+        out.setdefault(s["pool_id"], []).append(dict(s))
+    return out
+
+
+def rejected_demand(tasks: list[dict]) -> list[int]:
+    return [sum(t[d] or 0 for t in tasks) for d in DEMAND]
+
+
+def what_if(data_dir: str) -> list[dict]:
+    changes = {}
+    for r in load(data_dir, "fleet_changes").to_dict("records"):
+        changes.setdefault(r["change_seq"], {k: _py(v) for k, v in r.items()})
+    tasks: dict = {}
+    for t in backlog_rows(data_dir):
+        tasks.setdefault(t["pool_id"], []).append(t)
+    plans: dict = {}
+    for seq in sorted(changes):
+        plans.setdefault((changes[seq]["plan_id"], changes[seq]["pool_id"]), []).append(changes[seq])
+    out = []
+    for (plan, pool), steps in plans.items():
+        now = fleets(data_dir).get(pool, [])
+        drained = {c["server_id"] for c in steps if c["action"] == "drain"}
+        planned = [dict(s) for s in now if s["server_id"] not in drained]
+        planned += [dict(cpu_free=c["cpu_capacity"], memory_free=c["memory_capacity"], cpu_used=0) for c in steps if c["action"] == "add"]
+        n_servers, own = len(planned), tasks.get(pool, [])
+        rejected = [t for t in own if not best_fit(t, planned)]
+        cpu, memory = rejected_demand(rejected)
+        out.append(dict(plan_id=plan, pool_id=pool, n_tasks=len(own), n_servers_now=len(now), n_servers=n_servers,
+                        n_placed_now=sum(bool(best_fit(t, now)) for t in own), n_placed=len(own) - len(rejected), cpu_rejected=cpu, memory_rejected=memory))
+    return out
+
+
+def losses(data_dir: str) -> list[dict]:
+    tasks: dict = {}
+    for t in running_rows(data_dir):
+        tasks.setdefault(t["server_id"], []).append(t)
+    out = []
+    for pool, fleet in fleets(data_dir).items():
+        for lost in fleet:
+            others = [dict(s) for s in fleet if s is not lost]
+            stranded = [t for t in tasks.get(lost["server_id"], []) if not best_fit(t, others)]
+            cpu, memory = rejected_demand(stranded)
+            out.append(dict(pool_id=pool, server_id=lost["server_id"], n_tasks=len(tasks.get(lost["server_id"], [])),
+                            n_stranded=len(stranded), cpu_stranded=cpu, memory_stranded=memory))
+    return out
+
+
+def relief(data_dir: str) -> tuple[list[dict], list[str]]:
+    """Moves, and the servers still overcommitted."""
+    lacks = lambda s: [s[f] is not None and s[f] < 0 for f in FREE]
+    tasks, moves, left = running_rows(data_dir), [], []
+    for fleet in fleets(data_dir).values():
+        for full in [s for s in fleet if any(lacks(s))]:
+            for t in reversed([t for t in tasks if t["server_id"] == full["server_id"]]):
+                if any(lack and (t[d] or 0) > 0 for lack, d in zip(lacks(full), DEMAND)):
+                    to = min((s for s in fleet if s is not full and fits(t, s)), key=lambda s: s["cpu_used"], default=None)
+                    if to:
+                        put(t, to)
+                        put(t, full, -1)
+                        moves.append(t | {"new_server_id": to["server_id"]})
+        left += [s["server_id"] for s in fleet if any(lacks(s))]
+    return moves, left
+
+
+def fragmentation(data_dir: str) -> list[dict]:
+    pools, out = fleets(data_dir), []
+    for t in backlog_rows(data_dir):
+        fleet = pools.get(t["pool_id"], [])
+        if best_fit(t, fleet):
+            continue
+        is_open = [s for s in fleet if all(s[f] is not None and s[f] >= 0 for f in FREE)]
+        cpu, memory = (sum(s[f] for s in is_open) for f in FREE)
+        known = all(t[d] is not None for d in DEMAND)
+        out.append(t | dict(pool_cpu_free=cpu, pool_memory_free=memory,
+                            fragmented=bool(is_open) and cpu >= t["cpu_required"] and memory >= t["memory_required"] if known else None))
+    return out
+
+
+def repack(data_dir: str) -> list[dict]:
+    pools = fleets(data_dir)
+    for fleet in pools.values():
+        for s in fleet:
+            s.update({f: None if s[f] is None else s[f] + s[u] for f, u in zip(FREE, ("cpu_used", "memory_used"))})
+    return [t | {"new_server_id": (best_fit(t, pools[t["pool_id"]]) or {}).get("server_id")} for t in running_rows(data_dir)]
+
+
 # ------------------------------------------------------------------ text
 
 _SPACE = "\t\n\x0b\x0c\r﻿  "
