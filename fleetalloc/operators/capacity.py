@@ -93,6 +93,22 @@ def headroom_from_ledger(servers: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def added_load(tasks: DataFrame) -> DataFrame:
+    """Per server, the number and summed demand of the tasks that name it in ``server_id``."""
+    return tasks.where(F.col("server_id").isNotNull()).groupBy("pool_id", "server_id").agg(
+        F.count(F.lit(1)).alias("added_tasks"), F.sum("cpu_required").alias("added_cpu"), F.sum("memory_required").alias("added_memory"))
+
+
+def with_load(room: DataFrame, added: DataFrame) -> DataFrame:
+    """The headroom once each server also runs what ``added_load`` found for it."""
+    joined = room.join(added.select("pool_id", "server_id", "added_tasks", "added_cpu", "added_memory"), ["pool_id", "server_id"], "left")
+    n, cpu, memory = (F.col(old) + F.coalesce(new, _zero()) for old, new in (
+        ("n_tasks", "added_tasks"), ("cpu_used", "added_cpu"), ("memory_used", "added_memory")))
+    return joined.select(
+        *SERVER_COLUMNS, n.alias("n_tasks"), cpu.alias("cpu_used"), memory.alias("memory_used"),
+        (F.col("cpu_capacity") - cpu).alias("cpu_free"), (F.col("memory_capacity") - memory).alias("memory_free"))
+
+
 def unnest_servers(inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flatten the inventory into (servers, ledger).
 

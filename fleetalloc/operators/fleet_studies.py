@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetalloc.operators import placement, pool_pass
 from fleetalloc.operators.allocation import allocate_policies
+from fleetalloc.operators.capacity import added_load, with_load
 from fleetalloc.operators.placement import Fleet
 from fleetalloc.operators.pool_pass import by_pool, demands, without_copies
 
@@ -176,6 +177,7 @@ def server_losses(room: DataFrame, running: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- moved tasks
 
+ADDED = "added_tasks", "added_cpu", "added_memory"
 MOVES = "pool_id bigint, server_id string, slot bigint, task_id string, cpu_required bigint, memory_required bigint, new_server_id string"
 MOVE_COLUMNS = "pool_id server_id slot task_id cpu_required memory_required new_server_id"
 
@@ -223,16 +225,10 @@ def relieve(room: DataFrame, running: DataFrame) -> DataFrame:
 
 def room_after_moves(room: DataFrame, moves: DataFrame) -> DataFrame:
     """The headroom once tasks have moved."""
-    demand = "cpu_required", "memory_required"
-    changed = (moves.select("pool_id", "server_id", F.lit(-1).alias("tasks"), *[-F.col(c) for c in demand])
-               .union(moves.select("pool_id", "new_server_id", F.lit(1), *demand)).toDF("pool_id", "server_id", "tasks", *demand)
-               .groupBy("pool_id", "server_id").agg(*[F.sum(c).alias(f"more_{c}") for c in ("tasks", *demand)]))
-    more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("tasks", *demand)}
-    return room.join(changed, ["pool_id", "server_id"], "left").withColumns({
-        "n_tasks": F.col("n_tasks") + more["tasks"],
-        "cpu_used": F.col("cpu_used") + more["cpu_required"], "cpu_free": F.col("cpu_free") - more["cpu_required"],
-        "memory_used": F.col("memory_used") + more["memory_required"], "memory_free": F.col("memory_free") - more["memory_required"],
-    }).select(room.columns)
+    gone = added_load(moves).select("pool_id", "server_id", *[(-F.col(c)).alias(c) for c in ADDED])
+    come = added_load(moves.drop("server_id").withColumnRenamed("new_server_id", "server_id"))
+    changed = gone.unionByName(come).groupBy("pool_id", "server_id").agg(*[F.sum(c).alias(c) for c in ADDED])
+    return with_load(room, changed)
 
 
 def repack(servers: DataFrame, running: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetalloc.operators.allocation import audit_messages, result_pairs
 from fleetalloc.operators.capacity import LEDGER_COLUMNS, SERVER_COLUMNS, unique_servers
 from fleetalloc.operators.ranking import rank_within
 from fleetalloc.schemas import TASK_ELEMENT
@@ -108,14 +109,7 @@ def allocation_map_upsert(old_map: DataFrame, run_map: DataFrame) -> DataFrame:
 
 def allocation_report(decisions: DataFrame) -> DataFrame:
     """One audit row per logged decision with its result and message texts."""
-    tid = F.coalesce(F.col("task_id"), F.lit(""))
-    placed = F.col("server_id").isNotNull()
-    return decisions.select(
-        "pool_id", "seq", "task_id", "server_id",
-        F.coalesce(F.col("server_id"), F.lit("No Server Available")).alias("result"),
-        F.when(placed, F.concat(F.lit("Task "), tid, F.lit(" -> Server "), F.col("server_id")))
-        .otherwise(F.concat(F.lit("Task "), tid, F.lit(" -> No server available"))).alias("message"),
-    )
+    return audit_messages(result_pairs(decisions)).select("pool_id", "seq", "task_id", "server_id", "result", "message")
 
 
 __all__ = [

@@ -400,21 +400,7 @@ def headroom_after(r: DataFrame, allocations: DataFrame) -> DataFrame:
     placed tasks are summed per server (partial aggregate) instead of
     re-exploding the whole ledger.
     """
-    placed = allocations.where(F.col("server_id").isNotNull()).groupBy("pool_id", "server_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("cpu_required").alias("_c"),
-        F.sum("memory_required").alias("_m"),
-    )
-    j = r.join(placed, on=["pool_id", "server_id"], how="left")
-    z = F.lit(0).cast("bigint")
-    n_tasks = F.col("n_tasks") + F.coalesce("_n", z)
-    cpu_used = F.col("cpu_used") + F.coalesce("_c", z)
-    mem_used = F.col("memory_used") + F.coalesce("_m", z)
-    return j.select(
-        *cap.SERVER_COLUMNS, n_tasks.alias("n_tasks"), cpu_used.alias("cpu_used"), mem_used.alias("memory_used"),
-        (F.col("cpu_capacity") - cpu_used).alias("cpu_free"),
-        (F.col("memory_capacity") - mem_used).alias("memory_free"),
-    )
+    return cap.with_load(r, cap.added_load(allocations))
 
 
 def headroom_after_best_fit(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -61,8 +62,53 @@ def intermediate_tables(spark: SparkSession, out_dir: str) -> Iterator[None]:
     try:
         yield
     finally:
-        made = context._jvm.org.apache.hadoop.fs.Path(context.getCheckpointDir())
-        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+        _remove(spark, context.getCheckpointDir())
+
+
+def _remove(spark: SparkSession, made: str) -> None:
+    """Remove a folder that this run has made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+# Folders that ``stage`` has made in this thread since ``passing_tables`` began.
+_staged = threading.local()
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` writes meanwhile: for jobs that run again and again, like a stream's micro-batches."""
+    outer, _staged.folders = getattr(_staged, "folders", None), []
+    try:
+        yield
+    finally:
+        for folder in _staged.folders:
+            _remove(spark, folder)
+        _staged.folders = outer
+
+
+class Versions:
+    """A table of which each micro-batch of a stream writes a new version, in a folder named by its id.
+
+    A micro-batch, also a replayed one, reads the version before its own.  Older
+    ones that this run has written are removed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.written = spark, folder, []
+
+    def latest(self, before: int | None = None) -> str | None:
+        """Path of the newest complete version (of those before a micro-batch)."""
+        ids = [int(name.removeprefix("batch_id=")) for name in complete_tables(self.spark, self.folder)]
+        ids = [i for i in ids if before is None or i < before]
+        return f"{self.folder}/batch_id={max(ids)}" if ids else None
+
+    def write(self, table: DataFrame, batch_id: int) -> None:
+        path = f"{self.folder}/batch_id={batch_id}"
+        table.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        while len(self.written) > 2:
+            _remove(self.spark, self.written.pop(0))
 
 
 def new_work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
@@ -82,6 +128,8 @@ def stage(df: DataFrame, name: str, base: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name, base)
+    if getattr(_staged, "folders", None) is not None:
+        _staged.folders.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -20,6 +20,10 @@ from fleetalloc.operators.submissions import parse_submissions
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# The parser refuses numbers of more than 1,000 digits.
+_LONG_NUMBER = "[0-9]{101}"
+_STRING_OR_LONG_NUMBER = r'(?s)("(?:[^"\\]++|\\.)*+")|([0-9]{100})[0-9]++'
+
 
 def write_batches(submissions: DataFrame) -> DataFrame:
     """One envelope per ``batch_id``, items in ascending ``seq``, nulls kept."""
@@ -30,6 +34,14 @@ def write_batches(submissions: DataFrame) -> DataFrame:
     return items.select("batch_id", envelope_json(F.transform("_i", lambda e: e["j"])).alias("json"))
 
 
+def _readable(body: Column) -> Column:
+    """The body with digits after the 100th of a number left out.
+
+    Such a number is no 64-bit integer either way.  Digits in strings stay.
+    """
+    return F.when(body.rlike(_LONG_NUMBER), F.regexp_replace(body, _STRING_OR_LONG_NUMBER, "$1$2")).otherwise(body)
+
+
 def _items(body: Column) -> Column:
     """The tasks array as variants, or null when the body is not an envelope.
 
@@ -55,10 +67,11 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Envelopes counted once per ``batch_id``, with their items as an array of structs.
 
     ``items`` is null for a body that is null, not valid JSON, or has no
-    ``tasks`` array.
+    ``tasks`` array.  Spark's parser sets limits: a body with more than 1,000
+    levels of nesting, or a key of more than 50,000 characters, counts as not valid.
     """
     unique = envelopes.dropDuplicates(["batch_id"])
-    tasks = _items(F.col("body"))
+    tasks = _items(_readable(F.col("body")))
 
     def item(x):
         task_id, priority = _item_fields(x)

@@ -23,7 +23,7 @@ from fleetalloc.operators import capacity as cap
 from fleetalloc.operators.allocation import allocate
 from fleetalloc.operators.ranking import rank_within
 from fleetalloc.operators.submissions import stream_intake
-from fleetalloc.session import complete_tables, new_work_dir, stage_once
+from fleetalloc.session import Versions, complete_tables, new_work_dir, passing_tables, stage_once
 from fleetalloc.sources.tables import read_input, stream_table
 
 
@@ -57,20 +57,16 @@ def allocate_stream(spark: SparkSession, tasks: DataFrame, room: DataFrame, poli
     """
     first = stage_once(room, "room", work)
     clean = tasks.where(F.col("pool_id").isNotNull()).dropDuplicates(["seq"])
-    decisions, versions = f"{work}/allocations", f"{work}/headroom"
+    decisions, versions = f"{work}/allocations", Versions(spark, f"{work}/headroom")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, versions, before=batch_id)
+        previous = versions.latest(before=batch_id)
         free = first if previous is None else spark.read.parquet(previous)
         path = f"{decisions}/batch_id={batch_id}"
         order = [("arrived_at", "asc_nulls_last"), ("seq", "asc_nulls_last")]
         allocate(batch, free, policy, keep=["arrived_at"], sort=order).write.mode("overwrite").parquet(path)
-        added = (
-            spark.read.schema(PLACED).parquet(path).where(F.col("server_id").isNotNull()).groupBy("pool_id", "server_id")
-            .agg(F.count(F.lit(1)).alias("added_tasks"), F.sum("cpu_required").alias("added_cpu"),
-                 F.sum("memory_required").alias("added_memory"))
-        )
-        _headroom_with(free, added).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+        added = cap.added_load(spark.read.schema(PLACED).parquet(path))
+        versions.write(cap.with_load(free, added), batch_id)
 
     q = (
         clean.writeStream.outputMode("append").foreachBatch(write_batch)
@@ -110,19 +106,19 @@ def tasks_append_stream(spark: SparkSession, backlog: DataFrame, stream: DataFra
     base = stage_once(backlog.withColumn("arrival_seq", F.lit(None).cast("bigint")).select(APPENDED_COLUMNS), "backlog", work)
     first = stage_once(base.groupBy("pool_id").agg(F.max("seq").alias("last_seq")), "backlog-seq", work)
     clean = stream.where(F.col("pool_id").isNotNull()).dropDuplicates(["arrival_seq"]).drop("arrived_at")
-    appended, last_seqs = f"{work}/appended", f"{work}/last-seq"
+    appended, last_seqs = f"{work}/appended", Versions(spark, f"{work}/last-seq")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        previous = _latest_version(spark, last_seqs, before=batch_id)
+        previous = last_seqs.latest(before=batch_id)
         last = first if previous is None else spark.read.parquet(previous)
-        numbered = rank_within(batch, ["pool_id"], [], "arrival_seq").join(last, "pool_id", "left")
-        (numbered.withColumn("seq", F.coalesce("last_seq", F.lit(-1)) + F.col("position")).withColumn("status", F.lit("pending"))
-         .select(APPENDED_COLUMNS).write.mode("overwrite").parquet(f"{appended}/batch_id={batch_id}"))
+        with passing_tables(spark):
+            numbered = rank_within(batch, ["pool_id"], [], "arrival_seq").join(last, "pool_id", "left")
+            (numbered.withColumn("seq", F.coalesce("last_seq", F.lit(-1)) + F.col("position")).withColumn("status", F.lit("pending"))
+             .select(APPENDED_COLUMNS).write.mode("overwrite").parquet(f"{appended}/batch_id={batch_id}"))
         counts = batch.groupBy("pool_id").agg(F.count(F.lit(1)).alias("added"))
-        (last.join(counts, "pool_id", "full_outer")
-         .select("pool_id", (F.coalesce("last_seq", F.lit(-1)) + F.coalesce("added", F.lit(0))).alias("last_seq"))
-         .write.mode("overwrite").parquet(f"{last_seqs}/batch_id={batch_id}"))
+        last_seqs.write(last.join(counts, "pool_id", "full_outer").select(
+            "pool_id", (F.coalesce("last_seq", F.lit(-1)) + F.coalesce("added", F.lit(0))).alias("last_seq")), batch_id)
         batch.unpersist()
 
     q = (
@@ -159,7 +155,7 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
              F.coalesce(F.sum("cpu_required"), F.lit(0).cast("bigint")).alias("added_cpu"),
              F.coalesce(F.sum("memory_required"), F.lit(0).cast("bigint")).alias("added_memory"))
     )
-    versions = f"{work}/headroom"
+    versions = Versions(spark, f"{work}/headroom")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Update mode hands over the running totals of the servers this batch
@@ -168,13 +164,11 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
         # table however long the stream has run, and a replayed batch rewrites
         # its own version.
         batch.persist()
-        previous = _latest_version(spark, versions, before=batch_id)
+        previous = versions.latest(before=batch_id)
         base = snapshot if previous is None else spark.read.parquet(previous)
-        updated = _headroom_with(snapshot.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"]),
-                                 batch)
+        updated = cap.with_load(snapshot.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"]), batch)
         kept = base.join(batch.select("pool_id", "server_id"), ["pool_id", "server_id"], "left_anti")
-        (kept.unionByName(updated).select(cap.HEADROOM_COLUMNS)
-         .write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}"))
+        versions.write(kept.unionByName(updated).select(cap.HEADROOM_COLUMNS), batch_id)
         batch.unpersist()
 
     q = (
@@ -182,32 +176,11 @@ def ledger_headroom_stream(spark: SparkSession, inventory: DataFrame, stream: Da
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    current = _latest_version(spark, versions)
+    current = versions.latest()
     # No decision arrived: the headroom is the snapshot.
     return snapshot if current is None else spark.read.parquet(current)
 
 
-def _latest_version(spark: SparkSession, versions: str, before: int | None = None) -> str | None:
-    """Path of the newest complete ``batch_id=N`` folder below ``versions`` (with N < ``before``)."""
-    ids = [int(name.removeprefix("batch_id=")) for name in complete_tables(spark, versions)]
-    ids = [i for i in ids if before is None or i < before]
-    return f"{versions}/batch_id={max(ids)}" if ids else None
-
-
-def _headroom_with(snapshot: DataFrame, totals: DataFrame) -> DataFrame:
-    """Snapshot rows plus each server's running totals of added tasks."""
-    j = snapshot.join(totals.select("pool_id", "server_id", "added_tasks", "added_cpu", "added_memory"),
-                      on=["pool_id", "server_id"], how="left")
-    z = F.lit(0).cast("bigint")
-    n = F.col("n_tasks") + F.coalesce("added_tasks", z)
-    cu = F.col("cpu_used") + F.coalesce("added_cpu", z)
-    mu = F.col("memory_used") + F.coalesce("added_memory", z)
-    return j.select(
-        *cap.SERVER_COLUMNS, n.alias("n_tasks"), cu.alias("cpu_used"), mu.alias("memory_used"),
-        (F.col("cpu_capacity") - cu).alias("cpu_free"), (F.col("memory_capacity") - mu).alias("memory_free"),
-    )
-
-
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _room(spark, data_dir):

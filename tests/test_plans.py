@@ -15,6 +15,7 @@ PLACEMENT = {
     "headroom_after_least_loaded", "policy_comparison", "best_fit_allocation_map", "least_loaded_results",
     "best_fit_audit", "leftover_backlog", "allocation_map_upsert", "incremental_best_fit",
     "incremental_least_loaded", "capacity_shortfall",
+    "placement_what_if", "server_loss_impact", "overload_relief", "placement_fragmentation", "fleet_repack", "server_utilisation",
 }
 WHOLE_TABLE = {"global_priority_rank", "global_deadline_rank"}
 JOBS = sorted(

@@ -1,5 +1,7 @@
 """Streams over tables of several part files, exact integers, restarts, and column order."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from fleetalloc.operators import backlog as bl
 from fleetalloc.operators import capacity as cap
 from fleetalloc.operators.allocation import allocate
 from fleetalloc.plans import queries
+from fleetalloc.session import shared_dir
 from fleetalloc.sources.envelopes import read_batches
 from fleetalloc.sources.tables import read_input, stream_input
 from fleetalloc.streaming import jobs
@@ -84,3 +87,23 @@ def test_envelopes_are_read_strictly(spark):
     assert sorted(r.batch_id for r in rows.collect()) == [1, 2, 3, 3, 3]
     assert {(r.task_id, r.priority) for r in rows.collect()} == {("a", 1)}
     assert {r.batch_id for r in quarantine.collect()} == set(bad)
+
+
+@pytest.mark.parametrize("job", ["append", "headroom", "placement"])
+def test_a_long_stream_keeps_few_versions(spark, data_root, tmp_path, job):
+    table = {"append": "task_arrivals", "headroom": "decisions", "placement": "task_records"}[job]
+    read_input(spark, f"{data_root}/odd", table).limit(400).repartition(8).write.parquet(f"{tmp_path}/in")
+    stream, work = stream_input(spark, f"{tmp_path}/in", table, max_files_per_trigger=1), f"{tmp_path}/work"
+    inventory, staged = read_input(spark, f"{data_root}/odd", "server_inventory"), set(os.listdir(shared_dir(spark).removeprefix("file:")))
+    if job == "append":
+        jobs.tasks_append_stream(spark, queries.backlog(spark, f"{data_root}/odd"), stream, work)
+        kept = f"{work}/last-seq"
+    elif job == "headroom":
+        jobs.ledger_headroom_stream(spark, inventory, stream, work)
+        kept = f"{work}/headroom"
+    else:
+        jobs.allocate_stream(spark, stream, cap.headroom(inventory), "best_fit", work)
+        kept = f"{work}/headroom"
+    assert len(os.listdir(f"{work}/checkpoint/commits")) >= 16  # eight files and their check sums
+    assert len(os.listdir(kept)) == 2
+    assert set(os.listdir(shared_dir(spark).removeprefix("file:"))) == staged

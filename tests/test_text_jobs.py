@@ -111,3 +111,20 @@ def test_envelope_priority_sort(spark, data_root, scale):
         expected[b] = brute.envelope([it for _, it in indexed])
     got = {r["batch_id"]: r["json"] for r in queries.envelope_priority_sort(spark, d).collect()}
     assert got == expected
+
+
+def test_numbers_of_any_length_are_read(spark):
+    from fleetalloc.sources.envelopes import read_batches
+
+    long = "7" * 1500
+    bodies = {
+        1: '{"tasks": [{"task_id": "a", "priority": %s}, {"task_id": "b", "priority": 3}]}' % long,
+        2: '{"n": -%s.%se-%s, "tasks": [{"task_id": "%s", "priority": 1}]}' % (long, long, "0" * 1200 + "5", long),
+        3: '{"tasks": [{"task_id": "%s\\"%s", "priority": 0.%s}]}' % ("\\\\" * 50_000, long, long),
+        4: '{"tasks": [{"task_id": "a", "priority": 0%s}]}' % long,  # no number in JSON
+        5: '{"tasks": [], "s": "%s}' % long,
+    }
+    rows, quarantine = read_batches(spark.createDataFrame(list(bodies.items()), "batch_id long, body string"))
+    got = {(r.batch_id, r.seq): (r.task_id, r.priority) for r in rows.collect()}
+    assert got == {(1, 0): ("a", None), (1, 1): ("b", 3), (2, 0): (long, 1), (3, 0): ("\\" * 50_000 + '"' + long, None)}
+    assert {r.batch_id for r in quarantine.collect()} == {4, 5}
