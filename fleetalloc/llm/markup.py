@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
-ATTRIBUTE = re.compile(r"([a-zA-Z:-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+# Where markup starts: comments, elements whose content is no text, declarations, and tags.
+START = re.compile(
+    r"(?P<comment><!--)|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b"
+    r"|(?P<declaration><[!?])|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"(?<![a-zA-Z:-])([a-zA-Z:-]++)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+# Of a number in a character reference, the digits that count: no leading zeros, and eight are beyond any character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})(?:0++(?=[0-9]))?([0-9]{1,8}+)[0-9]*+")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,24 +54,88 @@ def _zone(tag: str, attributes: str, inside: str) -> str:
     return "article" if tag in ("article", "main") else inside
 
 
+def decode(text: str) -> str:
+    """Character references decoded, also numeric ones with thousands of digits, which ``unescape`` refuses."""
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+class TagEnds:
+    """Finds the ``>`` that ends a tag, outside of quotes, for tags asked for in their order.
+
+    What a search without success has read is not read again, so a page of broken
+    tags takes no longer than any other of its length.
+    """
+
+    SPECIAL = re.compile("[>\"']")
+
+    def __init__(self, html: str):
+        self.html, self.dead = html, set()
+        self.last = {c: html.rfind(c) for c in ">\"'"}
+        self.next = -1  # the first special character from the last tag on
+
+    def _special(self, at: int) -> int:
+        found = self.SPECIAL.search(self.html, at)
+        return found.start() if found else len(self.html)
+
+    def after(self, at: int) -> int:
+        """The place of the ``>``, or -1 if the tag doesn't end."""
+        if at > self.last[">"]:
+            return -1
+        if self.next < at:
+            self.next = self._special(at)
+        place, quotes = self.next, []
+        while place < len(self.html) and place not in self.dead:
+            quote = self.html[place]
+            if quote == ">":
+                return place
+            quotes.append(place)
+            if place == self.last[quote]:
+                break
+            place = self._special(self.html.index(quote, place + 1) + 1)
+        self.dead.update(quotes)
+        return -1
+
+
+def _tokens(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start and end of each piece of markup; for tags also the name, whether it closes an element, and the attributes."""
+    ends, at = TagEnds(html), 0
+    while m := START.search(html, at):
+        at = m.end()
+        if m["comment"]:
+            close = html.find("-->", at)
+            at = close + 3 if close >= 0 else len(html)
+            yield m.start(), at, "", False, ""
+        elif m["raw"]:
+            close = re.compile(rf"</{m['raw']}\s*+>", re.IGNORECASE).search(html, at)
+            at = close.end() if close else len(html)
+            yield m.start(), at, "", False, ""
+        elif m["declaration"]:
+            if at <= ends.last[">"]:
+                at = html.index(">", at) + 1
+                yield m.start(), at, "", False, ""
+        elif (close := ends.after(at)) >= 0:
+            at = close + 1
+            yield m.start(), at, m["tag"].lower(), bool(m["end"]), html[m.end():close]
+
+
 def blocks(html: str | None) -> list[Block]:
     """The page's blocks in order: references decoded, white space as single spaces, empty ones left out."""
     found: list[Block] = []
     text: list[str] = []
     stack: list[tuple[str, str]] = []
+    opened: Counter[str] = Counter()
     zone, at = "open", 0
     html = html or ""
 
     def close() -> None:
-        said = " ".join(unescape("".join(text)).split())
+        said = " ".join(decode("".join(text)).split())
         text.clear()
         if said:
             found.append(Block(said, zone))
 
-    for m in TOKEN.finditer(html):
-        text.append(html[at:m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
+    for start, end, tag, closes, attributes in _tokens(html):
+        text.append(html[at:start])
+        at = end
         if not tag:
             continue
         inner = tag in INLINE
@@ -74,20 +143,22 @@ def blocks(html: str | None) -> list[Block]:
             text.append(" ")
         if not inner:
             close()
-        if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
+        if closes:
+            if opened[tag]:
+                depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag)
                 if inner and stack[depth][1] != zone:
                     close()
                 zone = stack[depth][1]
+                opened.subtract(name for name, _ in stack[depth:])
                 del stack[depth:]
-        elif tag not in VOID and not m[4].endswith("/"):
-            own = _zone(tag, m[4], zone)
+        elif tag not in VOID and not attributes.endswith("/"):
+            own = _zone(tag, attributes, zone)
             if inner and own == zone:
                 continue
             if own != zone:
                 close()
             stack.append((tag, zone))
+            opened[tag] += 1
             zone = own
     text.append(html[at:])
     close()
