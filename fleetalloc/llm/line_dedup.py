@@ -32,12 +32,12 @@ def _runs(lines: Column, min_words: int) -> Column:
     """The shortest runs with ``min_words`` words: name, first and last place."""
     doublings = (min_words - 1).bit_length()
 
-    def shortest(near: Column) -> Column:
-        """How many of these lines, in order, reach ``min_words``; null if all of them do not."""
+    def shortest(first: Column, last: Column) -> Column:
+        """How many lines, from the first place to the last, reach ``min_words``; null if all of them do not."""
         return F.aggregate(
-            near, F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words")),
-            lambda a, line: F.when(a["words"] >= min_words, a).otherwise(F.struct(
-                (a["lines"] + 1).alias("lines"), (a["words"] + line["words"]).alias("words"))),
+            F.sequence(first, last), F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words")),
+            lambda a, i: F.when(a["words"] >= min_words, a).otherwise(F.struct(
+                (a["lines"] + 1).alias("lines"), (a["words"] + F.get(lines, i)["words"]).alias("words"))),
             lambda a: F.when(a["words"] >= min_words, a["lines"]))
 
     def named(names: list[Column]) -> Column:
@@ -53,14 +53,17 @@ def _runs(lines: Column, min_words: int) -> Column:
             return F.struct(name.alias("name"), F.get(lines, first)["place"].alias("start"),
                             F.get(lines, first + length - 1)["place"].alias("end"))
 
+        def back(onward: Column) -> Column:
+            """The shortest runs up to each line, without those that are also the shortest from their first line on."""
+            return F.transform(lines, lambda line, i: let(
+                shortest(i, F.greatest(i + 1 - min_words, F.lit(0))),
+                lambda n: F.when(n.isNotNull() & (F.get(onward, i + 1 - n)["end"] != line["place"]), run(i + 1 - n, n))))
+
         onward = F.transform(lines, lambda _, i: let(
-            shortest(F.slice(lines, i + 1, min_words)), lambda n: F.when(n.isNotNull(), run(i, n))))
-        back = F.transform(lines, lambda _, i: let(
-            shortest(F.reverse(F.slice(lines, F.greatest(i + 2 - min_words, F.lit(1)), F.least(i + 1, F.lit(min_words))))),
-            lambda n: F.when(n.isNotNull(), run(i + 1 - n, n))))
-        return F.array_distinct(F.array_compact(F.concat(onward, back)))
+            shortest(i, F.least(i + min_words, F.size(lines)) - 1), lambda n: F.when(n.isNotNull(), run(i, n))))
+        return let(onward, lambda found: F.array_compact(F.concat(found, back(found))))
 
-    return named([F.transform(lines, lambda line: line["id"])])
+    return let(F.transform(lines, lambda line: line["id"]), lambda ids: named([ids]))
 
 
 def later_copies(docs: DataFrame, min_words: int = 10) -> DataFrame:
