@@ -25,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK, STEP = 256, 192
 WIDTH, STRIDE = 6, 2
 EMBEDDING, FILTERS = 6, 12
+# Weight of the share of repeated strings beside the filters' activations.
+REPETITION = 20
+# Share by which the parameters shrink in a step, so that few texts aren't learned by heart.
+DECAY = 0.002
 # Chunks that go through the filters at once; bounds the memory of a task.
 BATCH = 512
 
@@ -47,10 +51,12 @@ def chunks(text: str | None) -> np.ndarray:
 
 
 def repetition(rows: np.ndarray) -> np.ndarray:
-    """Share of each row's four-byte strings that the row has already."""
+    """Share of each row's four-byte strings that the row has already, times ``REPETITION``; zeros that fill it up don't count."""
     wide = rows.astype(np.uint32)
     grams = np.sort(wide[:, :-3] << 24 | wide[:, 1:-2] << 16 | wide[:, 2:-1] << 8 | wide[:, 3:], axis=1)
-    return (grams[:, 1:] == grams[:, :-1]).mean(axis=1, dtype=np.float32)
+    again, grams = grams[:, 1:] == grams[:, :-1], np.ascontiguousarray(grams[:, 1:])
+    text = grams.view(np.uint8).reshape(*grams.shape, 4).all(axis=2)
+    return (REPETITION * (again & text).sum(axis=1) / np.maximum(text.sum(axis=1), 1)).astype(np.float32)
 
 
 def _windows(rows: np.ndarray, model: Model) -> np.ndarray:
@@ -88,8 +94,12 @@ def _combine(described: np.ndarray, starts: np.ndarray, model: Model) -> tuple[n
     return 1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.offset, -30, 30))), pooled
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, passes: int = 12, seed: int = 0) -> Model:
-    """Fit the network to texts, each given as its chunks, by gradient descent (Adam)."""
+def train(rows: list[np.ndarray], labels: np.ndarray, passes: int = 12, steps: int = 400, seed: int = 0) -> Model:
+    """Fit the network to texts, each given as its chunks, by gradient descent (Adam).
+
+    Few texts are passed through more often, until there were ``steps`` steps.
+    Both labels weigh the same together, however rare one of them is.
+    """
     draw = np.random.default_rng(seed)
     model = Model(
         draw.normal(0, 0.5, (256, EMBEDDING)).astype(np.float32),
@@ -98,24 +108,29 @@ def train(rows: list[np.ndarray], labels: np.ndarray, passes: int = 12, seed: in
     if not len(rows):
         return model
     moments, squares, step = [np.zeros_like(p) for p in model], [np.zeros_like(p) for p in model], 0
-    for _ in range(passes):
-        for batch in np.array_split(draw.permutation(len(rows)), max(1, len(rows) // 32)):
+    share = labels.mean()
+    weights = np.where(labels > 0.5, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) if 0 < share < 1 else np.ones(len(labels))
+    batches = max(1, len(rows) // 32)
+    for _ in range(max(passes, -(-steps // batches))):
+        for batch in np.array_split(draw.permutation(len(rows)), batches):
             step += 1
-            for p, g, m, s in zip(model, _gradients(model, [rows[i] for i in batch], labels[batch]), moments, squares, strict=True):
+            gradients = _gradients(model, [rows[i] for i in batch], labels[batch], weights[batch])
+            for p, g, m, s in zip(model, gradients, moments, squares, strict=True):
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
+                p *= 1 - DECAY
                 p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
     return model
 
 
-def _gradients(model: Model, texts: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-    """Of the mean cross entropy of these texts, for each part of the model."""
+def _gradients(model: Model, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """Of the mean weighted cross entropy of these texts, for each part of the model."""
     rows, starts = np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
     windows = _windows(rows, model)
     active = np.maximum(windows @ model.filters + model.bias, 0)
     described = np.column_stack([active.mean(axis=1), repetition(rows)])
     scores, pooled = _combine(described, starts, model)
-    error = ((scores - labels) / len(texts)).astype(np.float32)
+    error = (weights * (scores - labels) / len(texts)).astype(np.float32)
     owner = np.repeat(np.arange(len(texts)), np.diff([*starts, len(rows)]))
     highest = described == pooled[owner, :FILTERS + 1]
     ties = np.add.reduceat(highest, starts, dtype=np.float32)

@@ -122,16 +122,16 @@ def test_logs_fold_to_what_a_replay_gives(spark):
 def test_gradients_equal_differences():
     draw = np.random.default_rng(1)
     rows = [quality_model.chunks("".join(draw.choice(list("abc #|"), n))) for n in (10, 300, 900)]
-    labels = np.array([0, 1, 1], np.float32)
-    model = quality_model.train(rows, labels, passes=3)
+    labels, weights = np.array([0, 1, 1], np.float32), np.array([2, 0.5, 1])
+    model = quality_model.train(rows, labels, passes=3, steps=3)
     model = quality_model.Model(*[p.astype(np.float64) for p in model])
 
     def loss():
         described = quality_model.describe(np.concatenate(rows), model)
         p = quality_model._combine(described, np.cumsum([0, *map(len, rows[:-1])]), model)[0]
-        return -np.mean(np.where(labels == 1, np.log(p), np.log(1 - p)))
+        return -np.mean(weights * np.where(labels == 1, np.log(p), np.log(1 - p)))
 
-    for part, gradient in zip(model, quality_model._gradients(model, rows, labels), strict=True):
+    for part, gradient in zip(model, quality_model._gradients(model, rows, labels, weights), strict=True):
         for at in draw.integers(0, part.size, 6) if part.shape[0] != 256 else (97 * 6, 98 * 6 + 1, 35 * 6):
             before = part.flat[at]
             part.flat[at] = before + 1e-5
@@ -141,6 +141,23 @@ def test_gradients_equal_differences():
             part.flat[at] = before
 
 
+def test_rare_bad_texts_are_learned_from_few_labels():
+    # Invented bad texts, one in eight: a few words again and again, or capitals with exclamation marks.
+    def text(i):
+        words = prose(i, 50 + i % 90).split()
+        return " ".join(words if i % 8 else [w for w in words[:4] for _ in range(30)] if i % 16 else [w.upper() + "!!" for w in words])
+
+    rows, labels = [quality_model.chunks(text(i)) for i in range(300)], np.array([i % 8 > 0 for i in range(300)], np.float32)
+    scores = quality_model.score([text(i) for i in range(300, 500)], quality_model.train(rows, labels))
+    good = np.array([i % 8 > 0 for i in range(300, 500)])
+    assert (scores[good] >= 0.3).mean() >= 0.95 and (scores[~good] < 0.3).mean() >= 0.9
+
+
+def test_padding_is_no_repetition():
+    short, again = quality_model.chunks("all these letters differ"), quality_model.chunks("so so so so so so so so")
+    assert quality_model.repetition(short)[0] == 0 and quality_model.repetition(again)[0] > 0.8 * quality_model.REPETITION
+
+
 def test_model_tells_held_out_texts_apart(spark):
     # Invented bad texts: words with table signs, or one word again and again.
     def text(i):
