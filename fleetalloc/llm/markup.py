@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-# Where markup starts: comments, elements whose content is no text, declarations, and tags.
+# Where markup starts: comments, elements whose content is no text, declarations, and tags.  A tag without angle brackets in
+# its attributes is read whole; what this tries in vain ends at the next bracket.
 START = re.compile(
-    r"(?P<comment><!--)|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b"
-    r"|(?P<declaration><[!?])|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)", re.IGNORECASE)
+    r"<(?:(?P<comment>!--)|(?P<declaration>[!?])|(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b"
+    r"|(?P<closes>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?:(?P<attributes>(?:[^<>\"']++|\"[^\"<>]*+\"|'[^'<>]*+')*+)(?P<whole>>))?+)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"(?<![a-zA-Z:-])([a-zA-Z:-]++)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 # Of a number in a character reference, the digits that count: no leading zeros, and eight are beyond any character.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})(?:0++(?=[0-9]))?([0-9]{1,8}+)[0-9]*+")
@@ -98,24 +99,26 @@ class TagEnds:
 
 def _tokens(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
     """Start and end of each piece of markup; for tags also the name, whether it closes an element, and the attributes."""
-    ends, at = TagEnds(html), 0
-    while m := START.search(html, at):
-        at = m.end()
-        if m["comment"]:
+    ends, at, search = TagEnds(html), 0, START.search
+    while m := search(html, at):
+        kind, (start, at) = m.lastgroup, m.span()
+        if kind == "whole":
+            yield start, at, m["tag"].lower(), m["closes"] == "/", m["attributes"]
+        elif kind == "tag":
+            if (close := ends.after(at)) >= 0:
+                attributes, at = html[at:close], close + 1
+                yield start, at, m["tag"].lower(), m["closes"] == "/", attributes
+        elif kind == "comment":
             close = html.find("-->", at)
             at = close + 3 if close >= 0 else len(html)
-            yield m.start(), at, "", False, ""
-        elif m["raw"]:
+            yield start, at, "", False, ""
+        elif kind == "raw":
             close = re.compile(rf"</{m['raw']}\s*+>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
-            yield m.start(), at, "", False, ""
-        elif m["declaration"]:
-            if at <= ends.last[">"]:
-                at = html.index(">", at) + 1
-                yield m.start(), at, "", False, ""
-        elif (close := ends.after(at)) >= 0:
-            at = close + 1
-            yield m.start(), at, m["tag"].lower(), bool(m["end"]), html[m.end():close]
+            yield start, at, "", False, ""
+        elif at <= ends.last[">"]:
+            at = html.index(">", at) + 1
+            yield start, at, "", False, ""
 
 
 def blocks(html: str | None) -> list[Block]:
@@ -123,7 +126,7 @@ def blocks(html: str | None) -> list[Block]:
     found: list[Block] = []
     text: list[str] = []
     stack: list[tuple[str, str]] = []
-    opened: Counter[str] = Counter()
+    opened: defaultdict[str, int] = defaultdict(int)
     zone, at = "open", 0
     html = html or ""
 
@@ -149,8 +152,8 @@ def blocks(html: str | None) -> list[Block]:
                 if inner and stack[depth][1] != zone:
                     close()
                 zone = stack[depth][1]
-                opened.subtract(name for name, _ in stack[depth:])
-                del stack[depth:]
+                while len(stack) > depth:
+                    opened[stack.pop()[0]] -= 1
         elif tag not in VOID and not attributes.endswith("/"):
             own = _zone(tag, attributes, zone)
             if inner and own == zone:
