@@ -23,6 +23,7 @@ from fleetalloc.operators.allocation import allocate_policies
 from fleetalloc.operators.capacity import added_load, with_load
 from fleetalloc.operators.placement import Fleet
 from fleetalloc.operators.pool_pass import by_pool, demands, without_copies
+from fleetalloc.session import stage
 
 # The code that runs in tasks ships with them, so executors need not have this package.
 for module in (sys.modules[__name__], placement, pool_pass):
@@ -303,3 +304,158 @@ def rejections(records: DataFrame, room: DataFrame) -> DataFrame:
     servers = room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used")
     return by_pool(servers, records.select(*copied), study, "pool_id bigint, seq bigint, task_id string, cpu_required bigint, memory_required bigint, "
                    "pool_cpu_free bigint, pool_memory_free bigint, fragmented boolean", SERVER_ORDER, ["seq"])
+
+
+# ---------------------------------------------------------------- growth
+
+def growth(records: DataFrame, room: DataFrame, cpu_capacity: int, memory_capacity: int) -> DataFrame:
+    """Per pool of the backlog, how many further servers of one size give every task a place that such a server can hold.
+
+    The backlog is placed by best fit.  A task that no server takes gets a new
+    one if it fits there; later tasks can use it too.  ``records`` may hold
+    copies of a record (same ``seq``).
+    """
+    def study(servers: pa.Table, stream: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        fleet, pool, n, rejected = _fleet("best_fit", _usable(servers)), None, 0, 0
+        now = len(fleet.ids)
+        for rows in without_copies(stream, "seq"):
+            pool = rows.column("pool_id")[0].as_py()
+            n += rows.num_rows
+            for cpu, memory, known in zip(*(c.tolist() for c in demands(rows)), strict=True):
+                if known and fleet.place(cpu, memory) >= 0:
+                    continue
+                if known and cpu <= cpu_capacity and memory <= memory_capacity:
+                    fleet.take(fleet.add(None, cpu_capacity, memory_capacity), cpu, memory)
+                else:
+                    rejected += 1
+        if n:
+            yield {"pool_id": [pool], "n_tasks": [n], "n_servers_now": [len(servers)], "n_added": [len(fleet.ids) - now], "n_rejected": [rejected]}
+
+    servers = room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used")
+    return by_pool(servers, records.select("pool_id", "seq", "cpu_required", "memory_required"), study,
+                   "pool_id bigint, n_tasks bigint, n_servers_now bigint, n_added bigint, n_rejected bigint", SERVER_ORDER, ["seq"])
+
+
+# ---------------------------------------------------------------- an earlier run's decisions
+
+def revalidate(decisions: DataFrame, room: DataFrame) -> DataFrame:
+    """Decisions brought up to date: ``logged_server_id`` as it was, ``server_id`` as it is now.
+
+    A placement stays if the task still fits its server after the earlier
+    placements on it; servers are tested side by side.  All other tasks,
+    rejected ones included, are then placed by best fit on what is left.
+    """
+    columns = ["pool_id", "seq", "task_id", "cpu_required", "memory_required"]
+
+    def study(servers: pa.Table, stream: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        fleet = _fleet("best_fit", _usable(servers))
+        for rows in stream:
+            stays = [known and fleet.place(cpu, memory) >= 0 for cpu, memory, known in zip(*(c.tolist() for c in demands(rows)), strict=True)]
+            yield {c: rows.column(c) for c in (*columns, "server_id")} | {"stays": stays}
+
+    servers = room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used")
+    logged = decisions.select(*columns, "server_id")
+    tested = stage(by_pool(servers, logged.filter("server_id IS NOT NULL"), study, "pool_id bigint, seq bigint, task_id string, cpu_required bigint, "
+                           "memory_required bigint, server_id string, stays boolean", SERVER_ORDER, ["seq"], keys=("pool_id", "server_id")), "tested-decisions")
+    kept = tested.filter("stays").select(*columns, F.col("server_id").alias("logged_server_id"), "server_id")
+    others = tested.filter("NOT stays").drop("stays").unionByName(logged.filter("server_id IS NULL")).withColumnRenamed("server_id", "logged_server_id")
+    return kept.unionByName(allocate_policies(others, with_load(room, added_load(kept)), {"server_id": "best_fit"}, keep=["logged_server_id"]))
+
+
+# ---------------------------------------------------------------- studies that go over a pool's running tasks more than once
+# They hold the running tasks of one pool in memory, which its servers' capacity bounds.
+
+def maintenance_waves(room: DataFrame, running: DataFrame) -> DataFrame:
+    """Waves in which a pool's servers can be down together, while the others carry their running tasks.
+
+    A row with a ``slot`` is a running task that moves to ``temporary_server_id``
+    during its server's wave; one without is a server, whose ``wave`` is null if
+    it fits into none.  A wave takes servers in inventory order: those that host
+    no moved task and whose own tasks all find a place by best fit.  Moved tasks
+    return home after it.
+    """
+    def waves(servers: pa.Table, stream: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        fleet, tasks = _fleet("best_fit", _usable(servers)), {}
+        place = {server: j for j, server in enumerate(fleet.ids)}
+        for server, *task in _rows(stream, "server_id", "slot", "cpu_required", "memory_required"):
+            tasks.setdefault(server, []).append(task)
+        pool, left, wave, joined = servers.column("pool_id")[0].as_py(), servers.column("server_id").to_pylist(), 0, True
+        while left and joined:
+            wave, joined, moved, hidden, waiting = wave + 1, False, [], [], []
+            hosts = set()
+            for server in left:
+                j = place.get(server)
+                if j in hosts:
+                    waiting.append(server)
+                    continue
+                free, own = None if j is None else fleet.hide(j), []
+                for slot, cpu, memory in tasks.get(server, ()):
+                    to = -1 if cpu is None or memory is None else fleet.place(cpu, memory)
+                    if to < 0:
+                        break
+                    own.append((to, cpu, memory, slot))
+                if len(own) < len(tasks.get(server, ())):
+                    for to, cpu, memory, _ in reversed(own):
+                        fleet.take(to, -cpu, -memory)
+                    if j is not None:
+                        fleet.show(j, free)
+                    waiting.append(server)
+                    continue
+                joined = True
+                moved += own
+                hosts.update(to for to, *_ in own)
+                if j is not None:
+                    hidden.append((j, free))
+                yield pool, server, None, wave, None
+                for to, _, _, slot in own:
+                    yield pool, server, slot, wave, fleet.ids[to]
+            for to, cpu, memory, _ in reversed(moved):
+                fleet.take(to, -cpu, -memory)
+            for j, free in hidden:
+                fleet.show(j, free)
+            left = waiting
+        for server in left:
+            yield pool, server, None, None, None
+
+    servers = room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used")
+    return by_pool(servers, running, lambda servers, stream: _batches(waves(servers, stream), "pool_id server_id slot wave temporary_server_id"),
+                   "pool_id bigint, server_id string, slot bigint, wave bigint, temporary_server_id string", SERVER_ORDER, ["server_id", "slot"])
+
+
+def level_load(room: DataFrame, running: DataFrame) -> DataFrame:
+    """Where each running task ends when tasks move within their pool until no single move evens out the CPU load.
+
+    A task may move to a server that it fits and that is then less loaded than
+    its server was before.  Tasks are tried in turn, the largest first: if the
+    least loaded server with room is no gain, no other is.
+    """
+    def moves(servers: pa.Table, stream: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        fleet, tasks = _fleet("least_loaded", _usable(servers)), list(_rows(stream, *MOVE_COLUMNS.split()[:-1]))
+        place = {server: j for j, server in enumerate(fleet.ids)}
+        # Servers with an unknown capacity take nothing, but their tasks can leave.
+        outside = {s: used for s, used in zip(servers.column("server_id").to_pylist(), servers.column("cpu_used").to_pylist(), strict=True) if s not in place}
+        at = [task[1] for task in tasks]
+        movable = [i for i, t in enumerate(tasks) if t[4] is not None and t[5] is not None and t[4] > 0 and t[5] >= 0]
+        movable.sort(key=lambda i: -tasks[i][4])
+        moved = True
+        while moved:
+            moved = False
+            for i in movable:
+                cpu, memory, home = *tasks[i][4:], place.get(at[i])
+                hidden = None if home is None else fleet.hide(home)
+                to = fleet.choose(cpu, memory)
+                if home is not None:
+                    fleet.show(home, hidden)
+                if to < 0 or fleet.cpu_used[to] + cpu >= (outside[at[i]] if home is None else fleet.cpu_used[home]):
+                    continue
+                fleet.take(to, cpu, memory)
+                if home is None:
+                    outside[at[i]] -= cpu
+                else:
+                    fleet.take(home, -cpu, -memory)
+                at[i], moved = fleet.ids[to], True
+        for task, server in zip(tasks, at, strict=True):
+            yield *task, server
+
+    servers = room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used")
+    return by_pool(servers, running, lambda servers, stream: _batches(moves(servers, stream), MOVE_COLUMNS), MOVES, SERVER_ORDER, ["server_id", "slot"])

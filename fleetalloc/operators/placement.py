@@ -54,9 +54,26 @@ class Fleet:
         self._order = None
         self._arrays = None
         if not self._small:
-            score = self.cpu_free if policy == "best_fit" else self.cpu_used
-            self._order = sorted((v, i) for i, v in enumerate(score))
-            self._arrays = tuple(np.asarray(a, dtype=np.int64) for a in (self.cpu_free, self.mem_free, self.cpu_used))
+            self._index()
+
+    def _index(self) -> None:
+        score = self.cpu_free if self.policy == "best_fit" else self.cpu_used
+        self._order = sorted((v, i) for i, v in enumerate(score))
+        self._arrays = tuple(np.asarray(a, dtype=np.int64) for a in (self.cpu_free, self.mem_free, self.cpu_used))
+
+    def add(self, server_id, cpu: int, mem: int) -> int:
+        """Put an idle server behind all others; returns its index."""
+        j = len(self.ids)
+        for column, value in (self.ids, server_id), (self.cpu_free, cpu), (self.mem_free, mem), (self.cpu_used, 0):
+            column.append(value)
+        if self._small:
+            self._small = j < SMALL_FLEET
+            if not self._small:
+                self._index()
+        else:
+            bisect.insort(self._order, (cpu if self.policy == "best_fit" else 0, j))
+            self._arrays = tuple(np.append(a, v) for a, v in zip(self._arrays, (cpu, mem, 0), strict=True))
+        return j
 
     def choose(self, cpu: int, mem: int) -> int:
         """Index of the server that the policy gives the task, or -1 when it fits none."""

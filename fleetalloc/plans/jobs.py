@@ -175,7 +175,23 @@ def run_fleet_repack(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     return {"moves": path, "freed_servers": _write(fs.freed_servers(spark.read.parquet(path)), f"{out_dir}/freed_servers")}
 
 
+def run_decisions_revalidate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The decisions as they are now, and the ledger with their accepted tasks."""
+    path = _write(q.decisions_revalidate(spark, data_dir), f"{out_dir}/decisions")
+    ledger = cap.unnest_servers(q.inventory(spark, data_dir))[1]
+    return {"decisions": path, "assignments": _write(led.assign_tasks(ledger, spark.read.parquet(path)), f"{out_dir}/assignments")}
+
+
+def run_maintenance_waves(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Each server's wave, and where the running tasks go in the meantime."""
+    found = stage(fs.maintenance_waves(q.room(spark, data_dir), cap.unnest_servers(q.inventory(spark, data_dir))[1]), "waves")
+    return {"waves": _write(found.filter("slot IS NULL").select("pool_id", "server_id", "wave"), f"{out_dir}/maintenance_waves"),
+            "moves": _write(found.filter("slot IS NOT NULL"), f"{out_dir}/maintenance_moves")}
+
+
 JOBS = {
+    "decisions_revalidate": run_decisions_revalidate,
+    "maintenance_waves": run_maintenance_waves,
     "placement_what_if": run_placement_what_if,
     "overload_relief": run_overload_relief,
     "fleet_repack": run_fleet_repack,

@@ -16,7 +16,7 @@ The building blocks are:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetalloc.operators import backlog as bl
@@ -576,3 +576,41 @@ def pool_skew_report(spark, data_dir):
     total = pools.agg(F.sum("n_tasks").alias("tasks"), F.sum(F.col("pass_length").cast("double")).alias("tests")).first()
     return pools.select("pool_id", "n_tasks", (F.col("n_tasks") / F.lit(total.tasks)).alias("backlog_share"), "n_servers", "pass_length",
                         (F.col("pass_length") / F.lit(total.tests or 1.0)).alias("pass_share"))
+
+
+def fleet_growth_plan(spark, data_dir, cpu_capacity=64_000, memory_capacity=262_144):
+    """Per pool, how many further servers of this size its backlog needs."""
+    return fs.growth(pending_records(spark, data_dir), room(spark, data_dir), cpu_capacity, memory_capacity)
+
+
+def decisions_revalidate(spark, data_dir):
+    """The logged decisions brought up to date with today's fleet: placements that still fit stay, all other tasks are placed anew."""
+    return fs.revalidate(decisions(spark, data_dir), room_table(spark, data_dir))
+
+
+def maintenance_waves(spark, data_dir):
+    """The wave in which each server can be down for maintenance; null if its tasks find no place elsewhere."""
+    found = fs.maintenance_waves(room(spark, data_dir), cap.unnest_servers(inventory(spark, data_dir))[1])
+    return found.filter("slot IS NULL").select("pool_id", "server_id", "wave")
+
+
+def load_levelling(spark, data_dir):
+    """Where each running task should run so that the CPU load within its pool is even."""
+    return fs.level_load(room(spark, data_dir), cap.unnest_servers(inventory(spark, data_dir))[1])
+
+
+def capacity_due(spark, data_dir):
+    """Per pool and deadline, the demand due by then against the free capacity of the pool's servers.
+
+    A server that is overcommitted, or of unknown capacity, has no free capacity.
+    Demand is summed per deadline first, so the running sums pass over one row for each.
+    """
+    zero = F.lit(0).cast("bigint")
+    due = backlog(spark, data_dir).filter("deadline IS NOT NULL").groupBy("pool_id", "deadline").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("cpu_required"), zero).alias("cpu"), F.coalesce(F.sum("memory_required"), zero).alias("memory"))
+    until = Window.partitionBy("pool_id").orderBy("deadline").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    free = room(spark, data_dir).filter("cpu_free >= 0 AND memory_free >= 0").groupBy("pool_id").agg(
+        F.sum("cpu_free").alias("cpu_free"), F.sum("memory_free").alias("memory_free"))
+    sums = due.select("pool_id", "deadline", F.sum("n").over(until).alias("n_due"), F.sum("cpu").over(until).alias("cpu_due"), F.sum("memory").over(until).alias("memory_due"))
+    missing = [F.greatest(F.col(f"{c}_due") - F.coalesce(f"{c}_free", zero), zero).alias(f"{c}_missing") for c in ("cpu", "memory")]
+    return sums.join(free, "pool_id", "left").select("pool_id", "deadline", "n_due", "cpu_due", "memory_due", *missing)

@@ -203,6 +203,59 @@ def repack(data_dir: str) -> list[dict]:
     return [t | {"new_server_id": (best_fit(t, pools[t["pool_id"]]) or {}).get("server_id")} for t in running_rows(data_dir)]
 
 
+def growth(data_dir: str, cpu: int, memory: int) -> list[dict]:
+    pools, tasks = fleets(data_dir), {}
+    for t in backlog_rows(data_dir):
+        tasks.setdefault(t["pool_id"], []).append(t)
+    out = []
+    for pool, own in tasks.items():
+        fleet, rejected = pools.get(pool, []), 0
+        now = len(fleet)
+        for t in own:
+            new = dict(cpu_free=cpu, memory_free=memory, cpu_used=0)
+            if not best_fit(t, fleet):
+                if best_fit(t, [new]):
+                    fleet.append(new)
+                else:
+                    rejected += 1
+        out.append(dict(pool_id=pool, n_tasks=len(own), n_servers_now=now, n_added=len(fleet) - now, n_rejected=rejected))
+    return out
+
+
+def revalidated(data_dir: str) -> list[dict]:
+    log = sorted(({k: _py(v) for k, v in r.items()} for r in load(data_dir, "decisions").to_dict("records")), key=lambda r: r["seq"])
+    pools, now = fleets(data_dir), {}
+    for d in log:
+        now[d["seq"]] = best_fit(d, [s for s in pools.get(d["pool_id"], []) if s["server_id"] == d["server_id"]])
+    for d in log:
+        now[d["seq"]] = now[d["seq"]] or best_fit(d, pools.get(d["pool_id"], []))
+    return [d | {"logged_server_id": d["server_id"], "server_id": (now[d["seq"]] or {}).get("server_id")} for d in log]
+
+
+def waves(data_dir: str) -> tuple[list[dict], list[tuple]]:
+    """Each server's wave, and the moved tasks: server, slot, wave, temporary server."""
+    tasks, found, moves = running_rows(data_dir), [], []
+    for pool, fleet in fleets(data_dir).items():
+        wave_of, wave = {}, 0
+        while True:
+            wave, hosts, state = wave + 1, set(), [dict(s) for s in fleet]
+            for k, server in enumerate(s["server_id"] for s in fleet):
+                if server in wave_of or server in hosts:
+                    continue
+                tried = [dict(s) for s in state]
+                others = [s for i, s in enumerate(tried) if i != k and wave_of.get(s["server_id"]) != wave]
+                own = [t for t in tasks if t["server_id"] == server]
+                to = [best_fit(t, others) for t in own]
+                if all(to):
+                    state, wave_of[server] = tried, wave
+                    hosts |= {s["server_id"] for s in to}
+                    moves += [(server, t["slot"], wave, s["server_id"]) for t, s in zip(own, to)]
+            if wave not in wave_of.values():
+                break
+        found += [dict(pool_id=pool, server_id=s["server_id"], wave=wave_of.get(s["server_id"])) for s in fleet]
+    return found, moves
+
+
 # ------------------------------------------------------------------ text
 
 _SPACE = "\t\n\x0b\x0c\r﻿  "

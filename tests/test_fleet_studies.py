@@ -34,6 +34,8 @@ def folder(request, data_root, spark, tmp_path_factory):
             for _ in range(4):
                 action = draw.choice(["add", "drain", "drain", None, "other"])
                 changes.append((plan, len(changes), pool, action, f"s{pool}-{draw.randint(0, 9)}", *((some(0, 30), some(0, 30)) if action == "add" else (None, None))))
+    log = [(t[0], t[1], t[2], t[3], t[4], draw.choice([None, f"s{t[0]}-{draw.randint(0, 9)}", "s1-0"])) for t in tasks]
+    spark.createDataFrame(log, schemas.DECISIONS).write.parquet(f"{out}/decisions.parquet")
     for name, rows in ("server_inventory", servers), ("task_records", tasks), ("fleet_changes", changes):
         spark.createDataFrame(rows + rows[:5], schemas.BY_TABLE[name]).write.parquet(f"{out}/{name}.parquet")
     return out
@@ -105,3 +107,46 @@ def test_what_if_writes_each_plans_allocations(spark, folder, tmp_path):
     placed = spark.read.parquet(paths["allocations"]).groupBy("plan_id", "pool_id").count().collect()
     outcomes = {(r.plan_id, r.pool_id): r.n_tasks for r in spark.read.parquet(paths["outcomes"]).collect()}
     assert {(r.plan_id, r.pool_id): r["count"] for r in placed} == {k: n for k, n in outcomes.items() if n}
+
+
+def test_growth_adds_servers_only_where_they_help(spark, folder):
+    for size in (10, 7), (64_000, 262_144):
+        _same(queries.fleet_growth_plan(spark, folder, *size), brute.growth(folder, *size))
+
+
+def test_decisions_are_brought_up_to_date(spark, folder, tmp_path):
+    expected = brute.revalidated(folder)
+    _same(queries.decisions_revalidate(spark, folder), expected)
+    ledger = spark.read.parquet(jobs.run_decisions_revalidate(spark, folder, str(tmp_path / "out"))["assignments"])
+    assert ledger.count() == len(brute.running_rows(folder)) + sum(d["server_id"] is not None for d in expected)
+
+
+def test_maintenance_waves(spark, folder, tmp_path):
+    servers, moves = brute.waves(folder)
+    _same(queries.maintenance_waves(spark, folder), servers)
+    written = spark.read.parquet(jobs.run_maintenance_waves(spark, folder, str(tmp_path / "out"))["moves"])
+    assert sorted(tuple(r)[1:] for r in written.collect()) == sorted(moves)
+
+
+def test_no_single_move_levels_the_load_further(spark, folder):
+    tasks = {(t["server_id"], t["slot"]): t for t in brute.running_rows(folder)}
+    fleet = {s["server_id"]: s for s in brute.room_rows(folder)}
+    highest, moved = defaultdict(int), []
+    for s in fleet.values():
+        highest[s["pool_id"]] = max(highest[s["pool_id"]], s["cpu_used"])
+    got = queries.load_levelling(spark, folder).collect()
+    assert {(r.server_id, r.slot) for r in got} == set(tasks) and len(got) == len(tasks)
+    for r in got:
+        if r.new_server_id != r.server_id:
+            task = tasks[r.server_id, r.slot]
+            brute.put(task, fleet[r.new_server_id])
+            brute.put(task, fleet[r.server_id], -1)
+            moved.append(r)
+    assert moved
+    assert all(fleet[r.new_server_id][f] >= 0 for r in moved for f in brute.FREE)
+    assert all(s["cpu_used"] <= highest[s["pool_id"]] for s in fleet.values())
+    for r in got:
+        task, home = tasks[r.server_id, r.slot], fleet[r.new_server_id]
+        if (task["cpu_required"] or 0) > 0 and (task["memory_required"] or 0) >= 0:
+            assert not any(brute.fits(task, s) and s["cpu_used"] + task["cpu_required"] < home["cpu_used"]
+                           for s in fleet.values() if s is not home and s["pool_id"] == home["pool_id"])

@@ -16,6 +16,7 @@ PLACEMENT = {
     "best_fit_audit", "leftover_backlog", "allocation_map_upsert", "incremental_best_fit",
     "incremental_least_loaded", "capacity_shortfall",
     "placement_what_if", "server_loss_impact", "overload_relief", "placement_fragmentation", "fleet_repack", "server_utilisation",
+    "fleet_growth_plan", "decisions_revalidate", "maintenance_waves", "load_levelling",
 }
 WHOLE_TABLE = {"global_priority_rank", "global_deadline_rank"}
 JOBS = sorted(
