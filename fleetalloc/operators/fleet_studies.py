@@ -34,6 +34,8 @@ SERVER_ORDER = ["server_seq", "server_id"]
 VERSIONS = 32
 # Servers of a pool whose loss one task studies; each such task holds the whole pool's free capacity.
 LOSSES = 10_000
+# Logged placements that one task tests, about.
+DECISIONS = 100_000
 ROWS = 10_000
 
 
@@ -348,15 +350,25 @@ def revalidate(decisions: DataFrame, room: DataFrame) -> DataFrame:
     columns = ["pool_id", "seq", "task_id", "cpu_required", "memory_required"]
 
     def study(servers: pa.Table, stream: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        fleet = _fleet("best_fit", _usable(servers))
+        free = {r["server_id"]: [r["cpu_free"], r["memory_free"]] for r in _usable(servers)}
         for rows in stream:
-            stays = [known and fleet.place(cpu, memory) >= 0 for cpu, memory, known in zip(*(c.tolist() for c in demands(rows)), strict=True)]
+            stays = []
+            for server, cpu, memory, known in zip(rows.column("server_id").to_pylist(), *(c.tolist() for c in demands(rows)), strict=True):
+                left = free.get(server)
+                stays.append(bool(known and left and left[0] >= cpu and left[1] >= memory))
+                if stays[-1]:
+                    free[server] = [left[0] - cpu, left[1] - memory]
             yield {c: rows.column(c) for c in (*columns, "server_id")} | {"stays": stays}
 
-    servers = room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used")
     logged = decisions.select(*columns, "server_id")
-    tested = stage(by_pool(servers, logged.filter("server_id IS NOT NULL"), study, "pool_id bigint, seq bigint, task_id string, cpu_required bigint, "
-                           "memory_required bigint, server_id string, stays boolean", SERVER_ORDER, ["seq"], keys=("pool_id", "server_id")), "tested-decisions")
+    placed = logged.filter("server_id IS NOT NULL")
+    # Servers don't depend on each other here, so those of a pool with many decisions are dealt to several tasks.
+    parts = placed.groupBy("pool_id").agg(F.ceil(F.count(F.lit(1)) / DECISIONS).alias("parts"))
+    servers, placed = (
+        rows.join(parts, "pool_id").withColumn("part", F.pmod(F.xxhash64("server_id"), F.col("parts"))).drop("parts")
+        for rows in (room.select("pool_id", "server_seq", "server_id", "cpu_free", "memory_free", "cpu_used"), placed))
+    tested = stage(by_pool(servers, placed, study, "pool_id bigint, seq bigint, task_id string, cpu_required bigint, "
+                           "memory_required bigint, server_id string, stays boolean", SERVER_ORDER, ["seq"], keys=("pool_id", "part")), "tested-decisions")
     kept = tested.filter("stays").select(*columns, F.col("server_id").alias("logged_server_id"), "server_id")
     others = tested.filter("NOT stays").drop("stays").unionByName(logged.filter("server_id IS NULL")).withColumnRenamed("server_id", "logged_server_id")
     return kept.unionByName(allocate_policies(others, with_load(room, added_load(kept)), {"server_id": "best_fit"}, keep=["logged_server_id"]))

@@ -114,7 +114,8 @@ def test_growth_adds_servers_only_where_they_help(spark, folder):
         _same(queries.fleet_growth_plan(spark, folder, *size), brute.growth(folder, *size))
 
 
-def test_decisions_are_brought_up_to_date(spark, folder, tmp_path):
+def test_decisions_are_brought_up_to_date(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(fleet_studies, "DECISIONS", 50)
     expected = brute.revalidated(folder)
     _same(queries.decisions_revalidate(spark, folder), expected)
     ledger = spark.read.parquet(jobs.run_decisions_revalidate(spark, folder, str(tmp_path / "out"))["assignments"])
