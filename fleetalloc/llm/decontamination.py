@@ -19,6 +19,8 @@ MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 8, 10, 11), (0, 1, 2, 4, 5, 6))
 # The same for whole items of 10 to 15 tokens, of which a fifth may change.
 SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 LEAST, LONG = 10, 16
+# Bits of the filter that tells which places of a document can start a benchmark window at all.
+SLOTS = 1 << 20
 # The benchmark's seed table is sent to all executors only up to this many windows (about 40 bytes each).
 MAX_BROADCAST_WINDOWS = 1_000_000
 
@@ -28,18 +30,36 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(text: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
-    """Array of ``(place, seed)``: a value for each mask at each place of the text where it fits."""
+def _seed(ids: Column, place: Column, mask: tuple[int, ...]) -> Column:
+    return F.xxhash64(F.lit((MASKS + SHORT_MASKS).index(mask)), *[F.get(ids, place + at) for at in mask])
 
-    def windows(ids: Column) -> Column:
-        def masked(mask: tuple[int, ...]) -> Column:
-            fits = F.when(F.size(ids) >= LEAST, F.size(ids) - mask[-1]).otherwise(0)
-            return F.transform(F.slice(ids, 1, F.greatest(fits, F.lit(0))), lambda first, i: F.struct(i.alias("place"), F.xxhash64(
-                F.lit((MASKS + SHORT_MASKS).index(mask)), first, *[F.get(ids, i + at) for at in mask[1:]]).alias("seed")))
 
-        return F.concat(*[masked(mask) for mask in masks])
+def _seeds(ids: Column, masks: tuple[tuple[int, ...], ...], places: Column | None = None) -> Column:
+    """Array of ``(place, seed)``: a value for each mask at each place of the text (or at the given ones) where it fits."""
+    if places is None:
+        places = F.transform(ids, lambda _, i: i)
 
-    return let(F.transform(tokens(text), lambda t: F.xxhash64(t)), windows)
+    def masked(place: Column) -> Column:
+        return F.array(*[F.when(place + mask[-1] < F.size(ids), F.struct(place.alias("place"), _seed(ids, place, mask).alias("seed"))) for mask in masks])
+
+    return F.when(F.size(ids) >= LEAST, F.array_compact(F.flatten(F.transform(places, masked))))
+
+
+def _slot(ids: Column, place: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    """Where the filter has the tokens that all windows of these masks begin with."""
+    head = [at for at in range(len(masks[0])) if all(mask[at] == at for mask in masks)]
+    return F.pmod(F.xxhash64(F.lit(len(head)), *[F.get(ids, place + at) for at in head]), F.lit(SLOTS))
+
+
+def _slots(ids: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    return F.transform(ids, lambda _, i: _slot(ids, i, masks))
+
+
+def _filter(slots: DataFrame) -> DataFrame:
+    """One row with an array of ``SLOTS`` bits, of which the given ones are set."""
+    found = slots.select(F.expr("slot div 64").alias("word"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    words = slots.sparkSession.range(SLOTS // 64).join(found, F.col("id") == F.col("word"), "left")
+    return words.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda w: w["bits"]).alias("filter"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 16, min_equal: float = 0.8) -> DataFrame:
@@ -57,12 +77,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 16, min_eq
     items = (benchmark.groupBy(plain("text").alias("item")).agg(F.min("item_id").alias("item_id"))
              .withColumn("key", F.xxhash64("item")))
     # Windows carry their item's key, not its text: an item has as many windows as tokens.
-    short = F.size(tokens(F.col("item"))) < LONG
-    probes = items.select("key", F.explode(F.when(short, _seeds(F.col("item"), SHORT_MASKS)).otherwise(_seeds(F.col("item"), MASKS))).alias("s")).select(
+    hashed = items.select("key", F.transform(tokens(F.col("item")), lambda t: F.xxhash64(t)).alias("ids"))
+    short = F.size("ids") < LONG
+    probes = hashed.select("key", F.explode(F.when(short, _seeds(F.col("ids"), SHORT_MASKS)).otherwise(_seeds(F.col("ids"), MASKS))).alias("s")).select(
         "key", F.col("s.place").alias("item_place"), F.col("s.seed").alias("item_seed"))
-    n_windows, any_short = items.agg(F.sum(F.length("item")), F.bool_or(short & (F.size(tokens(F.col("item"))) >= LEAST))).first()
-    masks = MASKS + SHORT_MASKS if any_short else MASKS
-    seeds = keyed(docs).select("id", "digest", F.explode(_seeds(F.col("text"), masks)).alias("s")).select("id", "digest", "s.*")
+    known = _filter(hashed.select(F.explode(F.when(short, _slots(F.col("ids"), SHORT_MASKS)).otherwise(_slots(F.col("ids"), MASKS))).alias("slot")))
+    n_windows = items.agg(F.sum(F.length("item"))).first()[0]
+    any_short = hashed.filter(short & (F.size("ids") >= LEAST)).limit(1).count()
+
+    def candidates(text: Column, bits: Column) -> Column:
+        """The seeds at those places of a document where a window of the benchmark can begin."""
+        def found(ids: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+            def begins(i: Column) -> Column:
+                return let(_slot(ids, i, masks), lambda slot: F.getbit(F.get(bits, F.floor(slot / 64).cast("int")), (slot % 64).cast("int")) == 1)
+
+            return _seeds(ids, masks, F.array_compact(F.transform(ids, lambda _, i: F.when(begins(i), i))))
+
+        return let(F.transform(tokens(text), lambda t: F.xxhash64(t)), lambda ids: F.concat(
+            *[found(ids, masks) for masks in ((MASKS, SHORT_MASKS) if any_short else (MASKS,))]))
+
+    seeds = (keyed(docs).withColumn("filter", known.scalar())
+             .select("id", "digest", F.explode(candidates(F.col("text"), F.col("filter"))).alias("s")).select("id", "digest", "s.*"))
     # An item has fewer windows than characters, so this bounds the table that is sent.
     table = F.broadcast(probes) if len(MASKS) * (n_windows or 0) <= MAX_BROADCAST_WINDOWS else probes
     alignments = (seeds.join(table, F.col("seed") == F.col("item_seed"))
