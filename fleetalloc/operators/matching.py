@@ -12,6 +12,7 @@ match those against the servers, and join the small answer back.  The join is
 an equi-join on ``pool_id`` with the fit test as a residual condition, never a
 Cartesian product; adaptive execution broadcasts the server side only when its
 measured size is under the broadcast threshold and splits skewed pools.
+The full list of pairs is always joined by sorting, for the order of its rows.
 """
 
 from __future__ import annotations
@@ -42,9 +43,15 @@ def _feasible(left: DataFrame, room: DataFrame, how: str = "inner") -> DataFrame
 
 
 def available_servers(backlog: DataFrame, room: DataFrame) -> DataFrame:
-    """Every (task, server) pair of one pool where the task fits the server."""
+    """Every (task, server) pair of one pool where the task fits the server.
+
+    There are many times more pairs than tasks.  A sort-merge join returns them
+    pool by pool, so the same few servers come again and again and a columnar
+    file packs them tightly.  A broadcast join would leave the pools mixed:
+    its files are several times as large, and more so the larger the fleet.
+    """
     t = backlog.select("pool_id", "seq", "task_id", "cpu_required", "memory_required")
-    return _feasible(t, room).select(
+    return _feasible(t.hint("merge"), room).select(
         "pool_id", "seq", "task_id", "cpu_required", "memory_required",
         "server_id", "server_seq", "cpu_free", "memory_free",
     )
