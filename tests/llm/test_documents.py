@@ -68,6 +68,43 @@ def test_documents_made_up_of_common_lines_are_told_apart(spark):
     assert {r.doc_id for r in quality_rules.quality_rules(df).filter("kept").collect()} == {i for i, _, s in rows if s != "a"}
 
 
+def _kept_by_host_lines(rows, min_documents, max_share, min_left):
+    """Ids of the rows with enough of their characters outside the host's common lines, by comparing all texts of a host."""
+    def lines(text):
+        return [" ".join(_words(re.sub("[0-9]", "0", x.lower()))) for x in (text or "").split("\n") if _words(x)]
+
+    common = {}
+    for host in {h for _, _, h in rows}:
+        texts = [set(lines(t)) for t in {t for _, t, h in rows if h == host} if lines(t)]
+        carried = Counter(x for t in texts for x in t)
+        told_by = [min((xxhash.xxh64_intdigest(x, 42) + 2**63) % 2**64 for x in own) if (own := {x for x in t if carried[x] < min_documents}) else None for t in texts]
+        documents_of = {x: len({k for k, t in zip(told_by, texts, strict=True) if x in t}) for x in carried if carried[x] >= min_documents}
+        common[host] = {x for x, n in documents_of.items() if n >= min_documents and n > max_share * len(set(told_by))}
+    left = [(i, sum(len(x) for x in lines(t) if x not in common[h]), sum(map(len, lines(t)))) for i, t, h in rows]
+    return Counter(i for i, own, every in left if not every or own / every >= min_left)
+
+
+def test_host_lines_equal_comparing_all_texts(spark):
+    draw = random.Random(5)
+    shared = [prose(k, 8, line=99) + f" {k}" for k in range(12)]
+    rows = [(i, "\n".join([*draw.sample(shared, draw.randrange(4)), *draw.choices(shared, k=i % 3 // 2), *prose(i, i % 40, line=9).split("\n")]),
+             draw.choice(["a", "b", None])) for i in range(300)]
+    # Copies under their own id, under another, and on another host.
+    rows += rows[:40] + [(1000 + i, t, h) for i, t, h in rows[40:90]] + [(2000 + i, t, "b") for i, t, _ in rows[90:120]] + ODD
+    limits = {"min_documents": 6, "max_share": 0.1, "min_left": 0.5}
+    got = quality_rules.quality_rules(documents(spark, rows), min_words=0, max_repeated=2.0, **limits)
+    kept = _kept_by_host_lines(rows, **limits)
+    assert Counter(r.doc_id for r in got.filter("kept").collect()) == kept and 50 < kept.total() < len(rows) - 50
+
+
+def test_few_common_lines_are_taken_to_the_documents(spark):
+    rows = [(i, prose(i, 80) + "\nthe same banner", "a") for i in range(60)]
+    plan = quality_rules.quality_rules(documents(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    # Going up from the lines, the common ones are joined before anything is shuffled.
+    above = plan[:plan.index("Generate explode")]
+    assert above.rindex("BroadcastHashJoin") > above.rindex("Exchange hashpartitioning")
+
+
 # Line runs
 
 def _dedup(rows, min_words):
