op10_secrets: only texts that can hold a credential are searched for it

Symptom: Finding credentials in documents took 369 CPU seconds per GB, nearly all of it in Python.
Evidence: Of 8.2 s that 20,000 documents took, the pattern for assignments like "token = ..." took 4.1 s and the one for hexadecimal strings 1.9 s. Both tried every place of every text, and they run once to learn the formats and once to find the spans.
Fix: Each text's bytes are tested first for one of the names that an assignment needs, and for 16 hexadecimal digits in a row. Only texts that pass are searched, with the same results. The pattern for assignments skips places where no name can begin.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 423 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3105 -> 1398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 174 -> 136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,18 +27,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KINDS = ("assign", "access", "hex", "learned")
 ORDINARY = "ordinary"
+# The look-ahead passes over most places without trying each name there.
 ASSIGN = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    r"""(?=[past])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LONG = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+# What a text must hold for ASSIGN or HEX to match.  Looking for it in the bytes is much faster than the patterns are.
+NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
+HEX_AS_ZERO = bytes(ord("0") if byte in b"0123456789abcdef" else ord(" ") for byte in range(256))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     """``(start, kind, end, credential)`` of the base patterns' matches, by start and kind."""
-    found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
-    found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
+    found = [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
+    raw = text.encode()
+    if b"0" * 16 in raw.translate(HEX_AS_ZERO):
+        found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
+    lower = raw.lower()
+    if any(name in lower for name in NAMES):
+        found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     return sorted(found)
 
 

@@ -256,6 +256,23 @@ def test_short_credentials_and_those_without_digits_are_scored(spark):
     assert (got[1000], got[1001], got[1002]) == (["learned:4:16"], ["learned:4:20"], [])
 
 
+def test_base_patterns_equal_searching_every_text():
+    draw = random.Random(4)
+    # Made-up pieces: names in mixed case and with letters that only resemble theirs, keys, and what stands between.
+    pieces = ["password", "PassWd", "sEcret", "ſecret", "to\u212aen", "toKen", "api_key", "APIKEY", "AKIA", _made_up_key(1), "0123456789abcdef", "abcdef", "ABCDEF0123",
+              "deadbeefcafe", "x", "12", "é", "İ", "/", "_", "-", ":", "=", " ", '"', "'", "\n", "\0"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(16))) for _ in range(20_000)]
+    found = [[f"{credentials.KINDS[k]}:{a}:{b}" for a, k, b, _ in credentials.base_spans(t)] for t in texts]
+    assert found == [_spans(t) for t in texts]
+    assert {s.split(":")[0] for spans in found for s in spans} == {"assign", "access", "hex"}
+
+
+def test_texts_that_can_hold_no_match_are_not_searched(monkeypatch):
+    monkeypatch.setattr(credentials, "ASSIGN", None)
+    monkeypatch.setattr(credentials, "HEX", None)
+    assert credentials.base_spans(f"{prose(1, 200)} facade 1234567 é") == []
+
+
 def test_automaton_merges_states_and_keeps_probabilities():
     draw = random.Random(0)
     # After each pair of digit and letter, half of the strings end.
