op10_secrets: characters are scored from a table instead of from counts

Symptom: With the searches made cheaper, scoring long tokens took about half of the time in which documents are scanned for credentials.
Evidence: Over 0.51 GB, the scan that scores tokens took 58 s of task time, and the pass before it, which makes the same searches without scoring, 32 s. For each character and each automaton, a logarithm was taken of the same few counts.
Fix: When an automaton is done, the next state and the log-likelihood are worked out once for each of its states and characters. Scores are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 423 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3105 -> 1398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 174 -> 136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import inf, log, sqrt
 from typing import NamedTuple
 
@@ -78,11 +78,15 @@ SYMBOLS = {c: _symbol(c) for c in map(chr, range(128))}
 
 
 class Automaton(NamedTuple):
-    """Per state: strings that pass it, strings that end in it, and for each symbol the next state and how often."""
+    """Per state: strings that pass it, strings that end in it, and for each symbol the next state and how often.
+
+    ``steps`` has the next state and the log-likelihood for each character.
+    """
 
     passed: list[int]
     ended: list[int]
     moves: list[dict[str, list[int]]]
+    steps: Sequence[dict[str, tuple[int, float]]] = ()
 
 
 def infer(strings: list[str], confidence: float = 0.05) -> Automaton:
@@ -94,7 +98,7 @@ def infer(strings: list[str], confidence: float = 0.05) -> Automaton:
             tree.passed[state] += 1
             move = tree.moves[state].setdefault(SYMBOLS[char][0], [len(tree.passed), 0])
             if move[0] == len(tree.passed):
-                for column, empty in zip(tree, (0, 0, {}), strict=True):
+                for column, empty in zip(tree[:3], (0, 0, {}), strict=True):
                     column.append(empty)
             move[1] += 1
             state = move[0]
@@ -149,18 +153,26 @@ def infer(strings: list[str], confidence: float = 0.05) -> Automaton:
 
 def _compact(tree: Automaton, states: list[int]) -> Automaton:
     number = {state: i for i, state in enumerate(states)}
-    return Automaton([tree.passed[s] for s in states], [tree.ended[s] for s in states],
-                     [{c: [number[to], n] for c, (to, n) in tree.moves[s].items()} for s in states])
+    passed = [tree.passed[s] for s in states]
+    moves = [{c: [number[to], n] for c, (to, n) in tree.moves[s].items()} for s in states]
+    return Automaton(passed, [tree.ended[s] for s in states], moves, [*map(_steps, passed, moves)])
+
+
+def _steps(passed: int, moves: dict[str, list[int]]) -> dict[str, tuple[int, float]]:
+    """A symbol never seen in a state has a small probability and leads to the start."""
+    steps = {}
+    for char, (symbol, size) in SYMBOLS.items():
+        to, n = moves.get(symbol, (0, 0))
+        steps[char] = to, log((n + 0.1) / (passed + 10) / size)
+    return steps
 
 
 def likelihood(string: str, automaton: Automaton) -> float:
-    """Log-likelihood per character.  A symbol never seen in a state has a small probability and leads to the start."""
-    total, state = 0.0, 0
+    """Log-likelihood per character."""
+    total, state, steps = 0.0, 0, automaton.steps
     for char in string:
-        symbol, size = SYMBOLS[char]
-        to, n = automaton.moves[state].get(symbol, (0, 0))
-        total += log((n + 0.1) / (automaton.passed[state] + 10) / size)
-        state = to
+        state, step = steps[state][char]
+        total += step
     return total / len(string)
 
 

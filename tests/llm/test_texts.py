@@ -1,5 +1,6 @@
 """Extraction, chat rendering and the trained operators on small made-up inputs."""
 
+import math
 import random
 import re
 
@@ -281,3 +282,11 @@ def test_automaton_merges_states_and_keeps_probabilities():
     for state, passed in enumerate(automaton.passed):
         assert passed == automaton.ended[state] + sum(n for _, n in automaton.moves[state].values())
     assert credentials.likelihood("A3b", automaton) > credentials.likelihood("3Ab", automaton)
+    # The steps give what the counts say, also for symbols that a state has not seen.
+    assert len(automaton.steps) == len(automaton.passed)
+    for string in ("A7a7a", "A", "7", "zZ+f0", "A7a7a7a-x_Q"):
+        total, state = 0.0, 0
+        for symbol, size in map(credentials.SYMBOLS.get, string):
+            to, n = automaton.moves[state].get(symbol, (0, 0))
+            total, state = total + math.log((n + 0.1) / (automaton.passed[state] + 10) / size), to
+        assert credentials.likelihood(string, automaton) == total / len(string)
